@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The Arrow kernels travel with their tasks, so executors need no copy of this package.
 # A kernel should therefore use helpers by name; a module would be shipped whole.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "200000"))
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` ahead of a step that multiplies rows.
+
+    Adaptive execution sizes partitions by their input and would merge these, so the number is fixed.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

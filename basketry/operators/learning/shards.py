@@ -71,9 +71,8 @@ def make_shards(
         raise ValueError(f"{keys} would need more than {MAX_MODELS} models")
 
     sizes = totals["size"].to_pylist()
-    even_share = sum(sizes) / spark.sparkContext.defaultParallelism
-    target = min(shard_rows, max(even_share, _MIN_SHARD_ROWS))
-    counts = [ceil(size / target - 0.25) or 1 for size in sizes]
+    per_core = max(sum(sizes) // spark.sparkContext.defaultParallelism, _MIN_SHARD_ROWS)
+    counts = [max(ceil(size / shard_rows), round(size / per_core)) for size in sizes]
     numbered = totals.select(keys).append_column("model", pa.array(range(len(sizes)), pa.int32()))
     models = F.broadcast(spark.createDataFrame(numbered))
     placed = rows.join(models, keys) if keys else rows.withColumn("model", F.lit(0))

@@ -18,7 +18,8 @@ _folders: WeakKeyDictionary = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in spark.checkpoint.dir; only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
@@ -33,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
         if spark.sparkContext not in _folders:
-            prefix = f"{_shared_folder(spark)}/basketry"
+            prefix = f"{shared_folder(spark)}/basketry"
             _folders[spark.sparkContext] = files.temporary_folder(spark, prefix)
         return _folders[spark.sparkContext]
 

@@ -44,9 +44,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._manifest() is not None
 
-    def last_batch(self) -> int:
-        """The `batch` of the latest write; -1 if there is none."""
-        return (self._manifest() or {}).get("batch", -1)
+    def origin(self) -> dict:
+        """What the latest write noted about where its rows came from."""
+        return (self._manifest() or {}).get("origin", {})
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows; only the folders of `partitions` are opened if those are given."""
@@ -64,7 +64,7 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def write(
-        self, frame: DataFrame, partitions: Iterable[int] | None = None, batch: int = -1
+        self, frame: DataFrame, partitions: Iterable[int] | None = None, **origin: object
     ) -> None:
         """Replace the table by `frame`, or only `partitions`, even those that it leaves empty."""
         version = f"version={max(self._versions(), default=0) + 1}"
@@ -79,7 +79,7 @@ class VersionedTable:
         if self.partition_by:
             written = files.child_names(self.spark, target, f"{self.partition_by}=*")
         folders.update(dict.fromkeys(written, version))
-        manifest = {"schema": frame.schema.jsonValue(), "folders": folders, "batch": batch}
+        manifest = {"schema": frame.schema.jsonValue(), "folders": folders, "origin": origin}
         files.write_json(self.spark, f"{target}/_manifest.json", manifest)
 
     def superseded(self) -> list[str]:

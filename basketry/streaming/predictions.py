@@ -7,7 +7,7 @@ from basketry.functions.lists import LIST_LENGTH
 from basketry.operators.blending import best_scores, prediction_strings, top_articles
 from basketry.sources.schemas import SCORE_FEED
 from basketry.sources.tables import VersionedTable
-from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket, fold_into
+from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket
 
 
 def track_predictions(
@@ -23,8 +23,7 @@ def track_predictions(
         return top_articles(best_scores(rows).drop("copies"), k)
 
     table = VersionedTable(arrivals.spark, table_path, "bucket")
-    fold = fold_into(table, customer_bucket(buckets), keep_best)
-    return arrivals.start(arrivals.read(SCORE_FEED).writeStream.foreachBatch(fold))
+    return arrivals.fold(arrivals.read(SCORE_FEED), table, customer_bucket(buckets), keep_best)
 
 
 def stored_predictions(spark: SparkSession, table_path: str, k: int = LIST_LENGTH) -> DataFrame:

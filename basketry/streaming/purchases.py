@@ -11,7 +11,7 @@ from basketry.operators.recall.repeats import latest_shopping
 from basketry.operators.recall.shortlists import rising, rising_order
 from basketry.sources.schemas import PAIR, PURCHASES
 from basketry.sources.tables import VersionedTable
-from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket, fold_into
+from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket
 
 
 def ingest_purchases(arrivals: Arrivals, log_path: str, calendar: Calendar = DEFAULT_CALENDAR) -> StreamingQuery:
@@ -46,7 +46,7 @@ def track_order_history(
         return latest_shopping(rows.withColumnRenamed("last_bought", "t_dat"), days)
 
     table = VersionedTable(arrivals.spark, table_path, "bucket")
-    return arrivals.start(bought.writeStream.foreachBatch(fold_into(table, customer_bucket(buckets), still_recent)))
+    return arrivals.fold(bought, table, customer_bucket(buckets), still_recent)
 
 
 def stored_order_history(spark: SparkSession, table_path: str) -> DataFrame:
@@ -62,7 +62,7 @@ def track_weekly_sales(arrivals: Arrivals, table_path: str, calendar: Calendar =
         return rows.groupBy("week", "article_id").agg(F.sum("units").alias("units"))
 
     table = VersionedTable(arrivals.spark, table_path, "week")
-    return arrivals.start(sold.writeStream.foreachBatch(fold_into(table, F.col("week"), add_up)))
+    return arrivals.fold(sold, table, F.col("week"), add_up)
 
 
 def stored_trends(spark: SparkSession, table_path: str, n: int = LIST_LENGTH) -> DataFrame:

@@ -36,31 +36,37 @@ class Arrivals:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def fold(
+        self,
+        stream: DataFrame,
+        table: VersionedTable,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> StreamingQuery:
+        """Start merging `stream` into `table`, rewriting just the partitions that a batch touches.
+
+        `combine` reduces stored and new rows, stacked in the stream's columns, to the rows to
+        store. The table records the last batch in it, so one replayed after a crash is skipped.
+        """
+
+        def merge(batch: DataFrame, number: int) -> None:
+            last = table.origin() or {"checkpoint": self.checkpoint, "batch": -1}
+            if last["checkpoint"] != self.checkpoint or number - last["batch"] not in (0, 1):
+                raise RuntimeError(f"the table at {table.path} does not belong to this checkpoint")
+            if number == last["batch"]:
+                return
+            touched = [row[0] for row in batch.select(partition).distinct().collect()]
+            if number > 0:
+                batch = batch.unionByName(table.read(touched).select(*batch.columns))
+            rows = combine(batch).withColumn(table.partition_by, partition)
+            rows = rows.hint("rebalance", table.partition_by)
+            table.write(rows, touched, checkpoint=self.checkpoint, batch=number)
+
+        return self.start(stream.writeStream.foreachBatch(merge))
+
 
 def customer_bucket(buckets: int) -> Column:
     """The partition of a table kept by customer; `buckets` must stay the same for its lifetime."""
     return F.pmod(F.hash("customer_id"), F.lit(buckets))
 
 
-def fold_into(
-    table: VersionedTable, partition: Column, combine: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that rewrites just the partitions which the batch touches.
-
-    `combine` reduces stored and new rows, stacked in the batch's columns, to the rows to
-    store. The table records the last batch in it, so one replayed after a crash is skipped.
-    """
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        stored_batch = table.last_batch()
-        if batch_id == stored_batch:
-            return
-        if batch_id != stored_batch + 1:
-            raise RuntimeError(f"the table at {table.path} does not belong to this checkpoint")
-        touched = [row[0] for row in batch.select(partition).distinct().collect()]
-        if table.exists():
-            batch = batch.unionByName(table.read(touched).select(*batch.columns))
-        rows = combine(batch).withColumn(table.partition_by, partition)
-        table.write(rows.hint("rebalance", table.partition_by), touched, batch_id)
-
-    return fold

@@ -1,8 +1,9 @@
 """Helpers that the tests share: building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.sources.csv import write_csv
 from basketry.sources.schemas import PURCHASES
+from basketry.sources.shop import Shop
 
 TABLES = (
     "purchases", "shoppers", "articles", "submission_list",
@@ -39,6 +42,14 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def asker(folder: str, result: DataFrame | None = None) -> Callable[[str], list[tuple]]:
+    """A function that runs SQL over the shop's tables and, under that name, over `result`."""
+    connection = connect(folder)
+    if result is not None:
+        connection.register("result", result.toArrow())
+    return lambda sql: connection.execute(sql).fetchall()
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact + [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
@@ -69,3 +80,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     cursor = connect(folder).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_rows(result, cursor.fetchall())
+
+
+def export_csv(shop: Shop, folder: Path) -> str:
+    """Write the shop's raw tables as the CSV files that the jobs start from."""
+    for table in ("purchases", "shoppers", "articles", "submission_list"):
+        write_csv(getattr(shop, table), f"{folder}/{table}.csv")
+    return str(folder)
