@@ -50,7 +50,8 @@ def test_catalogue_search_finds_most_of_the_true_best(spark, any_folder):
     [(right, rows, customers)] = ask("""
         SELECT avg((score >= twelfth)::INT), count(score), count(DISTINCT customer_id) FROM (
             SELECT customer_id, max(list_dot_product(s.tower_vec, a.tower_vec), 12)[12] AS twelfth
-            FROM shopper_vectors s, article_vectors a WHERE s.tower_vec IS NOT NULL GROUP BY ALL
+            FROM shopper_vectors s, article_vectors a
+            WHERE s.tower_vec IS NOT NULL AND a.tower_vec IS NOT NULL GROUP BY ALL
         ) LEFT JOIN result USING (customer_id)""")
     assert right > 0.9 and rows == 12 * customers
 
