@@ -38,7 +38,7 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def bytes_to_matrix(column: Values) -> np.ndarray:
-    """The rows of a non-empty column of packed 32-bit floats, which Spark moves without decoding."""
+    """The rows of a non-empty column of packed 32-bit floats, which Spark moves as bytes."""
     packed = _whole(column)
     _, offsets, data = packed.buffers()
     bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(packed.type) else np.int32)
@@ -82,7 +82,9 @@ def sparse_product(
             rows = alike[first : first + step]
             entries = starts[rows, None] + np.arange(length)
             picked = dense[columns[entries]]
-            result[rows] = picked.sum(1) if values is None else (values[entries][:, None] @ picked)[:, 0]
+            result[rows] = (
+                picked.sum(1) if values is None else (values[entries][:, None] @ picked)[:, 0]
+            )
     return result
 
 

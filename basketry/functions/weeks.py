@@ -63,6 +63,12 @@ def each_week(weeks: Sequence[int]) -> Column:
     return F.explode(F.lit(list(weeks))).alias("week")
 
 
+def split_of_week(valid_week: int = VALID_WEEK) -> Column:
+    """The column `split`: "test", "valid" or "train"."""
+    held_out = F.when(F.col("week") == TEST_WEEK, "test").when(F.col("week") == valid_week, "valid")
+    return held_out.otherwise("train").alias("split")
+
+
 def week_scope(frame: DataFrame) -> list[str]:
     """Extra grouping keys: operators treat a frame with a `week` column week by week."""
     return ["week"] if "week" in frame.columns else []

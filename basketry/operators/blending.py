@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.lists import LIST_LENGTH, best_first, lookup, ordered_list, prediction_text
 from basketry.functions.weeks import week_scope
-from basketry.operators.joins import union_all
+from basketry.operators.joins import look_up, union_all
 from basketry.operators.ordering import top_k, with_position
 from basketry.sources.schemas import PAIR
 from basketry.validation import require_columns
@@ -30,7 +30,9 @@ def stack_models(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, table in tables.items():
         require_columns(table, [*PAIR, "score"], f"score table {name!r}")
     return union_all(
-        table.select(*week_scope(table), F.lit(name).alias("model"), *PAIR, F.col("score").cast("float"))
+        table.select(
+            *week_scope(table), F.lit(name).alias("model"), *PAIR, F.col("score").cast("float")
+        )
         for name, table in tables.items()
     )
 
@@ -78,7 +80,7 @@ def prediction_strings(scores: DataFrame, k: int = LIST_LENGTH, prefix: str = ""
 def for_customers(predictions: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per row of `customers`, with the empty string where there is no prediction."""
     keys = [*week_scope(customers), "customer_id"]
-    joined = customers.select(*keys).join(predictions.select(*keys, "prediction"), keys, "left")
+    joined = look_up(customers.select(*keys), predictions.select(*keys, "prediction"), keys, "left")
     return joined.fillna({"prediction": ""})
 
 
@@ -92,9 +94,16 @@ def weighted_blend(tables: Mapping[str, DataFrame], weights: Mapping[str, float]
     A table without a weight counts 0. It is one aggregation however many tables there are.
     """
     stacked = stack_models(tables)
-    columns = [F.coalesce(_score_of(name), F.lit(0)).cast("float").alias(f"score_{name}") for name in tables]
+    columns = [
+        F.coalesce(_score_of(name), F.lit(0)).cast("float").alias(f"score_{name}")
+        for name in tables
+    ]
     total = sum(F.col(f"score_{name}") * float(weights.get(name, 0)) for name in tables)
-    return stacked.groupBy(*week_scope(stacked), *PAIR).agg(*columns).withColumn("score", total.cast("float"))
+    return (
+        stacked.groupBy(*week_scope(stacked), *PAIR)
+        .agg(*columns)
+        .withColumn("score", total.cast("float"))
+    )
 
 
 @dataclass(frozen=True)
@@ -114,22 +123,34 @@ def ballot_positions(scores: DataFrame, ballots: Sequence[Ballot]) -> DataFrame:
         score = _score_of(ballot.model)
         if ballot.boost:
             score += F.coalesce(_score_of(ballot.boost), F.lit(0))
-        entries.append(F.struct(F.lit(ballot.model).alias("model"), score.cast("float").alias("score")))
+        entries.append(
+            F.struct(F.lit(ballot.model).alias("model"), score.cast("float").alias("score"))
+        )
     keys = [*week_scope(scores), *PAIR]
-    pairs = scores.where(F.col("model").isin(sorted(names))).groupBy(*keys).agg(F.array(*entries).alias("votes"))
+    pairs = (
+        scores.where(F.col("model").isin(sorted(names)))
+        .groupBy(*keys)
+        .agg(F.array(*entries).alias("votes"))
+    )
     return with_rank(pairs.select(*keys, F.inline("votes")).where(F.col("score").isNotNull()))
 
 
-def fuse_ranks(positions: DataFrame, ballots: Sequence[Ballot], required: Sequence[str] = ()) -> DataFrame:
+def fuse_ranks(
+    positions: DataFrame, ballots: Sequence[Ballot], required: Sequence[str] = ()
+) -> DataFrame:
     """Score each pair by the sum of weight / rank over the ballots that list it.
 
     Customers who lack a list of any model in `required` are left out.
     """
     customer = [*week_scope(positions), "customer_id"]
     weight = lookup({ballot.model: float(ballot.weight) for ballot in ballots}, "model")
-    fused = positions.groupBy(*customer, "article_id").agg(F.sum(weight / F.col("rank")).alias("score"))
+    fused = positions.groupBy(*customer, "article_id").agg(
+        F.sum(weight / F.col("rank")).alias("score")
+    )
     if not required:
         return fused
-    lists = positions.where(F.col("model").isin(list(required))).select(*customer, "model").distinct()
+    lists = (
+        positions.where(F.col("model").isin(list(required))).select(*customer, "model").distinct()
+    )
     complete = lists.groupBy(*customer).count().where(F.col("count") == len(set(required)))
-    return fused.join(complete, customer, "left_semi")
+    return look_up(fused, complete, customer, "left_semi")

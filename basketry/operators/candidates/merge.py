@@ -40,7 +40,9 @@ def gather(rules: Iterable[DataFrame]) -> DataFrame:
     return stacked.where(F.col("article_id").isNotNull() & F.col("score").isNotNull())
 
 
-def merge_proposals(proposals: DataFrame, mode: str = "best", spread: Sequence[str] = ()) -> DataFrame:
+def merge_proposals(
+    proposals: DataFrame, mode: str = "best", spread: Sequence[str] = ()
+) -> DataFrame:
     """One row per pair, with the sorted `source_methods` that proposed it.
 
     Mode "best" keeps the highest score and its method, the first by name on a tie. Mode "sum"
@@ -60,7 +62,10 @@ def merge_proposals(proposals: DataFrame, mode: str = "best", spread: Sequence[s
 
 
 def generate_candidates(
-    rules: Iterable[DataFrame], caps: Caps = DEFAULT_CAPS, mode: str = "best", spread: Sequence[str] = ()
+    rules: Iterable[DataFrame],
+    caps: Caps = DEFAULT_CAPS,
+    mode: str = "best",
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """Cap each rule per customer, merge, and number the best candidates as `source_rank`."""
     proposals = gather(rules).withColumn("score", F.col("score").cast("float"))
@@ -70,7 +75,13 @@ def generate_candidates(
     merged = merge_proposals(capped.repartition(*customer), mode, spread)
     ranked = top_k(merged, customer, best_first("source_score"), caps.merged, "source_rank")
     return ranked.select(
-        *customer, "article_id", "source_method", "source_score", "source_rank", "source_methods", *spread
+        *customer,
+        "article_id",
+        "source_method",
+        "source_score",
+        "source_rank",
+        "source_methods",
+        *spread,
     )
 
 
@@ -83,7 +94,9 @@ def candidate_lists(proposals: DataFrame, customers: DataFrame) -> DataFrame:
     """For each distinct customer, the ascending `article_ids` of their proposals, if any."""
     keys = [*week_scope(customers), "customer_id"]
     counts = proposals.groupBy(*keys, "article_id").agg(F.count("*").cast("int").alias("times"))
-    lists = counts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("article_id", "times"))).alias("runs"))
+    lists = counts.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("article_id", "times"))).alias("runs")
+    )
     repeated = F.transform("runs", lambda run: F.array_repeat(run["article_id"], run["times"]))
     article_ids = F.coalesce(F.flatten(repeated), F.array()).alias("article_ids")
     return customers.select(*keys).distinct().join(lists, keys, "left").select(*keys, article_ids)

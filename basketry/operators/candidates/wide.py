@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from basketry.functions.weeks import week_scope
 from basketry.operators.candidates.normalize import min_max_scale
+from basketry.operators.joins import look_up
 from basketry.operators.ordering import top_by_average_rank
 from basketry.sources.schemas import PAIR
 from basketry.sources.scratch import materialize
 
+# Of the fused candidates, those up to this rank go on to the ranking models.
+SHORTLIST_RANK = 50
+
 
 def method_sums(methods: Sequence[str]) -> list[Column]:
     """One aggregate per method, named after it: the sum of its scores."""
@@ -36,7 +40,7 @@ def fuse_methods(
     keys = [*week_scope(proposals), "customer_id"]
     scaled = min_max_scale(materialize(proposals))
     if customers is not None:
-        scaled = scaled.join(customers, keys, "left_semi")
+        scaled = look_up(scaled, customers, keys, "left_semi")
     pairs = scaled.groupBy(*keys, "article_id")
     fused = pairs.agg(*method_sums(methods), F.sum("norm_score").alias("score"))
     return top_by_average_rank(fused, keys, "score", limit)

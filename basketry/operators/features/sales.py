@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.weeks import DEFAULT_CALENDAR, Calendar, each_week
+from basketry.operators.joins import look_up
 from basketry.sources.scratch import materialize
 
 UNIT_COLUMNS = {"article": "article_id", "product": "product_code", "type": "product_type_no"}
@@ -27,13 +28,16 @@ EPSILON = 1e-6
 
 
 def by_unit(rows: DataFrame, articles: DataFrame, units: Sequence[str]) -> DataFrame:
-    """Repeat each row as (unit, unit_id) for its units; an unlisted article is only an article."""
-    parents = [UNIT_COLUMNS[unit] for unit in units if unit != "article"]
-    if parents:
-        rows = rows.join(articles.select("article_id", *parents), "article_id", "left")
+    """Repeat each row as (unit, unit_id) for its units; an unlisted article is only an article.
+
+    Besides the usual three, any integer column of the catalogue can be named as a unit.
+    """
+    columns = {unit: UNIT_COLUMNS.get(unit, unit) for unit in units}
+    if parents := [name for name in columns.values() if name != "article_id"]:
+        rows = look_up(rows, articles.select("article_id", *parents), "article_id", "left")
     entries = [
-        F.struct(F.lit(unit).alias("unit"), F.col(UNIT_COLUMNS[unit]).cast("bigint").alias("unit_id"))
-        for unit in units
+        F.struct(F.lit(unit).alias("unit"), F.col(name).cast("bigint").alias("unit_id"))
+        for unit, name in columns.items()
     ]
     return rows.select("*", F.inline(F.array(*entries))).where(F.col("unit_id").isNotNull())
 
@@ -102,7 +106,9 @@ def _rank_periods(totals: DataFrame) -> DataFrame:
         F.floor(F.sum("count").over(window) - (F.col("count") - 1) / 2).alias("rank"),
         (F.col("sale") / F.sum(F.col("sale") * F.col("count")).over(everyone)).alias("share"),
     )
-    return sales.join(ranks, [*peers, "sale"]).select(*FIGURE_KEYS, "days", "sale", "rank", "share")
+    return look_up(sales, ranks, [*peers, "sale"]).select(
+        *FIGURE_KEYS, "days", "sale", "rank", "share"
+    )
 
 
 @dataclass(frozen=True)
@@ -127,7 +133,9 @@ class SalesFigures:
         only the short-range figures are wanted.
         """
         log = self._log(lookback_days)
-        seen = [F.when(F.col("t_dat") <= self.calendar.last_day(w), F.col("t_dat")) for w in self.weeks]
+        seen = [
+            F.when(F.col("t_dat") <= self.calendar.last_day(w), F.col("t_dat")) for w in self.weeks
+        ]
         latest_days = log.agg(F.array(*map(F.max, seen))).scalar()
         age = F.datediff(self.calendar.last_day_of(F.col("week")), "t_dat")
         additive = {
@@ -142,12 +150,18 @@ class SalesFigures:
             .where(age >= 0)
             .withColumn("latest_day", F.element_at(latest_days, F.col("week")))
             .groupBy("article_id", "week")
-            .agg(*[c.alias(name) for name, c in additive.items()], F.max(age + 1).alias("days_on_sale"))
+            .agg(
+                *[c.alias(name) for name, c in additive.items()],
+                F.max(age + 1).alias("days_on_sale"),
+            )
         )
         return (
             by_unit(per_article, self.articles, units)
             .groupBy(*FIGURE_KEYS)
-            .agg(*[F.sum(name).alias(name) for name in additive], F.max("days_on_sale").alias("days_on_sale"))
+            .agg(
+                *[F.sum(name).alias(name) for name in additive],
+                F.max("days_on_sale").alias("days_on_sale"),
+            )
         )
 
     def buyers(self, units: Sequence[str] = GOODS, lookback_days: int | None = None) -> DataFrame:
@@ -202,7 +216,9 @@ class SalesFigures:
 
     def velocity(self) -> DataFrame:
         """The pace figures of each listed article, from the week of its first sale on."""
-        totals = self.totals(ALL_UNITS).select(*FIGURE_KEYS, "sale", "sale_14", "full_sale", "days_on_sale")
+        totals = self.totals(ALL_UNITS).select(
+            *FIGURE_KEYS, "sale", "sale_14", "full_sale", "days_on_sale"
+        )
         wide = self._side_by_side(self.articles, materialize(totals), ALL_UNITS)
         paces = [column.alias(name) for name, column in _velocity_columns().items()]
         return wide.where(F.col("i_full_sale").isNotNull()).select("article_id", "week", *paces)
@@ -215,15 +231,29 @@ class SalesFigures:
             for name in ("rank", "share")
             for days in PERIODS
         ]
-        ranks = _rank_periods(totals.where(F.col("unit").isin(*GOODS))).groupBy(*FIGURE_KEYS).agg(*standings)
+        ranks = (
+            _rank_periods(totals.where(F.col("unit").isin(*GOODS)))
+            .groupBy(*FIGURE_KEYS)
+            .agg(*standings)
+        )
         figures = totals.join(self.buyers(ALL_UNITS), FIGURE_KEYS).join(ranks, FIGURE_KEYS, "left")
         figures = materialize(figures.withColumn("sale_trend", _sale_trend()))
-        wanted = candidates.select("article_id").dropna().distinct().join(self.articles, "article_id", "left")
+        wanted = (
+            candidates.select("article_id")
+            .dropna()
+            .distinct()
+            .join(self.articles, "article_id", "left")
+        )
         wide = self._side_by_side(wanted, figures, ALL_UNITS)
 
         counts = ["sale", "lw_sale", "sale_uni", "lw_sale_uni"]
         counts += [f"{name}_{days}" for name in ("sale", "rank") for days in PERIODS]
-        rates = [*[f"share_{days}" for days in PERIODS], "sale_trend", "repurchase_ratio", "popularity"]
+        rates = [
+            *[f"share_{days}" for days in PERIODS],
+            "sale_trend",
+            "repurchase_ratio",
+            "popularity",
+        ]
         listed = F.col("product_code").isNotNull()
         on_sale = listed & F.col("i_full_sale").isNotNull()
         return wide.select(
@@ -239,9 +269,13 @@ class SalesFigures:
         log = self.purchases.where(F.col("t_dat") <= self.calendar.last_day(1))
         if lookback_days is None:
             return log
-        return log.where(F.col("t_dat") >= self.calendar.last_day(self.horizon) - timedelta(lookback_days))
+        return log.where(
+            F.col("t_dat") >= self.calendar.last_day(self.horizon) - timedelta(lookback_days)
+        )
 
-    def _side_by_side(self, articles: DataFrame, figures: DataFrame, units: Sequence[str]) -> DataFrame:
+    def _side_by_side(
+        self, articles: DataFrame, figures: DataFrame, units: Sequence[str]
+    ) -> DataFrame:
         """Per article and week, the figures of each of its units under the unit's prefix."""
         names = [name for name in figures.columns if name not in FIGURE_KEYS]
         wide = articles.select(*[UNIT_COLUMNS[unit] for unit in units], each_week(self.weeks))
@@ -251,5 +285,5 @@ class SalesFigures:
                 "week",
                 *[F.col(name).alias(f"{UNIT_PREFIXES[unit]}_{name}") for name in names],
             )
-            wide = wide.join(own, [UNIT_COLUMNS[unit], "week"], "left")
+            wide = look_up(wide, own, [UNIT_COLUMNS[unit], "week"], "left")
         return wide

@@ -1,4 +1,4 @@
-"""Joins against small summaries, and the size limits that operators check before relying on them."""
+"""Joins that survive hot keys, and the size limits that operators check before they broadcast."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,15 +18,31 @@ def max_group_rows(spark: SparkSession) -> int:
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies rows.
 
-    Adaptive execution sizes partitions by their input and would merge these, so the number is fixed.
+    The number is explicit because adaptive execution would merge these small inputs.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(
+        int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def look_up(
+    frame: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `frame`, in which any key may be hot, to `table`, so that Spark can split that key.
+
+    Adaptive execution splits a skewed join only if no step before or after it shares its
+    partitioning, which rules out the usual join to an aggregate on the same keys. least(k, k)
+    equals k but gives the join a partitioning of its own. A small `table` is still broadcast.
+    """
+    names = {key: f"_key_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    same = " AND ".join(f"least(`{a}`, `{a}`) = least(`{b}`, `{b}`)" for a, b in names.items())
+    return frame.join(table.withColumnsRenamed(names), F.expr(same), how).drop(*names.values())
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute `frame` and mark it for broadcast if it has at most `max_rows` rows.
 
@@ -44,7 +60,7 @@ def attach(
 ) -> DataFrame:
     """Add the columns of `summary`, which has one row per `keys`, or just one without keys."""
     if keys:
-        return frame.join(broadcast_if_small(summary, max_rows), list(keys), "left")
+        return look_up(frame, broadcast_if_small(summary, max_rows), list(keys), "left")
     only_row = summary.select(F.struct("*")).scalar()
     return frame.withColumn("_summary", only_row).select(*frame.columns, "_summary.*")
 
@@ -52,6 +68,6 @@ def attach(
 def fan_out(frame: DataFrame, shortlist: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row for the entries of its key in `shortlist`, a top-n table of fixed n."""
     if keys:
-        return frame.join(broadcast_if_small(shortlist), list(keys))
+        return look_up(frame, broadcast_if_small(shortlist), list(keys))
     entries = shortlist.agg(F.collect_list(F.struct("*")).alias("_entries"))
     return attach(frame, entries, []).select(*frame.columns, F.inline("_entries"))

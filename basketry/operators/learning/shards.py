@@ -42,9 +42,15 @@ class Shards:
         """Turn each shard's rows into one stored `block` of arrays, for all steps to come."""
 
         def one_block(rows: pa.Table) -> pa.Table:
-            return rows.select(["shard", "model"]).slice(0, 1).append_column("block", pack([build(rows)]))
+            return (
+                rows.select(["shard", "model"])
+                .slice(0, 1)
+                .append_column("block", pack([build(rows)]))
+            )
 
-        return checkpoint(self.group(self.rows).applyInArrow(one_block, "shard int, model int, block binary"))
+        return checkpoint(
+            self.group(self.rows).applyInArrow(one_block, "shard int, model int, block binary")
+        )
 
     def with_keys(self, frame: DataFrame) -> DataFrame:
         """Replace `model` by the key values that it stands for."""
@@ -65,7 +71,9 @@ def make_shards(
     spark, keys = rows.sparkSession, list(keys)
     rows = materialize(rows)
     owners = rows.groupBy(*keys, *owner).agg(F.count("*").alias("_rows"))
-    totals = owners.groupBy(*keys).agg(F.sum("_rows").alias("size"), F.max("_rows").alias("largest"))
+    totals = owners.groupBy(*keys).agg(
+        F.sum("_rows").alias("size"), F.max("_rows").alias("largest")
+    )
     totals = totals.where("size > 0").orderBy(*keys, "size").limit(MAX_MODELS + 1).toArrow()
     if totals.num_rows > MAX_MODELS:
         raise ValueError(f"{keys} would need more than {MAX_MODELS} models")
@@ -82,7 +90,9 @@ def make_shards(
     split = max(totals["largest"].to_pylist(), default=0) > limit
     if split:
         placed = attach(placed, owners.where(F.col("_rows") > limit), [*keys, *owner])
-        number += F.coalesce(F.pmod(F.hash(*rows.columns), F.ceil(F.col("_rows") / limit)), F.lit(0))
+        number += F.coalesce(
+            F.pmod(F.hash(*rows.columns), F.ceil(F.col("_rows") / limit)), F.lit(0)
+        )
     placed = placed.select(*rows.columns, "model", shard_of(counts, number))
     return Shards(placed, keys, models, counts, split)
 
@@ -94,7 +104,11 @@ def local_numbers(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 
 
 def _add_arrays(parts: pa.Table) -> pa.Table:
-    return parts.select(["model", "shard"]).slice(0, 1).append_column("array", pack([sum(unpack(parts["array"]))]))
+    return (
+        parts.select(["model", "shard"])
+        .slice(0, 1)
+        .append_column("array", pack([sum(unpack(parts["array"]))]))
+    )
 
 
 def sum_by_model(parts: DataFrame, shards: int) -> dict[int, np.ndarray]:
@@ -102,7 +116,9 @@ def sum_by_model(parts: DataFrame, shards: int) -> dict[int, np.ndarray]:
     while shards > _SUM_FAN_IN:
         shards = ceil(shards / _SUM_FAN_IN)
         batches = parts.withColumn("shard", (F.col("shard") / _SUM_FAN_IN).cast("int"))
-        parts = batches.groupBy("model", "shard").applyInArrow(_add_arrays, "model int, shard int, array binary")
+        parts = batches.groupBy("model", "shard").applyInArrow(
+            _add_arrays, "model int, shard int, array binary"
+        )
     table = parts.toArrow()
     totals: dict[int, np.ndarray] = {}
     for model, array in zip(table["model"].to_pylist(), unpack(table["array"])):

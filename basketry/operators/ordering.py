@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import broadcast_if_small, max_group_rows
+from basketry.operators.joins import broadcast_if_small, look_up, max_group_rows
 from basketry.sources.scratch import materialize
 from basketry.validation import require_positive
 
@@ -56,7 +56,9 @@ def _sliced_totals(frame: DataFrame, order: Order, weights: Sequence[str]) -> Da
     for weight in weights:
         totals[f"{weight}_before"] += F.col(f"_slices.{weight}_before")
         totals[f"{weight}_total"] = F.col(f"_slices.{weight}_total")
-    return sliced.join(broadcast_if_small(offsets), keys).withColumns(totals).drop("_slice", "_slices")
+    return (
+        sliced.join(broadcast_if_small(offsets), keys).withColumns(totals).drop("_slice", "_slices")
+    )
 
 
 def running_totals(
@@ -101,7 +103,7 @@ def rank_ties(ties: DataFrame, keys: Sequence[str], score: str, size: str) -> Da
 def with_average_rank(frame: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add `rank` by falling `score`; ties share their average, so 5, 5, 3 rank 1.5, 1.5, 3."""
     ties = frame.groupBy(*keys, score).agg(F.count("*").alias("_ties"))
-    return frame.join(rank_ties(ties, keys, score, "_ties").drop("_ties"), [*keys, score])
+    return look_up(frame, rank_ties(ties, keys, score, "_ties").drop("_ties"), [*keys, score])
 
 
 def top_by_average_rank(frame: DataFrame, keys: Sequence[str], score: str, limit: int) -> DataFrame:
@@ -114,7 +116,9 @@ def top_by_average_rank(frame: DataFrame, keys: Sequence[str], score: str, limit
     window = Window.partitionBy(*keys).orderBy(*order)
     first, last = F.rank().over(window), F.count("*").over(window)
     leading = top_k(frame.withColumn("_score", F.col(score).cast("float")), keys, order, 2 * limit)
-    return leading.withColumn("rank", (first + last) / 2).where(F.col("rank") <= limit).drop("_score")
+    return (
+        leading.withColumn("rank", (first + last) / 2).where(F.col("rank") <= limit).drop("_score")
+    )
 
 
 def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:

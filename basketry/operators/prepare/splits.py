@@ -16,7 +16,7 @@ from basketry.functions.weeks import (
     each_week,
     week_scope,
 )
-from basketry.operators.joins import union_all
+from basketry.operators.joins import look_up, union_all
 from basketry.sources.schemas import PAIR
 from basketry.validation import require_columns
 
@@ -40,10 +40,14 @@ def split_at(
 
 
 def weekly_truth(
-    purchases: DataFrame, weeks: Sequence[int] = LABELLED_WEEKS, calendar: Calendar = DEFAULT_CALENDAR
+    purchases: DataFrame,
+    weeks: Sequence[int] = LABELLED_WEEKS,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """(week, customer_id, article_id, units): what was really bought in `weeks`."""
-    return calendar.with_week(purchases, weeks).groupBy("week", *PAIR).agg(F.count("*").alias("units"))
+    return (
+        calendar.with_week(purchases, weeks).groupBy("week", *PAIR).agg(F.count("*").alias("units"))
+    )
 
 
 def target_customers(
@@ -62,13 +66,18 @@ def target_customers(
         parts.append(calendar.with_week(purchases, past).select("week", "customer_id").distinct())
     if TEST_WEEK in weeks:
         if submission_list is not None:
-            shoppers = shoppers.join(submission_list, "customer_id", "left_semi")
+            shoppers = shoppers.join(
+                submission_list.select("customer_id").distinct(), "customer_id"
+            )
         parts.append(shoppers.select(F.lit(TEST_WEEK).alias("week"), "customer_id"))
     return union_all(parts)
 
 
 def pad_recent_weeks(
-    purchases: DataFrame, candidates: DataFrame, weeks: int = 7, calendar: Calendar = DEFAULT_CALENDAR
+    purchases: DataFrame,
+    candidates: DataFrame,
+    weeks: int = 7,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Give every candidate article a row in each of weeks 1 to `weeks`.
 
@@ -83,9 +92,11 @@ def pad_recent_weeks(
     fillers = (
         articles.select("article_id", each_week(range(1, weeks + 1)))
         .join(recent.select(*keys).distinct(), keys, "left_anti")
-        .withColumns({"t_dat": F.date_add(calendar.last_day_of(F.col("week")), 1), "valid": F.lit(0)})
+        .withColumns(
+            {"t_dat": F.date_add(calendar.last_day_of(F.col("week")), 1), "valid": F.lit(0)}
+        )
     )
-    kept = older.unionByName(recent.join(articles, "article_id", "left_semi"))
+    kept = older.unionByName(look_up(recent, articles, "article_id", "left_semi"))
     return fillers.unionByName(kept, allowMissingColumns=True).select(
         *keys, *[name for name in log.columns if name not in keys]
     )

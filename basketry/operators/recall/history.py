@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.weeks import DEFAULT_CALENDAR, TEST_WEEK, Calendar, before, week_scope
+from basketry.operators.joins import look_up
 from basketry.sources.schemas import PAIR
 from basketry.validation import require_columns
 
@@ -51,7 +52,9 @@ class History:
     ) -> Self:
         """For each of `weeks`, the calendar week before it, even if that ended without sales."""
         last_days = {week: calendar.last_day(week + 1) for week in weeks}
-        return replace(cls.weekly(purchases, weeks, calendar), latest_days=lambda: last_days).last(7)
+        return replace(cls.weekly(purchases, weeks, calendar), latest_days=lambda: last_days).last(
+            7
+        )
 
     @property
     def keys(self) -> list[str]:
@@ -71,7 +74,7 @@ class History:
         rows = self._visible()
         if self.members is None:
             return rows
-        return rows.join(self.members, [*week_scope(self.members), "customer_id"])
+        return look_up(rows, self.members, [*week_scope(self.members), "customer_id"])
 
     def _visible(self) -> DataFrame:
         log, latest = self.purchases, self.latest_days()

@@ -22,7 +22,9 @@ Length = int | Mapping[int, int]
 POOL_SIZE = 1000
 
 
-def _shortlist(scored: DataFrame, history: History, order: Order, n: Length, method: str) -> DataFrame:
+def _shortlist(
+    scored: DataFrame, history: History, order: Order, n: Length, method: str
+) -> DataFrame:
     if isinstance(n, Mapping):
         best = top_k(scored, history.keys, order, max(n.values()), "rank")
         best = best.where(F.col("rank") <= lookup(n, "week"))
@@ -34,7 +36,9 @@ def _shortlist(scored: DataFrame, history: History, order: Order, n: Length, met
 
 def offer(shortlist: DataFrame, customers: DataFrame) -> DataFrame:
     """Propose a shortlist to the `customers` who share its keys, or to all if it has none."""
-    offered = fan_out(customers, shortlist, [name for name in shortlist.columns if name not in PROPOSAL])
+    offered = fan_out(
+        customers, shortlist, [name for name in shortlist.columns if name not in PROPOSAL]
+    )
     return offered.select(*week_scope(offered), *PROPOSAL)
 
 
@@ -56,7 +60,9 @@ def best_sellers(
         return best
     best = broadcast_if_small(best)
     largest = best.groupBy(*history.scope).agg(F.max("score").alias("_largest"))
-    scaled = attach(best, largest, history.scope).withColumn("score", F.col("score") / F.col("_largest"))
+    scaled = attach(best, largest, history.scope).withColumn(
+        "score", F.col("score") / F.col("_largest")
+    )
     return scaled.drop("_largest")
 
 
@@ -105,7 +111,10 @@ def rising_articles(
         history.last(2 * days)
         .rows()
         .groupBy(*history.keys, "article_id")
-        .agg(F.count_if(F.col("gap") < days).alias("cur"), F.count_if(F.col("gap") >= days).alias("prev"))
+        .agg(
+            F.count_if(F.col("gap") < days).alias("cur"),
+            F.count_if(F.col("gap") >= days).alias("prev"),
+        )
     )
     risen = rising(sales, min_rise, smoothing, require_previous)
     return _shortlist(risen, history, rising_order(), n, method)
@@ -121,7 +130,9 @@ def hot_pool(history: History, days: int = 5, size: int = POOL_SIZE) -> DataFram
 def new_buyer_pool(history: History, days: int = 5, size: int = POOL_SIZE) -> DataFrame:
     """Like `hot_pool`, counting first purchases only, up to each group's own latest one."""
     keys = history.keys
-    firsts = history.rows().groupBy(*keys, "article_id", "customer_id").agg(F.min("t_dat").alias("day"))
+    firsts = (
+        history.rows().groupBy(*keys, "article_id", "customer_id").agg(F.min("t_dat").alias("day"))
+    )
     daily = firsts.groupBy(*keys, "article_id", "day").count()
     dated = attach(daily, daily.groupBy(*keys).agg(F.max("day").alias("_latest")), keys)
     recent = dated.where(F.datediff("_latest", "day") < days)

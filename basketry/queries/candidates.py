@@ -18,8 +18,6 @@ from basketry.sources.shop import Shop
 
 log = logging.getLogger(__name__)
 
-SHORTLIST_RANK = 50
-
 
 def _proposals(spark: SparkSession, folder: str, *weeks: int) -> DataFrame:
     proposals = merge.gather([Shop(spark, folder).candidate_feed])
@@ -52,19 +50,24 @@ def candidate_min_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_adaptive_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule's weekly positive rate, and whether to keep, cut or skip it."""
-    return cuts.judge_rules(_proposals(spark, folder, *LABELLED_WEEKS), _truth(spark, folder, *LABELLED_WEEKS))
+    return cuts.judge_rules(
+        _proposals(spark, folder, *LABELLED_WEEKS), _truth(spark, folder, *LABELLED_WEEKS)
+    )
 
 
 def candidate_collector(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled weeks' proposals: scaled, without sold-out articles, weak rules trimmed."""
     rules = [_proposals(spark, folder, *LABELLED_WEEKS)]
     sold_out = out_of_stock(Shop(spark, folder).purchases)
-    return cuts.collect_proposals(rules, _truth(spark, folder, *LABELLED_WEEKS), [sold_out], "minmax").proposals
+    truth = _truth(spark, folder, *LABELLED_WEEKS)
+    return cuts.collect_proposals(rules, truth, [sold_out], "minmax").proposals
 
 
 def candidate_test_week_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed customer's test-week candidates under the validation week's cuts."""
-    decisions = cuts.judge_rules(_proposals(spark, folder, VALID_WEEK), _truth(spark, folder, VALID_WEEK))
+    decisions = cuts.judge_rules(
+        _proposals(spark, folder, VALID_WEEK), _truth(spark, folder, VALID_WEEK)
+    )
     retained = cuts.apply_decisions(_proposals(spark, folder, TEST_WEEK), decisions.drop("week"))
     return merge.candidate_lists(retained, Shop(spark, folder).submission_list)
 
@@ -80,12 +83,14 @@ def candidate_wide_filled(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_fused_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's best 200 by the sum of scaled rule scores, the best 50 shortlisted."""
     fused = wide.fuse_methods(wide.sum_repeats(_proposals(spark, folder)))
-    return fused.withColumn("shortlisted", F.col("rank") <= SHORTLIST_RANK)
+    return fused.withColumn("shortlisted", F.col("rank") <= wide.SHORTLIST_RANK)
 
 
 def ranking_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The ranker's groups, without the training groups that hold no bought article."""
     pairs = merge.distinct_pairs(_proposals(spark, folder, *LABELLED_WEEKS))
     kept = labels.rankable(labels.with_label(pairs, _truth(spark, folder, *LABELLED_WEEKS)))
-    rates = kept.groups.groupBy("week").agg((F.sum("positives") / F.sum("group_size")).alias("week_pos_rate"))
+    rates = kept.groups.groupBy("week").agg(
+        (F.sum("positives") / F.sum("group_size")).alias("week_pos_rate")
+    )
     return attach(kept.groups, rates, ["week"])

@@ -17,7 +17,8 @@ WIDE_FEED = f"""(
 CANDIDATE_MERGE_BEST = merged_best(FEED, "week, customer_id")
 
 CANDIDATE_MERGE_SUM = f"""
-SELECT week, customer_id, article_id, 'ensemble' AS source_method, sum(score)::FLOAT AS source_score,
+SELECT week, customer_id, article_id, 'ensemble' AS source_method,
+    sum(score)::FLOAT AS source_score,
     list_sort(list(DISTINCT method)) AS source_methods
 FROM {FEED} GROUP BY week, customer_id, article_id
 """
@@ -49,7 +50,8 @@ WITH {judged(FEED)}, retained AS (
         OR {average_rank("method, customer_id", "score")} <= threshold
 )
 SELECT customer_id,
-    coalesce(list(article_id ORDER BY article_id) FILTER (article_id IS NOT NULL), []) AS article_ids
+    coalesce(list(article_id ORDER BY article_id) FILTER (article_id IS NOT NULL),
+        []) AS article_ids
 FROM (SELECT DISTINCT customer_id FROM submission_list) LEFT JOIN retained USING (customer_id)
 GROUP BY customer_id
 """

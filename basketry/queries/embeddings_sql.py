@@ -13,7 +13,8 @@ def _pooled(owners: str, members: str, key: str, column: str) -> str:
             GROUP BY ALL
         )
         SELECT {key}, coalesce(n, 0) AS n_used,
-            if(length > 0, [x / length FOR x IN total], [1 / 128 FOR i IN range(128)])::FLOAT[] AS vector
+            if(length > 0, [x / length FOR x IN total],
+                [1 / 128 FOR i IN range(128)])::FLOAT[] AS vector
         FROM (SELECT DISTINCT {key} FROM {owners}) LEFT JOIN sums USING ({key})
     )"""
 

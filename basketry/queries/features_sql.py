@@ -105,10 +105,12 @@ _PERIOD_COLUMNS = {
 }
 _COUNTS = ["sale", "lw_sale", "sale_uni", "lw_sale_uni", *list(_PERIOD_COLUMNS)[:6]]
 _RATES = [*list(_PERIOD_COLUMNS)[6:], "sale_trend", "repurchase_ratio", "popularity"]
+_OWN_COLUMNS = [f"{u}.{c} AS {u}_{c}" for part in (_COUNTS, _RATES) for u in "ip" for c in part]
 
 SALES_FEATURE_JOB = f"""
 WITH periods AS (
-    SELECT unit, unit_id, week, {", ".join(f"{sql} AS {name}" for name, sql in _PERIOD_COLUMNS.items())}
+    SELECT unit, unit_id, week,
+        {", ".join(f"{sql} AS {name}" for name, sql in _PERIOD_COLUMNS.items())}
     FROM ({PERIOD_SALES_RANK}) GROUP BY ALL
 ), figures AS (
     SELECT * FROM ({RECENCY_POPULARITY}) JOIN ({REPURCHASE_RATIO}) USING (unit, unit_id, week)
@@ -121,8 +123,9 @@ WITH periods AS (
 )
 SELECT coalesce(COLUMNS(*), 0) AS "\\0" FROM (
     SELECT g.article_id, g.week,
-        {", ".join(f"{u}.{c} AS {u}_{c}" for part in (_COUNTS, _RATES) for u in "ip" for c in part)},
-        k.sale_trend AS type_sale_trend, r.* EXCLUDE (article_id, week), v.* EXCLUDE (article_id, week)
+        {", ".join(_OWN_COLUMNS)},
+        k.sale_trend AS type_sale_trend, r.* EXCLUDE (article_id, week),
+            v.* EXCLUDE (article_id, week)
     FROM grid g
     LEFT JOIN figures i ON i.unit = 'article' AND i.unit_id = g.article_id AND i.week = g.week
     LEFT JOIN figures p ON p.unit = 'product' AND p.unit_id = product_code AND p.week = g.week
@@ -132,17 +135,23 @@ SELECT coalesce(COLUMNS(*), 0) AS "\\0" FROM (
 )
 """
 
-TRAILING_YEAR_SALES = f"""
-WITH counts AS (
-    SELECT article_id, product_code, n::INT AS w, count(*) FILTER (week = n + 1) AS recent_sale,
-        count(*) FILTER (week BETWEEN n + 1 AND n + 53 AND t_dat < DATE '2020-08-19') AS past
-    FROM articles LEFT JOIN {LOG} USING (article_id), range(1, 6) r(n) GROUP BY ALL
-)
-SELECT article_id, w AS week, recent_sale, nullif(past, 0) AS article_year_sale,
-    nullif(sum(past) OVER (PARTITION BY product_code, w), 0)::BIGINT AS product_year_sale,
-    recent_sale / article_year_sale AS article_ratio, recent_sale / product_year_sale AS product_ratio
-FROM counts
-"""
+
+def _trailing_year(first_week: int) -> str:
+    return f"""
+    WITH counts AS (
+        SELECT article_id, product_code, n::INT AS w, count(*) FILTER (week = n + 1) AS recent_sale,
+            count(*) FILTER (week BETWEEN n + 1 AND n + 53 AND t_dat < DATE '2020-08-19') AS past
+        FROM articles LEFT JOIN {LOG} USING (article_id), range({first_week}, 6) r(n) GROUP BY ALL
+    )
+    SELECT article_id, w AS week, recent_sale, nullif(past, 0) AS article_year_sale,
+        nullif(sum(past) OVER (PARTITION BY product_code, w), 0)::BIGINT AS product_year_sale,
+        recent_sale / article_year_sale AS article_ratio,
+        recent_sale / product_year_sale AS product_ratio
+    FROM counts
+    """
+
+
+TRAILING_YEAR_SALES = _trailing_year(1)
 
 CUSTOMER_ACTIVITY = f"""
 SELECT customer_id, count(*) AS units, max(week) AS first_week, min(week) AS last_week,
@@ -160,7 +169,8 @@ LEFT JOIN (
     WHERE t_dat < DATE '2020-08-19' GROUP BY ALL
 ) USING (article_id)
 LEFT JOIN (
-    SELECT week - 1 AS week, article_id, last(price ORDER BY t_dat, customer_id, price) AS last_price
+    SELECT week - 1 AS week, article_id,
+        last(price ORDER BY t_dat, customer_id, price) AS last_price
     FROM {LOG} WHERE price IS NOT NULL GROUP BY ALL
 ) USING (week, article_id)
 """
@@ -174,25 +184,45 @@ LEFT JOIN shopper_vectors s USING (customer_id) LEFT JOIN article_vectors a USIN
 
 _SALE_ORDER = "ORDER BY t_dat, customer_id, price NULLS FIRST, sales_channel_id"
 
-FEATURE_BUILD_JOB = f"""
-WITH last_sales AS (
-    SELECT article_id, (last(price {_SALE_ORDER}) FILTER (price IS NOT NULL))::FLOAT AS paid,
-        last(sales_channel_id {_SALE_ORDER}) AS channel
-    FROM {LOG} SEMI JOIN shoppers USING (customer_id) WHERE week = 2 GROUP BY article_id
-)
-SELECT customer_id, article_id, (b.units IS NOT NULL)::INT AS label,
-    coalesce(paid, min(paid) OVER () - 1) AS price,
-    coalesce(channel, min(channel) OVER () - 1) AS sales_channel_id,
-    {", ".join(CUSTOMER_FEATURES + ARTICLE_FEATURES)}
-FROM (SELECT DISTINCT week, customer_id, article_id FROM candidate_feed WHERE week = 1)
-JOIN {BUYERS} USING (week, customer_id)
+_DATASET_JOINS = f"""
 JOIN ({prepared.ENCODE_CUSTOMERS}) USING (customer_id)
 JOIN ({prepared.CUSTOMER_GENDER}) USING (customer_id)
 JOIN ({prepared.ENCODE_ARTICLES}) USING (article_id)
 JOIN ({prepared.ARTICLE_GENDER}) USING (article_id)
 JOIN ({prepared.ARTICLE_SEASON}) USING (article_id)
 LEFT JOIN {BOUGHT} b USING (week, customer_id, article_id)
-LEFT JOIN last_sales USING (article_id)
+LEFT JOIN (
+    SELECT week - 1 AS week, article_id, last(sales_channel_id {_SALE_ORDER}) AS channel,
+        (last(price {_SALE_ORDER}) FILTER (price IS NOT NULL))::FLOAT AS paid
+    FROM {LOG} SEMI JOIN shoppers USING (customer_id) GROUP BY ALL
+) USING (week, article_id)
+"""
+
+FEATURE_BUILD_JOB = f"""
+SELECT customer_id, article_id, (b.units IS NOT NULL)::INT AS label,
+    coalesce(paid, min(paid) OVER () - 1) AS price,
+    coalesce(channel, min(channel) OVER () - 1) AS sales_channel_id,
+    {", ".join(CUSTOMER_FEATURES + ARTICLE_FEATURES)}
+FROM (SELECT DISTINCT week, customer_id, article_id FROM candidate_feed WHERE week = 1)
+JOIN {BUYERS} USING (week, customer_id) {_DATASET_JOINS}
+"""
+
+WEEKLY_FEATURE_JOB = f"""
+WITH labelled AS (
+    SELECT f.*, if(f.week = 0, NULL, (b.units IS NOT NULL)::INT) AS label, paid AS price,
+        channel AS sales_channel_id, {", ".join(CUSTOMER_FEATURES + ARTICLE_FEATURES)}
+    FROM {WIDE_FEED} f LEFT JOIN {BUYERS} USING (week, customer_id) {_DATASET_JOINS}
+    WHERE f.week = 0 OR m IS NOT NULL
+), activity AS ({CUSTOMER_ACTIVITY}), past_year AS ({_trailing_year(0)}), sales AS (
+    SELECT * REPLACE (week - 1 AS week) FROM ({SALES_FEATURE_JOB})
+), ages AS (
+    SELECT DISTINCT article_id, article_mean_week FROM ({CANDIDATE_HISTORY_FEATURES})
+)
+SELECT *, median_price - price AS price_gap,
+    CASE week WHEN 0 THEN 'test' WHEN 1 THEN 'valid' ELSE 'train' END AS split
+FROM labelled JOIN ({EMBEDDING_SIMILARITY}) USING (customer_id, article_id)
+LEFT JOIN activity USING (customer_id) JOIN ages USING (article_id)
+JOIN past_year USING (article_id, week) JOIN sales USING (article_id, week)
 """
 
 TRAINING_SET_JOB = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.weeks import DEFAULT_CALENDAR, VALID_WEEK
-from basketry.operators.prepare import attributes, categories, segments, splits
+from basketry.operators.prepare import attributes, categories, numeric, segments, splits
 from basketry.plans.prepare import IdMaps
 from basketry.sources.scratch import scratch_path
 from basketry.sources.shop import Shop
@@ -20,7 +20,9 @@ def id_index_maps(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each article is for men (1), for women (2) or undivided (0)."""
-    return attributes.with_article_gender(Shop(spark, folder).articles).select("article_id", "article_gender")
+    return attributes.with_article_gender(Shop(spark, folder).articles).select(
+        "article_id", "article_gender"
+    )
 
 
 def article_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +33,9 @@ def article_season(spark: SparkSession, folder: str) -> DataFrame:
 def customer_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each shopper buys mostly men's (1) or women's (2) articles, or neither (0)."""
     shop = Shop(spark, folder)
-    return attributes.customer_genders(shop.purchases, shop.shoppers, attributes.with_article_gender(shop.articles))
+    return attributes.customer_genders(
+        shop.purchases, shop.shoppers, attributes.with_article_gender(shop.articles)
+    )
 
 
 def encode_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +48,24 @@ def encode_articles(spark: SparkSession, folder: str) -> DataFrame:
     return categories.encode_article_categories(Shop(spark, folder).articles)
 
 
+def purchase_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The log with the number of each purchase's week."""
+    return DEFAULT_CALENDAR.with_week(Shop(spark, folder).purchases)
+
+
+def compact_shoppers(spark: SparkSession, folder: str) -> DataFrame:
+    """The shoppers' numeric columns with gaps filled, each in the smallest type that holds it."""
+    columns = ["fn", "active", "age"]
+    shoppers = Shop(spark, folder).shoppers.select("customer_id", *columns)
+    filled, _ = numeric.fill_below_minimum(shoppers, columns)
+    return numeric.narrow_types(filled)
+
+
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
     """The validation week's stored label lists, beside the size of each buyer's history."""
-    history, labels = splits.split_at(Shop(spark, folder).purchases, *DEFAULT_CALENDAR.bounds(VALID_WEEK))
+    history, labels = splits.split_at(
+        Shop(spark, folder).purchases, *DEFAULT_CALENDAR.bounds(VALID_WEEK)
+    )
     known = history.groupBy("customer_id").agg(
         F.count("*").alias("history_rows"), F.max("t_dat").alias("last_history_date")
     )
@@ -59,7 +78,9 @@ def weekly_target_customers(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     last_day = DEFAULT_CALENDAR.last_day_of(F.col("week"))
     targets = splits.target_customers(shop.purchases, shop.shoppers, shop.submission_list)
-    return targets.withColumns({"start_date": F.date_sub(last_day, 6), "end_date": F.date_add(last_day, 1)})
+    return targets.withColumns(
+        {"start_date": F.date_sub(last_day, 6), "end_date": F.date_add(last_day, 1)}
+    )
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

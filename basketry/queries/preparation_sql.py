@@ -41,7 +41,9 @@ GROUP BY customer_id
 
 
 def _code(column: str, missing: str) -> str:
-    return f"(dense_rank() OVER (ORDER BY coalesce({column}::VARCHAR, '{missing}')))::INT AS {column}"
+    return (
+        f"(dense_rank() OVER (ORDER BY coalesce({column}::VARCHAR, '{missing}')))::INT AS {column}"
+    )
 
 
 ENCODE_CUSTOMERS = f"""
@@ -55,6 +57,17 @@ ENCODE_ARTICLES = f"""
 SELECT article_id, {", ".join(_code(column, "nan") for column in ARTICLE_CATEGORIES)} FROM articles
 """
 
+PURCHASE_WEEKS = f"SELECT * EXCLUDE (gap) FROM {LOG}"
+
+COMPACT_SHOPPERS = """
+SELECT customer_id, coalesce(fn, min(fn) OVER () - 1) AS fn,
+    coalesce(active, min(active) OVER () - 1) AS active, coalesce(age, min(age) OVER () - 1) AS age,
+    (s.fn IS NULL AND count(s.fn) OVER () > 0)::INT
+        + (s.active IS NULL AND count(s.active) OVER () > 0)::INT
+        + (s.age IS NULL AND count(s.age) OVER () > 0)::INT AS n_filled
+FROM shoppers s
+"""
+
 TEMPORAL_SPLIT = f"""
 SELECT customer_id, list(article_id ORDER BY t_dat, article_id) FILTER (week = 1) AS article_ids,
     count(*) FILTER (week > 1) AS history_rows, max(t_dat) FILTER (week > 1) AS last_history_date

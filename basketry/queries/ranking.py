@@ -1,12 +1,13 @@
 """Queries that blend the scores in the score feed and measure lists against purchases."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.lists import LIST_LENGTH, ordered_list
-from basketry.functions.weeks import LABELLED_WEEKS, TEST_WEEK, VALID_WEEK
+from basketry.functions.weeks import DEFAULT_CALENDAR, LABELLED_WEEKS, TEST_WEEK, VALID_WEEK
 from basketry.operators import blending, metrics
 from basketry.operators.candidates.merge import gather, generate_candidates
 from basketry.operators.features.labels import GROUP, of_buyers, with_label
@@ -15,7 +16,12 @@ from basketry.operators.prepare.splits import weekly_truth
 from basketry.operators.recall.history import History
 from basketry.operators.recall.repeats import decayed_history, order_history
 from basketry.operators.recall.shortlists import best_sellers, offer
-from basketry.plans.blending import family_ballots, run_ranked_lists, store_ensemble
+from basketry.plans.blending import (
+    evaluate_predictions,
+    family_ballots,
+    run_ranked_lists,
+    store_ensemble,
+)
 from basketry.sources.scratch import materialize, scratch_path
 from basketry.sources.shop import Shop
 
@@ -27,7 +33,9 @@ BLEND_WEIGHTS = {"equal": 1.0, "tuned": 1.3}
 
 def _family_tables(scores: DataFrame, family: str) -> dict[str, DataFrame]:
     kinds = {"rank": "rank", "clf": "binary", "dnn": "nn"}
-    return {name: scores.where(F.col("model") == f"{family}_{kind}") for name, kind in kinds.items()}
+    return {
+        name: scores.where(F.col("model") == f"{family}_{kind}") for name, kind in kinds.items()
+    }
 
 
 def _validation(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -37,23 +45,38 @@ def _validation(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return shop.score_feed.where(F.col("week") == VALID_WEEK), truth
 
 
+def _baseline(shop: Shop, history_end: date | None = None) -> DataFrame:
+    history = History.of(shop.purchases, history_end)
+    own = decayed_history(history, n=LIST_LENGTH).join(shop.shoppers, "customer_id")
+    popular = offer(best_sellers(history.last(7), LIST_LENGTH, scale=True), shop.shoppers)
+    lists = blending.prediction_strings(blending.best_scores(gather([own, popular])))
+    return lists.select("customer_id", "prediction")
+
+
 def baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every shopper's top 12 without a model: their own articles first, then the best sellers."""
+    return _baseline(Shop(spark, folder))
+
+
+def baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How the baseline would have done in the validation week: the bar for any model."""
     shop = Shop(spark, folder)
-    history = History.of(shop.purchases)
-    own = decayed_history(history, n=LIST_LENGTH).join(shop.shoppers, "customer_id", "left_semi")
-    popular = offer(best_sellers(history.last(7), LIST_LENGTH, scale=True), shop.shoppers)
-    return blending.prediction_strings(blending.best_scores(gather([own, popular]))).select("customer_id", "prediction")
+    predictions = _baseline(shop, DEFAULT_CALENDAR.first_day(VALID_WEEK))
+    return evaluate_predictions(predictions, shop.purchases)
 
 
 def ranked_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's complete, stored list per week and customer."""
-    return run_ranked_lists(spark, Shop(spark, folder).path("score_feed"), scratch_path(spark, "lists"))
+    return run_ranked_lists(
+        spark, Shop(spark, folder).path("score_feed"), scratch_path(spark, "lists")
+    )
 
 
 def weighted_score_blend(spark: SparkSession, folder: str) -> DataFrame:
     """The large family's three scores side by side, and the sum of the two tree models'."""
-    return blending.weighted_blend(_family_tables(Shop(spark, folder).score_feed, "large"), {"rank": 1, "clf": 1})
+    return blending.weighted_blend(
+        _family_tables(Shop(spark, folder).score_feed, "large"), {"rank": 1, "clf": 1}
+    )
 
 
 def ensemble_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +91,9 @@ def candidate_recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     truth = materialize(weekly_truth(shop.purchases))
     candidates = generate_candidates([of_buyers(shop.candidate_feed, truth)])
-    return metrics.coverage(candidates.withColumnRenamed("source_rank", "rank"), truth, COVERAGE_LENGTHS)
+    return metrics.coverage(
+        candidates.withColumnRenamed("source_rank", "rank"), truth, COVERAGE_LENGTHS
+    )
 
 
 def holdout_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +101,9 @@ def holdout_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     scores, truth = _validation(spark, folder)
     ranked = blending.top_articles(blending.best_scores(scores))
     means = metrics.mean_quality(ranked, truth, scores.select("week", "model").distinct())
-    return means.drop("week").withColumnsRenamed({"map": "map_12", "recall": "recall_12", "hit_rate": "hit_rate_10"})
+    return means.drop("week").withColumnsRenamed(
+        {"map": "map_12", "recall": "recall_12", "hit_rate": "hit_rate_10"}
+    )
 
 
 def holdout_auc_ndcg(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +120,8 @@ def blend_validation(spark: SparkSession, folder: str) -> DataFrame:
     ballots = family_ballots()
     positions = materialize(blending.ballot_positions(of_buyers(scores, truth), ballots))
     fused = union_all(
-        blending.fuse_ranks(positions, family_ballots(weight), [b.model for b in ballots]).withColumn("model", F.lit(name))
+        blending.fuse_ranks(positions, family_ballots(weight), [b.model for b in ballots])
+        .withColumn("model", F.lit(name))
         for name, weight in BLEND_WEIGHTS.items()
     )
     ranked, keys = materialize(blending.top_articles(fused)), ["model", *GROUP]
@@ -125,8 +153,16 @@ def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     history = History.weekly(purchases, LABELLED_WEEKS)
     rules = {
         "history": order_history(history.within(buyers), days=7, n=LIST_LENGTH),
-        "popular": offer(best_sellers(History.preceding_weeks(purchases, LABELLED_WEEKS), LIST_LENGTH), buyers),
+        "popular": offer(
+            best_sellers(History.preceding_weeks(purchases, LABELLED_WEEKS), LIST_LENGTH), buyers
+        ),
     }
-    variants = truth.select("week").distinct().select(F.explode(F.lit(list(rules))).alias("model"), "week")
-    means = metrics.mean_quality(blending.top_articles(blending.stack_models(rules)), truth, variants)
-    return means.drop("hit_rate").withColumnsRenamed({"model": "rule", "map": "map_12", "recall": "recall_12"})
+    variants = (
+        truth.select("week").distinct().select(F.explode(F.lit(list(rules))).alias("model"), "week")
+    )
+    means = metrics.mean_quality(
+        blending.top_articles(blending.stack_models(rules)), truth, variants
+    )
+    return means.drop("hit_rate").withColumnsRenamed(
+        {"model": "rule", "map": "map_12", "recall": "recall_12"}
+    )

@@ -23,7 +23,8 @@ def fused_lists(week: int, binary_weight: float) -> str:
         FROM {_BEST} a LEFT JOIN {_BEST} b
             ON (a.week, a.customer_id, a.article_id) = (b.week, b.customer_id, b.article_id)
             AND b.model = replace(a.model, 'binary', 'nn') AND b.model <> a.model
-        WHERE a.week = {week} AND a.model IN ('small_rank', 'small_binary', 'large_rank', 'large_binary')
+        WHERE a.week = {week}
+            AND a.model IN ('small_rank', 'small_binary', 'large_rank', 'large_binary')
     )"""
     sums = f"""(
         SELECT week, customer_id, article_id, any_value(models) AS models,
@@ -62,6 +63,17 @@ SELECT customer_id, string_agg(article_id, ' ' ORDER BY place) AS prediction
 FROM {placed("scores", "customer_id")} WHERE place <= 12 GROUP BY ALL
 """
 
+BASELINE_HOLDOUT_METRICS = f"""
+WITH earlier AS (SELECT * FROM purchases WHERE t_dat < DATE '2020-09-16'), lists AS (
+    WITH purchases AS (FROM earlier)
+    SELECT 1 AS week, '' AS model, customer_id, unnest(articles) AS article_id,
+        generate_subscripts(articles, 1) AS place
+    FROM (SELECT *, split(prediction, ' ')::BIGINT[] AS articles FROM ({BASELINE_PREDICTIONS}))
+)
+SELECT 1 AS week, count(*) AS n_buyers, avg(ap) AS map, avg(recall) AS recall, avg(hit) AS hit_rate
+FROM {_quality("lists", "(SELECT 1 AS week, '' AS model)")}
+"""
+
 RANKED_LISTS = f"""
 SELECT week, model, customer_id, list(article_id ORDER BY score DESC, article_id) AS article_ids,
     max(score) AS top_score, (sum(copies) - count(*))::BIGINT AS dropped_rows
@@ -125,7 +137,8 @@ SELECT * FROM (
         (sum(label * from_below) - sum(label) * (sum(label) + 1) / 2)
             / nullif(sum(label) * sum(1 - label), 0) AS auc
     FROM pairs GROUP BY model
-) JOIN (SELECT model, avg(if(ideal > 0, gain / ideal, 1)) AS ndcg_12 FROM gains GROUP BY ALL) USING (model)
+) JOIN (SELECT model, avg(if(ideal > 0, gain / ideal, 1)) AS ndcg_12 FROM gains
+    GROUP BY ALL) USING (model)
 """
 
 BLEND_VALIDATION = f"""

@@ -55,7 +55,9 @@ def item_pair_partners(spark: SparkSession, folder: str) -> DataFrame:
 
 def recall_chained_item_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Companions found within the customers' latest week of shopping only."""
-    return pairs.bought_together(repeats.order_history(_history(spark, folder), days=7), "ItemPairRetrieve_2")
+    return pairs.bought_together(
+        repeats.order_history(_history(spark, folder), days=7), "ItemPairRetrieve_2"
+    )
 
 
 def itemcf_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +80,18 @@ def recall_group_popular(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's best sellers of each shopper's age group."""
     ages = _ages(spark, folder)
     history = _history(spark, folder).last(7).within(ages)
-    return shortlists.offer(shortlists.best_sellers(history, 50, scale=True, method="UGTimeHistory_1"), ages)
+    return shortlists.offer(
+        shortlists.best_sellers(history, 50, scale=True, method="UGTimeHistory_1"), ages
+    )
 
 
 def recall_group_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The sharply rising articles of each shopper's age group."""
     ages = _ages(spark, folder)
     history = _history(spark, folder).within(ages)
-    return shortlists.offer(shortlists.rising_articles(history, n=50, smoothing=1, method="UGSaleTrend_1"), ages)
+    return shortlists.offer(
+        shortlists.rising_articles(history, n=50, smoothing=1, method="UGSaleTrend_1"), ages
+    )
 
 
 def recall_popular(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +139,9 @@ def recall_vector_pool(spark: SparkSession, folder: str) -> DataFrame:
 def approx_vector_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's 12 best articles of the whole catalogue by embedding, with a few misses."""
     shop = Shop(spark, folder)
-    return vectors.best_of_catalogue(_tower(shop.shopper_vectors, "customer_id"), _tower(shop.article_vectors, "article_id"))
+    return vectors.best_of_catalogue(
+        _tower(shop.shopper_vectors, "customer_id"), _tower(shop.article_vectors, "article_id")
+    )
 
 
 def recall_als(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +153,11 @@ def recall_als(spark: SparkSession, folder: str) -> DataFrame:
 def recall_group_als(spark: SparkSession, folder: str) -> DataFrame:
     """Like `recall_als`, with one model and one pool per age group."""
     history = _before_validation(spark, folder).within(_ages(spark, folder))
-    return factors.fit_als(history, iterations=3).recommend(shortlists.new_buyer_pool(history)).select(*_RANKED)
+    return (
+        factors.fit_als(history, iterations=3)
+        .recommend(shortlists.new_buyer_pool(history))
+        .select(*_RANKED)
+    )
 
 
 def recall_bpr(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +188,9 @@ def rule_recall_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def recall_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's merged and ranked candidates from the standard rules and a factor model."""
-    return run_recall(spark, prepared_data_folder(Shop(spark, folder)), scratch_path(spark, "candidates"))
+    return run_recall(
+        spark, prepared_data_folder(Shop(spark, folder)), scratch_path(spark, "candidates")
+    )
 
 
 def weekly_small_recall_job(spark: SparkSession, folder: str) -> DataFrame:

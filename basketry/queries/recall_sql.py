@@ -16,7 +16,9 @@ def _divided(log: str, members: str = _BY_AGE) -> str:
 
 
 def _named(rule: str, method: str) -> str:
-    return f"SELECT customer_id, article_id, '{method}' AS method, score::DOUBLE AS score FROM {rule}"
+    return (
+        f"SELECT customer_id, article_id, '{method}' AS method, score::DOUBLE AS score FROM {rule}"
+    )
 
 
 def _best(scored: str, owner: str, n: int, order: str = "score::FLOAT DESC") -> str:
@@ -72,7 +74,8 @@ def _partners(owned: str) -> str:
         SELECT a.article_id, b.article_id AS partner_id, count(*) AS shared_buyers
         FROM owned a JOIN owned b ON a.customer_id = b.customer_id AND a.article_id <> b.article_id
         GROUP BY a.article_id, b.article_id
-        QUALIFY row_number() OVER (PARTITION BY a.article_id ORDER BY count(*) DESC, b.article_id) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY a.article_id ORDER BY count(*) DESC,
+            b.article_id) = 1)"""
 
 
 def _pair(owned: str) -> str:
@@ -87,12 +90,14 @@ def _similar(log: str, days: int) -> str:
             FROM {log} WHERE gap < {days}
         ), sums AS (
             SELECT a.segment, a.article_id, b.article_id AS related_id,
-                sum(if(b.i > a.i, 1, 0.9) * pow(0.7, abs(b.i - a.i) - 1) / ln(1 + a.n)) AS similarity
+                sum(if(b.i > a.i, 1, 0.9) * pow(0.7,
+                    abs(b.i - a.i) - 1) / ln(1 + a.n)) AS similarity
             FROM placed a JOIN placed b ON a.customer_id = b.customer_id AND a.i <> b.i
             WHERE a.i < a.n GROUP BY ALL
         )
         SELECT *, (row_number() OVER (
-            PARTITION BY segment, article_id ORDER BY similarity::FLOAT DESC, related_id))::INT AS rank
+            PARTITION BY segment, article_id ORDER BY similarity::FLOAT DESC,
+                related_id))::INT AS rank
         FROM sums QUALIFY rank <= 20 AND count(*) OVER (PARTITION BY segment, article_id) >= 5)"""
 
 
@@ -112,7 +117,9 @@ RECALL_GROUP_ITEMCF = _similar_to_recent(_divided(LOG), 60, "UGItemCF_1")
 RECALL_POPULAR = _named(_offered(_popular(_whole(LOG), 7), _EVERYONE), "TimeHistory_1")
 RECALL_POPULAR_DECAY = _named(_offered(_popular_decay(LOG, 7), _EVERYONE), "TimeHistoryDecay_1")
 RECALL_SALE_TREND = _named(_offered(_trend(_whole(LOG), 0), _EVERYONE), "SaleTrend_1")
-RECALL_GROUP_POPULAR = _named(_offered(_popular(_divided(LOG), 7, True), _BY_AGE), "UGTimeHistory_1")
+RECALL_GROUP_POPULAR = _named(
+    _offered(_popular(_divided(LOG), 7, True), _BY_AGE), "UGTimeHistory_1"
+)
 RECALL_GROUP_TREND = _named(_offered(_trend(_divided(LOG), 1), _BY_AGE), "UGSaleTrend_1")
 
 ITEMCF_SIMILARITY = f"SELECT * EXCLUDE (segment) FROM {_similar(_whole(LOG), 80)}"
@@ -142,25 +149,29 @@ WITH scored AS (
     WHERE a.tower_vec IS NOT NULL AND s.tower_vec IS NOT NULL
 )
 SELECT customer_id,
-    (row_number() OVER (PARTITION BY customer_id ORDER BY score::FLOAT DESC, article_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY score::FLOAT DESC,
+        article_id))::INT AS rank,
     article_id, score, pool_units
 FROM scored QUALIFY rank <= 12
 """
 
 
 def merged_best(proposals: str, owner: str) -> str:
-    """Proposals capped at 200 per method, merged by best score, and ranked up to 500 per `owner`."""
+    """Proposals capped at 200 per method, merged by best score and ranked up to 500."""
     narrowed = f"(SELECT * REPLACE (score::FLOAT AS score) FROM {proposals})"
     return f"""
     SELECT {owner}, article_id, first(method ORDER BY score DESC, method) AS source_method,
         max(score) AS source_score,
-        (row_number() OVER (PARTITION BY {owner} ORDER BY max(score) DESC, article_id))::INT AS source_rank,
+        (row_number() OVER (PARTITION BY {owner} ORDER BY max(score) DESC,
+            article_id))::INT AS source_rank,
         list_sort(list(DISTINCT method)) AS source_methods
     FROM {_best(narrowed, f"{owner}, method", 200)}
     GROUP BY {owner}, article_id QUALIFY source_rank <= 500
     """
 
 
+_PEER_FAVOURITES = _popular(_divided("known", "peers"), days=10**6, scale=True)
+
 RULE_RECALL_JOB = f"""
 WITH known AS (
     SELECT *, max(t_dat) OVER () - t_dat AS gap FROM purchases
@@ -172,7 +183,7 @@ WITH known AS (
     {_named(_decay("known", 14), "OrderHistoryDecay_14d")}
     UNION ALL {_named(_pair("known"), "ItemPairRetrieve_pair")}
     UNION ALL {_named(_offered(_popular_decay("known", 7), _EVERYONE), "TimeHistoryDecay_pop7d")}
-    UNION ALL {_named(_offered(_popular(_divided("known", "peers"), 10**6, True), "peers"), "UGTimeHistory_ug_pop")}
+    UNION ALL {_named(_offered(_PEER_FAVOURITES, "peers"), "UGTimeHistory_ug_pop")}
 )
 {merged_best("proposals", "customer_id")}
 """
@@ -192,13 +203,16 @@ def judged(proposals: str, score: str = "score") -> str:
     ), cuts AS (
         SELECT week, method, deepest - step AS cut, sum(n) AS kept, sum(hits) / sum(n) AS rate
         FROM (SELECT *, unnest(range(ceil(deepest)::INT)) AS step FROM rates WHERE pos_rate < 0.006)
-        JOIN (SELECT week, method, place, count(*) AS n, sum(label) AS hits FROM labelled GROUP BY ALL)
+        JOIN (SELECT week, method, place, count(*) AS n, sum(label) AS hits FROM labelled
+            GROUP BY ALL)
         USING (week, method)
         WHERE place <= deepest - step GROUP BY week, method, cut HAVING rate >= 0.006
-        QUALIFY row_number() OVER (PARTITION BY week, method ORDER BY rate > 0.006 DESC, cut DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY week, method ORDER BY rate > 0.006 DESC,
+            cut DESC) = 1
     ), decisions AS (
         SELECT week, method, n_rows, positives, pos_rate,
-            CASE WHEN pos_rate >= 0.006 THEN 'keep' WHEN cut IS NULL THEN 'skip' ELSE 'cut' END AS decision,
+            CASE WHEN pos_rate >= 0.006 THEN 'keep' WHEN cut IS NULL THEN 'skip'
+                ELSE 'cut' END AS decision,
             cut AS threshold, if(pos_rate >= 0.006, n_rows, coalesce(kept, 0))::BIGINT AS kept_rows
         FROM rates LEFT JOIN cuts USING (week, method)
     )"""
@@ -222,7 +236,8 @@ def _small_rules(week: int) -> str:
             f"popular_decay_{days}": _offered(_popular_decay("seen", days), buyers),
         }
     return f"""(
-        WITH seen AS (SELECT * REPLACE (gap - min(gap) OVER () AS gap) FROM {LOG} WHERE week > {week})
+        WITH seen AS (SELECT * REPLACE (gap - min(gap) OVER () AS gap)
+            FROM {LOG} WHERE week > {week})
         SELECT {week} AS week, *
         FROM ({" UNION ALL ".join(_named(rule, method) for method, rule in rules.items())})
     )"""

@@ -8,7 +8,9 @@ FEED = "(SELECT * FROM candidate_feed WHERE article_id IS NOT NULL AND score IS
 
 BOUGHT = f"(SELECT week, customer_id, article_id, count(*) AS units FROM {LOG} GROUP BY ALL)"
 
-BUYERS = f"(SELECT week, customer_id, count(*) AS m FROM {LOG} WHERE week BETWEEN 1 AND 5 GROUP BY ALL)"
+BUYERS = (
+    f"(SELECT week, customer_id, count(*) AS m FROM {LOG} WHERE week BETWEEN 1 AND 5 GROUP BY ALL)"
+)
 
 AGE_BIN = """CASE WHEN coalesce(age, 0) <= -1 THEN NULL WHEN coalesce(age, 0) <= 19 THEN 1
     WHEN age <= 29 THEN 2 WHEN age <= 39 THEN 3 WHEN age <= 49 THEN 4 WHEN age <= 59 THEN 5

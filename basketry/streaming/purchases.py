@@ -14,10 +14,14 @@ from basketry.sources.tables import VersionedTable
 from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket
 
 
-def ingest_purchases(arrivals: Arrivals, log_path: str, calendar: Calendar = DEFAULT_CALENDAR) -> StreamingQuery:
+def ingest_purchases(
+    arrivals: Arrivals, log_path: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> StreamingQuery:
     """Append purchases to a log partitioned by week; the file sink commits each batch once."""
     numbered = calendar.with_week(arrivals.read(PURCHASES))
-    return arrivals.start(numbered.writeStream.format("parquet").partitionBy("week").option("path", log_path))
+    return arrivals.start(
+        numbered.writeStream.format("parquet").partitionBy("week").option("path", log_path)
+    )
 
 
 def summarize_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -54,9 +58,13 @@ def stored_order_history(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path).read().drop("bucket")
 
 
-def track_weekly_sales(arrivals: Arrivals, table_path: str, calendar: Calendar = DEFAULT_CALENDAR) -> StreamingQuery:
+def track_weekly_sales(
+    arrivals: Arrivals, table_path: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> StreamingQuery:
     """Keep (week, article_id, units) stored; a late row reopens only its own week."""
-    sold = calendar.with_week(arrivals.read(PURCHASES)).select("week", "article_id", F.lit(1).alias("units"))
+    sold = calendar.with_week(arrivals.read(PURCHASES)).select(
+        "week", "article_id", F.lit(1).alias("units")
+    )
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("week", "article_id").agg(F.sum("units").alias("units"))
@@ -69,6 +77,10 @@ def stored_trends(spark: SparkSession, table_path: str, n: int = LIST_LENGTH) ->
     """Each week's `n` rising articles, from the counts that `track_weekly_sales` keeps."""
     counts = VersionedTable(spark, table_path).read()
     current = counts.withColumnRenamed("units", "cur")
-    previous = counts.select((F.col("week") - 1).alias("week"), "article_id", F.col("units").alias("prev"))
-    best = top_k(rising(current.join(previous, ["week", "article_id"])), ["week"], rising_order(), n, "rank")
+    previous = counts.select(
+        (F.col("week") - 1).alias("week"), "article_id", F.col("units").alias("prev")
+    )
+    best = top_k(
+        rising(current.join(previous, ["week", "article_id"])), ["week"], rising_order(), n, "rank"
+    )
     return best.select("week", "rank", "article_id", "cur", "prev", F.col("score").alias("trend"))

@@ -28,7 +28,9 @@ class Arrivals:
 
     def read(self, schema: str) -> DataFrame:
         require_path(self.spark, self.folder, "arrival folder")
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(schema).option(
+            "maxFilesPerTrigger", self.files_per_batch
+        )
         # By default Spark skips a file that is a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(self.folder)
 

@@ -22,7 +22,14 @@ _TYPES = {
 CUSTOMERS = ["hot", "HOT", "hot ", "é", "😀", "Ａ", *[f"c{n}" for n in range(74)]]
 ARTICLES = [7, 2**40, *range(95, 153)]
 DESCRIPTIONS = [
-    None, "", "  padded  ", 'a "quoted", word', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines",
+    None,
+    "",
+    "  padded  ",
+    'a "quoted", word',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "two\r\nlines",
     "ends with a break\n", "#hash", "Größe ÉTÉ_2 naïve 日本語", "soft cotton " * 900,
 ]
 MODELS = [f"{size}_{kind}" for size in ("small", "large") for kind in ("rank", "binary", "nn")]
@@ -46,48 +53,102 @@ def write_odd_shop(folder: Path) -> None:
 
     def article(article_id: int) -> list:
         kind = pick([None, "Dress", "dress", "Dress ", "Boots", "Beanie", "Shorts", "Belt"])
-        row = [article_id, skewed([1, 2**35, *range(2, 12)]), pick([None, "Top", "TOP x"]), pick([3, 16, 107]), kind]
+        row = [
+            article_id,
+            skewed([1, 2**35, *range(2, 12)]),
+            pick([None, "Top", "TOP x"]),
+            pick([3, 16, 107]),
+            kind,
+        ]
         row.append(pick([None, "nan", "Tops", "tops"]))
         for _ in range(4):
             row += [pick([None, -1, 16, 107]), pick([None, "Écru", "Deep blue"])]
-        row += [pick([None, 8]), pick([None, "Women's", "GIRLS", "Boy", "Ladies men", "Garment", "Home"])]
-        row += [pick([None, "A", "a"]), "Range", 1, pick([None, "Ladieswear", "Menswear", "menswear", "Kids"])]
+        row += [
+            pick([None, 8]),
+            pick([None, "Women's", "GIRLS", "Boy", "Ladies men", "Garment", "Home"]),
+        ]
+        row += [
+            pick([None, "A", "a"]),
+            "Range",
+            1,
+            pick([None, "Ladieswear", "Menswear", "menswear", "Kids"]),
+        ]
         return [*row, 4, "Floor", None, "Woven", DESCRIPTIONS[article_id % len(DESCRIPTIONS)]]
 
     ages = [*range(7), *range(9, 70)] * 8 + list(range(70, 720, 5))
     purchases = [
-        (LATEST_DAY - timedelta(pick(ages)), skewed(CUSTOMERS[:-5]), skewed(ARTICLES[:-3]), pick([None, 0.125, 0.25, 0.375, 1.5]), pick([1, 2]))
+        (
+            LATEST_DAY - timedelta(pick(ages)),
+            skewed(CUSTOMERS[:-5]),
+            skewed(ARTICLES[:-3]),
+            pick([None, 0.125, 0.25, 0.375, 1.5]),
+            pick([1, 2]),
+        )
         for _ in range(2500)
     ]
     purchases += purchases[:400] + [(LATEST_DAY + timedelta(1), "c1", 96, 0.5, 1)]
     purchases += [(LATEST_DAY - timedelta(40), CUSTOMERS[-5], ARTICLES[-3], None, 2)]
-    listed_customers, listed_articles = CUSTOMERS[:10] + CUSTOMERS[16:], ARTICLES[:10] + ARTICLES[14:]
+    listed_customers, listed_articles = (
+        CUSTOMERS[:10] + CUSTOMERS[16:], ARTICLES[:10] + ARTICLES[14:]
+    )
     shoppers = [
         (
             customer, pick([None, 1.0]), pick([None, 1.0]), pick([None, "-1", "ACTIVE", "active"]),
-            pick([None, "Weekly", "Weekly "]), pick([None, -1.0, 19.0, 20.0, 29.0, 30.0, 119.0, 120.0]),
+            pick([None, "Weekly", "Weekly "]),
+            pick([None, -1.0, 19.0, 20.0, 29.0, 30.0, 119.0, 120.0]),
             skewed(["none", None, *map(str, range(40))]),
         )
         for customer in listed_customers
     ]
     feed = [
-        (skewed(CUSTOMERS), pick([None, *ARTICLES]), pick(["browsed", "Browsed", "wishlist", "campaign"]), pick([None, -2.0, 0.0, 1.0, 1.0, chance.randint(0, 99) / 8]), chance.randint(0, 6))
+        (
+            skewed(CUSTOMERS),
+            pick([None, *ARTICLES]),
+            pick(["browsed", "Browsed", "wishlist", "campaign"]),
+            pick([None, -2.0, 0.0, 1.0, 1.0, chance.randint(0, 99) / 8]),
+            chance.randint(0, 6),
+        )
         for _ in range(3000)
     ]
     feed += [(customer, 7, "clearance", 1.0, 2) for customer in CUSTOMERS[:20]]
     # Long lists of articles that nobody buys: weak rules, of which some can be saved by a cut.
-    feed += [("hot", 9000 + n, "lookalike", -float(n // 4), week) for n in range(700) for week in (0, 1, 3)]
+    feed += [
+        ("hot", 9000 + n, "lookalike", -float(n // 4), week)
+        for n in range(700)
+        for week in (0, 1, 3)
+    ]
     feed += [("hot", 7, "lookalike", 1.0, 1), ("hot", 7, "lookalike", -200.0, 3)]
     scores = [
-        (skewed(CUSTOMERS[:30]), skewed(ARTICLES[:25]), chance.randint(-8, 8) / 8, pick([*MODELS, "Small_rank"]), pick([0, 1, 1, 2]))
+        (
+            skewed(CUSTOMERS[:30]),
+            skewed(ARTICLES[:25]),
+            chance.randint(-8, 8) / 8,
+            pick([*MODELS, "Small_rank"]),
+            pick([0, 1, 1, 2]),
+        )
         for _ in range(3000)
     ]
 
     _write(folder, "purchases", schemas.PURCHASES, purchases)
     _write(folder, "shoppers", schemas.SHOPPERS, shoppers)
     _write(folder, "articles", schemas.ARTICLES, [article(number) for number in listed_articles])
-    _write(folder, "submission_list", schemas.SUBMISSION_LIST, [(c, None) for c in CUSTOMERS[:60] + CUSTOMERS[:4]])
-    _write(folder, "article_vectors", schemas.ARTICLE_VECTORS, [(a, vector(128), vector(128), vector(512)) for a in ARTICLES[:50]])
-    _write(folder, "shopper_vectors", schemas.SHOPPER_VECTORS, [(c, vector(128), vector(128)) for c in CUSTOMERS[:70]])
+    _write(
+        folder,
+        "submission_list",
+        schemas.SUBMISSION_LIST,
+        [(c, None) for c in CUSTOMERS[:60] + CUSTOMERS[:4]],
+    )
+    _write(
+        folder,
+        "article_vectors",
+        schemas.ARTICLE_VECTORS,
+        [(a, vector(128), vector(128), vector(512)) for a in ARTICLES[:50]],
+    )
+    _write(
+        folder,
+        "shopper_vectors",
+        schemas.SHOPPER_VECTORS,
+        [(c, vector(128), vector(128)) for c in CUSTOMERS[:70]],
+    )
     _write(folder, "candidate_feed", schemas.CANDIDATE_FEED, feed)
     _write(folder, "score_feed", schemas.SCORE_FEED, scores)

@@ -31,7 +31,9 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def purchase_log(spark: SparkSession, rows: Iterable[tuple[int, str, int]]) -> DataFrame:
     """Purchases from (days before LATEST_DAY, customer, article)."""
-    return frame(spark, [(LATEST_DAY - timedelta(ago), c, a, 0.5, 1) for ago, c, a in rows], PURCHASES)
+    return frame(
+        spark, [(LATEST_DAY - timedelta(ago), c, a, 0.5, 1) for ago, c, a in rows], PURCHASES
+    )
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -72,7 +74,9 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
     """The result holds exactly the expected rows, in any order, floats within `tolerance`."""
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
+        assert all(
+            _close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)
+        ), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

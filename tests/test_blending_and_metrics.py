@@ -13,8 +13,14 @@ LISTS = "week int, customer_id string, articles array<bigint>"
 
 
 def test_a_table_without_weight_adds_pairs_but_no_score(spark):
-    tables = {"a": frame(spark, [("c", 1, -1.0), ("c", 1, -3.0)], SCORES), "b": frame(spark, [("c", 2, 5.0)], SCORES)}
-    assert_rows(blending.weighted_blend(tables, {"a": 2}), [("c", 1, -1.0, 0.0, -2.0), ("c", 2, 0.0, 5.0, 0.0)])
+    tables = {
+        "a": frame(spark, [("c", 1, -1.0), ("c", 1, -3.0)], SCORES),
+        "b": frame(spark, [("c", 2, 5.0)], SCORES),
+    }
+    assert_rows(
+        blending.weighted_blend(tables, {"a": 2}),
+        [("c", 1, -1.0, 0.0, -2.0), ("c", 2, 0.0, 5.0, 0.0)],
+    )
 
 
 def test_blending_needs_complete_tables(spark):
@@ -29,13 +35,23 @@ def test_reciprocal_rank_fusion(spark):
     second = frame(spark, [("c", 1, 0.5), ("c", 2, 0.25)], SCORES)
     boost = frame(spark, [("c", 2, 0.5), ("c", 9, 9.0)], SCORES)
     ballots = [Ballot("first"), Ballot("second", 1.3, "boost")]
-    positions = blending.ballot_positions(blending.stack_models({"first": first, "second": second, "boost": boost}), ballots)
-    assert_rows(blending.fuse_ranks(positions, ballots, ["second"]), [("c", 2, 1.8), ("c", 1, 1.65), ("c", 3, 1 / 3)])
+    positions = blending.ballot_positions(
+        blending.stack_models({"first": first, "second": second, "boost": boost}), ballots
+    )
+    assert_rows(
+        blending.fuse_ranks(positions, ballots, ["second"]),
+        [("c", 2, 1.8), ("c", 1, 1.65), ("c", 3, 1 / 3)],
+    )
 
 
 def test_a_repeated_prediction_hits_once_and_a_missing_list_scores_zero(spark):
-    truth = frame(spark, [(1, "c", 1, 1), (1, "c", 2, 1), (1, "c", 3, 1), (1, "unserved", 1, 1)], TRUTH)
-    ranked = metrics.ranks_of_lists(frame(spark, [(1, "c", [9, 1, 1, 2]), (1, "unserved", None), (1, "idle", [1])], LISTS), "articles")
+    truth = frame(
+        spark, [(1, "c", 1, 1), (1, "c", 2, 1), (1, "c", 3, 1), (1, "unserved", 1, 1)], TRUTH
+    )
+    ranked = metrics.ranks_of_lists(
+        frame(spark, [(1, "c", [9, 1, 1, 2]), (1, "unserved", None), (1, "idle", [1])], LISTS),
+        "articles",
+    )
     assert_rows(metrics.list_quality(ranked, truth), [(1, "c", 2, 2, 1 / 3, 2 / 3)])
     means = metrics.mean_quality(ranked, truth, frame(spark, [(1,), (2,)], "week int"))
     assert_rows(means, [(1, 2, 1 / 6, 1 / 3, 0.5), (2, 0, None, None, None)])

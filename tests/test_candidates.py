@@ -17,17 +17,27 @@ TRUTH = "week int, customer_id string, article_id bigint, units bigint"
 
 
 def test_merging_does_not_depend_on_the_order_of_rules(spark):
-    first = frame(spark, [("c", 9, "m1", 0.25), ("c", 8, "m1", 0.75), ("c", None, "m1", 1.0)], PROPOSALS)
-    second = frame(spark, [("c", 9, "m2", 0.75), ("c", 8, "m2", 0.75), ("c", 7, "m2", None)], PROPOSALS)
+    first = frame(
+        spark, [("c", 9, "m1", 0.25), ("c", 8, "m1", 0.75), ("c", None, "m1", 1.0)], PROPOSALS
+    )
+    second = frame(
+        spark, [("c", 9, "m2", 0.75), ("c", 8, "m2", 0.75), ("c", 7, "m2", None)], PROPOSALS
+    )
     expected = [("c", 8, "m1", 0.75, 1, ["m1", "m2"]), ("c", 9, "m2", 0.75, 2, ["m1", "m2"])]
     assert_rows(merge.generate_candidates([first, second]), expected)
     assert_rows(merge.generate_candidates([second, first, second]), expected)
 
 
 def test_caps_apply_per_rule_and_after_the_merge(spark):
-    rules = [frame(spark, [("c", base + n, str(base), float(n)) for n in range(5)], PROPOSALS) for base in (10, 20)]
+    rules = [
+        frame(spark, [("c", base + n, str(base), float(n)) for n in range(5)], PROPOSALS)
+        for base in (10, 20)
+    ]
     capped = merge.generate_candidates(rules, merge.Caps(per_rule=2, merged=3), mode="sum")
-    assert_rows(capped.select("article_id", "source_method", "source_rank"), [(14, "ensemble", 1), (24, "ensemble", 2), (13, "ensemble", 3)])
+    assert_rows(
+        capped.select("article_id", "source_method", "source_rank"),
+        [(14, "ensemble", 1), (24, "ensemble", 2), (13, "ensemble", 3)],
+    )
 
 
 def test_bad_merge_arguments_are_rejected(spark):
@@ -46,19 +56,27 @@ def test_bad_merge_arguments_are_rejected(spark):
 
 def test_quantile_scores_follow_the_normal_distribution(spark, any_folder):
     result = candidate_quantile_normal(spark, any_folder)
-    assert_rows(result.drop("norm_score"), asker(any_folder)(f"SELECT week, * EXCLUDE (week) FROM {FEED}"))
+    assert_rows(
+        result.drop("norm_score"), asker(any_folder)(f"SELECT week, * EXCLUDE (week) FROM {FEED}")
+    )
     for _, rule in result.toArrow().to_pandas().sort_values("score").groupby(["week", "method"]):
         score, normal = rule["score"], rule["norm_score"]
         assert (np.diff(normal) >= 0).all() and (normal.groupby(score).nunique() == 1).all()
         assert normal.iloc[0] == pytest.approx(-5.1993, abs=1e-3)
-        assert normal.iloc[-1] == pytest.approx(5.1993 if score.nunique() > 1 else -5.1993, abs=1e-3)
+        assert (
+            normal.iloc[-1] == pytest.approx(5.1993 if score.nunique() > 1 else -5.1993, abs=1e-3)
+        )
         errors = normal.map(NormalDist().cdf) - (score.rank() - 0.5) / len(rule)
-        assert (errors[score.between(score.min(), score.max(), "neither")].abs() < 0.002 + 1 / len(rule)).all()
+        inner = score.between(score.min(), score.max(), "neither")
+        assert (errors[inner].abs() < 0.002 + 1 / len(rule)).all()
 
 
 def test_rules_are_kept_cut_or_skipped(spark, either_way):
     def listed(method: str, articles: list[int], scores: list[float] | None = None) -> list[tuple]:
-        return [(1, "buyer", a, method, s) for a, s in zip(articles, scores or [-float(n) for n in range(99)])]
+        return [
+            (1, "buyer", a, method, s)
+            for a, s in zip(articles, scores or [-float(n) for n in range(99)])
+        ]
 
     rows = [
         *listed("exactly enough", [1, 2, 3, 4]),
@@ -69,10 +87,18 @@ def test_rules_are_kept_cut_or_skipped(spark, either_way):
         *[(1, "idle", 1, method, 0.0) for method in ("exactly enough", "top heavy", "unjudged")],
     ]
     truth = frame(spark, [(1, "buyer", 1, 2)], TRUTH)
-    collected = cuts.collect_proposals([frame(spark, rows, WEEKLY)], truth, scale="none", min_rate=0.25)
+    collected = cuts.collect_proposals(
+        [frame(spark, rows, WEEKLY)], truth, scale="none", min_rate=0.25
+    )
     assert_rows(
         collected.report.select("method", "decision", "threshold", "kept_rows"),
-        [("exactly enough", "keep", None, 4), ("top heavy", "cut", 3.0, 3), ("only just", "cut", 4.0, 4), ("tied", "cut", 3.5, 2), ("hopeless", "skip", None, 0)],
+        [
+            ("exactly enough", "keep", None, 4),
+            ("top heavy", "cut", 3.0, 3),
+            ("only just", "cut", 4.0, 4),
+            ("tied", "cut", 3.5, 2),
+            ("hopeless", "skip", None, 0),
+        ],
     )
     retained = {"exactly enough": 5, "top heavy": 3, "only just": 4, "tied": 2, "unjudged": 1}
     assert_rows(collected.proposals.groupBy("method").count(), retained.items())
@@ -80,6 +106,8 @@ def test_rules_are_kept_cut_or_skipped(spark, either_way):
 
 def test_only_training_groups_without_a_positive_are_dropped(spark):
     rows = [(2, "a", 1, 1), (2, "a", 2, 0), (1, "b", 1, 0), (2, "b", 1, 0), (3, "a", 1, 0)]
-    kept = rankable(frame(spark, rows, "week int, customer_id string, article_id bigint, label int"))
+    kept = rankable(
+        frame(spark, rows, "week int, customer_id string, article_id bigint, label int")
+    )
     assert_rows(kept.rows, rows[:3])
     assert (kept.rate_before, kept.rate_after) == (0.25, 0.5)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketry.operators import ordering
-from basketry.operators.joins import attach, broadcast_if_small, fan_out
+from basketry.operators.joins import attach, broadcast_if_small, fan_out, look_up
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, id int, value double"
@@ -41,7 +41,9 @@ def test_running_totals_cover_hot_and_null_keys(spark, rows, either_way):
         group = sorted(group, key=lambda row: (-row[2], row[1]))
         sums = [0, *accumulate(row[1] for row in group)]
         expected += [(*row, before, sums[-1]) for row, before in zip(group, sums)]
-    totals = ordering.running_totals(frame(spark, rows, SCHEMA), ["key"], [F.desc("value"), "id"], ["id"])
+    totals = ordering.running_totals(
+        frame(spark, rows, SCHEMA), ["key"], [F.desc("value"), "id"], ["id"]
+    )
     assert_rows(totals, expected)
 
 
@@ -51,18 +53,33 @@ def test_positions_without_keys_are_dense(spark, rows, either_way):
 
 
 def test_quantiles_are_exact(spark, rows, either_way):
-    edges = ordering.exact_quantiles(frame(spark, [*rows, ("a", 0, None)], SCHEMA), ["key"], "value", 5)
+    edges = ordering.exact_quantiles(
+        frame(spark, [*rows, ("a", 0, None)], SCHEMA), ["key"], "value", 5
+    )
     shares = [0.2, 0.4, 0.6, 0.8]
-    assert_rows(edges, [(key, np.quantile([row[2] for row in group], shares).tolist()) for key, group in groups_of(rows).items()])
+    assert_rows(
+        edges,
+        [
+            (key, np.quantile([row[2] for row in group], shares).tolist())
+            for key, group in groups_of(rows).items()
+        ],
+    )
 
 
 def test_ties_share_their_average_rank(spark, rows, either_way):
     keyed = [row for row in rows if row[0] is not None]
-    assert_rows(ordering.with_average_rank(frame(spark, keyed, SCHEMA), ["key"], "value").select("key", "id", "value", "rank"), average_ranks(keyed))
+    assert_rows(
+        ordering.with_average_rank(frame(spark, keyed, SCHEMA), ["key"], "value").select(
+            "key", "id", "value", "rank"
+        ),
+        average_ranks(keyed),
+    )
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(values=st.lists(st.sampled_from([-1.0, 0.0, 2.0, 3.5]), max_size=14), limit=st.integers(1, 4))
+@given(
+    values=st.lists(st.sampled_from([-1.0, 0.0, 2.0, 3.5]), max_size=14), limit=st.integers(1, 4)
+)
 def test_limit_on_average_rank_handles_long_ties(spark, values, limit):
     rows = [("a", n, value) for n, value in enumerate(values)]
     best = ordering.top_by_average_rank(frame(spark, rows, SCHEMA), ["key"], "value", limit)
@@ -81,6 +98,22 @@ def test_top_k_rejects_an_empty_limit(spark):
         ordering.top_k(spark.range(1), [], ["id"], 0)
 
 
+def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(50_000, numPartitions=8).selectExpr(
+        "if(id % 9 > 0, 0, id % 50) AS key", "id"
+    )
+    joined = look_up(rows, rows.groupBy("key").agg(F.max("id").alias("last")), "key")
+    result = joined.groupBy("key").agg(F.max(F.col("id") - F.col("last")))
+    assert sorted(result.collect()) == [(key, 0) for key in range(50)]
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_only_a_small_frame_is_broadcast(spark):
     numbers = spark.range(5)
     assert broadcast_if_small(numbers, max_rows=4) is numbers

@@ -21,8 +21,17 @@ OWNED = "customer_id string, article_id bigint"
 
 
 def test_the_decay_curve(spark):
-    worth = {0: 146809.612962, 1: 146809.612962, 7: 45438.656416, 100: 1500.000309, 625: 0.0, 9999: 0.0}
-    assert_rows(frame(spark, zip(worth), "gap int").select("gap", repeats.decay_value()), worth.items())
+    worth = {
+        0: 146809.612962,
+        1: 146809.612962,
+        7: 45438.656416,
+        100: 1500.000309,
+        625: 0.0,
+        9999: 0.0,
+    }
+    assert_rows(
+        frame(spark, zip(worth), "gap int").select("gap", repeats.decay_value()), worth.items()
+    )
 
 
 def test_a_window_becomes_a_filter_on_the_scan(odd_shop, capsys):
@@ -38,12 +47,18 @@ def test_a_weekly_history_never_shows_a_week_its_own_purchases(spark):
 
 def test_rules_can_work_on_products(spark):
     log = purchase_log(spark, [(0, "a", 11), (2, "a", 12), (3, "a", 25)])
-    history = History.of(log.withColumn("product_code", F.floor(F.col("article_id") / 10)), item="product_code")
-    assert_rows(repeats.order_history(history, method="m"), [("a", 1, "m", 0.0), ("a", 2, "m", -3.0)])
+    history = History.of(
+        log.withColumn("product_code", F.floor(F.col("article_id") / 10)), item="product_code"
+    )
+    assert_rows(
+        repeats.order_history(history, method="m"), [("a", 1, "m", 0.0), ("a", 2, "m", -3.0)]
+    )
 
 
 def test_an_empty_log_gives_no_proposals(spark):
-    history, customers = History.of(purchase_log(spark, [])), frame(spark, [("a",)], "customer_id string")
+    history, customers = (
+        History.of(purchase_log(spark, [])), frame(spark, [("a",)], "customer_id string")
+    )
     assert repeats.decayed_history(history).isEmpty()
     assert pairs.bought_together(history.rows()).isEmpty()
     assert itemcf.similar_to_recent(history).isEmpty()
@@ -52,7 +67,11 @@ def test_an_empty_log_gives_no_proposals(spark):
 
 def test_rising_articles(spark):
     sales = {1: (1, 3), 2: (0, 5), 3: (4, 4), 4: (5, 9)}
-    rows = [(ago, "a", article) for article, (prev, cur) in sales.items() for ago in [7] * prev + [0] * cur]
+    rows = [
+        (ago, "a", article)
+        for article, (prev, cur) in sales.items()
+        for ago in [7] * prev + [0] * cur
+    ]
     history = History.of(purchase_log(spark, rows))
     assert_rows(shortlists.rising_articles(history).drop("method"), [(1, 2.0)])
     assert_rows(shortlists.rising_articles(history, smoothing=1).drop("method"), [(1, 1.0)])
@@ -67,15 +86,27 @@ def test_best_sellers_count_buyers_or_units(spark):
 
 
 def test_a_group_pool_counts_first_purchases_up_to_its_own_latest(spark):
-    log = purchase_log(spark, [(30, "a", 1), (0, "a", 1), (20, "a", 2), (24, "a", 3), (25, "a", 4), (0, "b", 1)])
+    log = purchase_log(
+        spark, [(30, "a", 1), (0, "a", 1), (20, "a", 2), (24, "a", 3), (25, "a", 4), (0, "b", 1)]
+    )
     members = frame(spark, [("a", 1), ("b", 2)], "customer_id string, age_bin int")
-    assert_rows(shortlists.new_buyer_pool(History.of(log).within(members)), [(1, 2, 1), (1, 3, 1), (2, 1, 1)])
+    assert_rows(
+        shortlists.new_buyer_pool(History.of(log).within(members)),
+        [(1, 2, 1), (1, 3, 1), (2, 1, 1)],
+    )
 
 
 def test_a_fall_of_exactly_four_fifths_is_not_out_of_stock(spark):
     sales = {1: (5, 1), 2: (6, 1), 3: (1, 0), 4: (0, 1)}
-    rows = [(ago, "a", article) for article, (july, august) in sales.items() for ago in [60] * july + [30] * august]
-    assert_rows(out_of_stock(purchase_log(spark, [*rows, (99, "a", 5)]), date(2020, 8, 31)), [(2, 6, 1), (3, 1, 0)])
+    rows = [
+        (ago, "a", article)
+        for article, (july, august) in sales.items()
+        for ago in [60] * july + [30] * august
+    ]
+    assert_rows(
+        out_of_stock(purchase_log(spark, [*rows, (99, "a", 5)]), date(2020, 8, 31)),
+        [(2, 6, 1), (3, 1, 0)],
+    )
 
 
 def test_estimated_buyers_are_close(spark, any_folder):
@@ -87,11 +118,17 @@ def test_estimated_buyers_are_close(spark, any_folder):
 
 
 def test_partners_of_three_baskets(spark):
-    owned = frame(spark, [("x", 1), ("x", 2), ("x", 2), ("y", 1), ("y", 2), ("z", 1), ("z", 3), ("alone", 4)], OWNED)
+    owned = frame(
+        spark,
+        [("x", 1), ("x", 2), ("x", 2), ("y", 1), ("y", 2), ("z", 1), ("z", 3), ("alone", 4)],
+        OWNED,
+    )
     assert_rows(pairs.best_partners(owned), [(1, 2, 2, 3), (2, 1, 2, 2), (3, 1, 1, 1)])
 
 
-@pytest.mark.parametrize(("max_basket", "votes_per_task"), [(1000, 10**6), (1000, 400), (6, 10**6), (6, 60), (1, 10**6)])
+@pytest.mark.parametrize(
+    ("max_basket", "votes_per_task"), [(1000, 10**6), (1000, 400), (6, 10**6), (6, 60), (1, 10**6)]
+)
 def test_partners_are_exact_however_the_work_is_divided(spark, max_basket, votes_per_task):
     chance, rows, expected = random.Random(max_basket), [], []
     for week, wholesale_sizes in enumerate([[], [45], [30, 30, 9], [12] * 8]):
@@ -101,8 +138,13 @@ def test_partners_are_exact_however_the_work_is_divided(spark, max_basket, votes
         shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
         for article in {a for a, _ in shared}:
             count, partner = min((-n, b) for (a, b), n in shared.items() if a == article)
-            expected.append((week, article, partner, -count, sum(article in basket for basket in baskets)))
-    assert_rows(pairs.best_partners(frame(spark, rows, f"week int, {OWNED}"), max_basket, votes_per_task), expected)
+            expected.append(
+                (week, article, partner, -count, sum(article in basket for basket in baskets))
+            )
+    assert_rows(
+        pairs.best_partners(frame(spark, rows, f"week int, {OWNED}"), max_basket, votes_per_task),
+        expected,
+    )
 
 
 def similar_by_all_pairs(rows: list[tuple], top: int, min_related: int) -> list[tuple]:
@@ -113,12 +155,12 @@ def similar_by_all_pairs(rows: list[tuple], top: int, min_related: int) -> list[
             if i < len(sequence) - 1:
                 weight = (1 if j > i else 0.9) * 0.7 ** (abs(j - i) - 1)
                 sums[sequence[i]][sequence[j]] += weight / math.log1p(len(sequence))
-    return [
-        (article, other, related[other], rank)
-        for article, related in sums.items()
-        if len(related) >= min_related
-        for rank, other in enumerate(sorted(related, key=lambda b: (-np.float32(related[b]), b))[:top], 1)
-    ]
+    best = []
+    for article, related in sums.items():
+        if len(related) >= min_related:
+            order = sorted((-np.float32(total), b, total) for b, total in related.items())
+            best += [(article, b, total, n) for n, (_, b, total) in enumerate(order[:top], 1)]
+    return best
 
 
 def test_similarities_of_one_sequence(spark):
@@ -131,7 +173,10 @@ def test_similarities_of_one_sequence(spark):
 @pytest.mark.parametrize("band", [3, itemcf.NEAR])
 def test_similarities_are_exact_beyond_the_band(spark, either_way, band):
     chance = random.Random(3)
-    rows = [(chance.randrange(30), chance.choice("aaaabcdef"), chance.randrange(100, 140)) for _ in range(500)]
+    rows = [
+        (chance.randrange(30), chance.choice("aaaabcdef"), chance.randrange(100, 140))
+        for _ in range(500)
+    ]
     # Articles 50 and 1 to 7 are so far apart that their weights vanish, yet they are related.
     rows += [(9, "bulk", 50), *[(8, "bulk", 60)] * 2200, *[(7, "bulk", n) for n in range(1, 8)]]
     rows += [(0, "tail", 70)] * 3

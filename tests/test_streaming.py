@@ -32,7 +32,10 @@ def test_every_unit_is_ingested_once(spark, deliver):
     deliver(purchases.ingest_purchases, purchase_log(spark, [(0, "a", 1), (0, "a", 1)]))
     log = deliver(purchases.ingest_purchases, purchase_log(spark, [(6, "b", 1), (700, "a", 1)]))
     recent, late = (date(2020, 9, 16), date(2020, 9, 22)), (date(2018, 10, 23),) * 2
-    assert_rows(purchases.summarize_log(spark, log), [(1, 1, 3, 2, 1.5, *recent), (101, 1, 1, 1, 0.5, *late)])
+    assert_rows(
+        purchases.summarize_log(spark, log),
+        [(1, 1, 3, 2, 1.5, *recent), (101, 1, 1, 1, 0.5, *late)],
+    )
 
 
 def test_order_history_moves_forward_only(spark, deliver):
@@ -41,13 +44,22 @@ def test_order_history_moves_forward_only(spark, deliver):
         return purchases.stored_order_history(spark, table).drop("last_bought")
 
     quiet = ("quiet", 9, 0.0)
-    assert_rows(stored([(20, "a", 1), (14, "a", 2), (500, "quiet", 9)]), [("a", 1, -6.0), ("a", 2, 0.0), quiet])
+    assert_rows(
+        stored([(20, "a", 1), (14, "a", 2), (500, "quiet", 9)]),
+        [("a", 1, -6.0), ("a", 2, 0.0), quiet],
+    )
     assert_rows(stored([(13, "a", 3)]), [("a", 2, -1.0), ("a", 3, 0.0), quiet])
-    assert_rows(stored([(19, "a", 4), (18, "a", 3), (99, "a", 5)]), [("a", 2, -1.0), ("a", 3, 0.0), ("a", 4, -6.0), quiet])
+    assert_rows(
+        stored([(19, "a", 4), (18, "a", 3), (99, "a", 5)]),
+        [("a", 2, -1.0), ("a", 3, 0.0), ("a", 4, -6.0), quiet],
+    )
 
 
 def test_a_late_purchase_changes_the_trend(spark, deliver):
-    table = deliver(purchases.track_weekly_sales, purchase_log(spark, [(0, "a", 1)] * 3 + [(0, "a", 2)] * 2 + [(7, "a", 1)]))
+    table = deliver(
+        purchases.track_weekly_sales,
+        purchase_log(spark, [(0, "a", 1)] * 3 + [(0, "a", 2)] * 2 + [(7, "a", 1)]),
+    )
     assert_rows(purchases.stored_trends(spark, table), [(1, 1, 1, 3, 1, 2.0)])
     deliver(purchases.track_weekly_sales, purchase_log(spark, [(8, "b", 1), (13, "b", 2)]))
     assert_rows(purchases.stored_trends(spark, table), [(1, 1, 2, 2, 1, 1.0)])
@@ -56,8 +68,14 @@ def test_a_late_purchase_changes_the_trend(spark, deliver):
 def test_a_dropped_article_can_return_with_a_higher_score(spark, deliver):
     first = frame(spark, [("a", n, float(n), "m", 0) for n in range(1, 15)], SCORE_FEED)
     deliver(predictions.track_predictions, first)
-    table = deliver(predictions.track_predictions, first.union(frame(spark, [("a", 1, 14.0, "m", 0), ("a", 14, 0.0, "m", 0)], SCORE_FEED)))
-    assert_rows(predictions.stored_predictions(spark, table), [(0, "m", "a", "1 14 13 12 11 10 9 8 7 6 5 4", 4.0)])
+    table = deliver(
+        predictions.track_predictions,
+        first.union(frame(spark, [("a", 1, 14.0, "m", 0), ("a", 14, 0.0, "m", 0)], SCORE_FEED)),
+    )
+    assert_rows(
+        predictions.stored_predictions(spark, table),
+        [(0, "m", "a", "1 14 13 12 11 10 9 8 7 6 5 4", 4.0)],
+    )
 
 
 def test_a_table_refuses_a_stream_that_starts_over(spark, deliver, tmp_path):
