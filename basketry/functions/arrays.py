@@ -6,6 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Values = pa.Array | pa.ChunkedArray
 
@@ -22,6 +23,12 @@ def flatten_lists(column: Values) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def local_numbers(ids: Values) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in ascending order, and each id's position among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct, pc.index_in(ids, distinct).to_numpy()
+
+
 def ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges start, ..., start + length - 1, laid end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -1,4 +1,4 @@
-"""Dividing training rows into shards, and moving vectors and sums between them."""
+"""Dividing training rows into shards of bounded size, and adding up one result from each."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,7 +7,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -34,29 +33,32 @@ class Shards:
     counts: list[int]
     split: bool
 
+    @property
+    def total(self) -> int:
+        return sum(self.counts)
+
     def group(self, frame: DataFrame) -> GroupedData:
         """Group by `shard`, with one task for each."""
-        return frame.repartitionById(max(sum(self.counts), 1), "shard").groupBy("shard")
+        return frame.repartitionById(max(self.total, 1), "shard").groupBy("shard")
 
-    def pack(self, build: Callable[[pa.Table], dict]) -> DataFrame:
+    def to_blocks(self, build: Callable[[pa.Table], dict]) -> DataFrame:
         """Turn each shard's rows into one stored `block` of arrays, for all steps to come."""
 
         def one_block(rows: pa.Table) -> pa.Table:
-            return (
-                rows.select(["shard", "model"])
-                .slice(0, 1)
-                .append_column("block", pack([build(rows)]))
-            )
+            return _one_row(rows, "block", build(rows))
 
-        return checkpoint(
-            self.group(self.rows).applyInArrow(one_block, "shard int, model int, block binary")
-        )
+        blocks = self.group(self.rows).applyInArrow(one_block, "model int, shard int, block binary")
+        return checkpoint(blocks)
 
     def with_keys(self, frame: DataFrame) -> DataFrame:
         """Replace `model` by the key values that it stands for."""
         return (frame.join(self.models, "model") if self.keys else frame).drop("model")
 
 
+def _one_row(group: pa.Table, name: str, value: object) -> pa.Table:
+    return group.select(["model", "shard"]).slice(0, 1).append_column(name, pack([value]))
+
+
 def shard_of(counts: Sequence[int], number: Column) -> Column:
     """The shard that `number` falls into among those of the row's model."""
     first, count = F.lit([0, *accumulate(counts)]), F.lit([*counts, 1])
@@ -64,61 +66,55 @@ def shard_of(counts: Sequence[int], number: Column) -> Column:
     return (first[model] + F.pmod(number, count[model])).cast("int").alias("shard")
 
 
+def _measure_models(owners: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """Each model's keys, its `size` in rows, and the rows of its `largest` owner."""
+    measures = F.sum("_rows").alias("size"), F.max("_rows").alias("largest")
+    models = owners.groupBy(*keys).agg(*measures).where("size > 0")
+    measured = models.orderBy(*keys, "size").limit(MAX_MODELS + 1).toArrow()
+    if len(measured) > MAX_MODELS:
+        raise ValueError(f"{keys} would need more than {MAX_MODELS} models")
+    return measured.append_column("model", pa.array(range(len(measured)), pa.int32()))
+
+
 def make_shards(
     rows: DataFrame, keys: Sequence[str], owner: Sequence[str], shard_rows: int
 ) -> Shards:
-    """Hash the owners of each model into shards of about `shard_rows` rows, salting hot ones."""
+    """Hash the owners of each model into shards of about `shard_rows` rows, salting hot ones.
+
+    Smaller data gets smaller shards, so that all cores have work.
+    """
     spark, keys = rows.sparkSession, list(keys)
     rows = materialize(rows)
     owners = rows.groupBy(*keys, *owner).agg(F.count("*").alias("_rows"))
-    totals = owners.groupBy(*keys).agg(
-        F.sum("_rows").alias("size"), F.max("_rows").alias("largest")
-    )
-    totals = totals.where("size > 0").orderBy(*keys, "size").limit(MAX_MODELS + 1).toArrow()
-    if totals.num_rows > MAX_MODELS:
-        raise ValueError(f"{keys} would need more than {MAX_MODELS} models")
-
-    sizes = totals["size"].to_pylist()
+    measured = _measure_models(owners, keys)
+    sizes = measured["size"].to_pylist()
     per_core = max(sum(sizes) // spark.sparkContext.defaultParallelism, _MIN_SHARD_ROWS)
     counts = [max(ceil(size / shard_rows), round(size / per_core)) for size in sizes]
-    numbered = totals.select(keys).append_column("model", pa.array(range(len(sizes)), pa.int32()))
-    models = F.broadcast(spark.createDataFrame(numbered))
+    models = F.broadcast(spark.createDataFrame(measured.select([*keys, "model"])))
     placed = rows.join(models, keys) if keys else rows.withColumn("model", F.lit(0))
 
     number = F.hash(*owner).cast("bigint")
     limit = min(shard_rows, max_group_rows(spark))
-    split = max(totals["largest"].to_pylist(), default=0) > limit
+    split = max(measured["largest"].to_pylist(), default=0) > limit
     if split:
         placed = attach(placed, owners.where(F.col("_rows") > limit), [*keys, *owner])
-        number += F.coalesce(
-            F.pmod(F.hash(*rows.columns), F.ceil(F.col("_rows") / limit)), F.lit(0)
-        )
+        salts = F.ceil(F.col("_rows") / limit)
+        number += F.zeroifnull(F.pmod(F.hash(*rows.columns), salts))
     placed = placed.select(*rows.columns, "model", shard_of(counts, number))
     return Shards(placed, keys, models, counts, split)
 
 
-def local_numbers(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ids in ascending order, and each id's position among them."""
-    distinct = pc.unique(ids).sort()
-    return distinct, pc.index_in(ids, distinct).to_numpy()
-
-
 def _add_arrays(parts: pa.Table) -> pa.Table:
-    return (
-        parts.select(["model", "shard"])
-        .slice(0, 1)
-        .append_column("array", pack([sum(unpack(parts["array"]))]))
-    )
+    return _one_row(parts, "array", sum(unpack(parts["array"])))
 
 
 def sum_by_model(parts: DataFrame, shards: int) -> dict[int, np.ndarray]:
     """Add up one packed `array` of fixed size per (model, shard), in a tree if they are many."""
     while shards > _SUM_FAN_IN:
         shards = ceil(shards / _SUM_FAN_IN)
-        batches = parts.withColumn("shard", (F.col("shard") / _SUM_FAN_IN).cast("int"))
-        parts = batches.groupBy("model", "shard").applyInArrow(
-            _add_arrays, "model int, shard int, array binary"
-        )
+        parent = (F.col("shard") / _SUM_FAN_IN).cast("int")
+        siblings = parts.withColumn("shard", parent).groupBy("model", "shard")
+        parts = siblings.applyInArrow(_add_arrays, "model int, shard int, array binary")
     table = parts.toArrow()
     totals: dict[int, np.ndarray] = {}
     for model, array in zip(table["model"].to_pylist(), unpack(table["array"])):

@@ -7,6 +7,7 @@ from basketry.functions.weeks import DEFAULT_CALENDAR, TEST_WEEK, VALID_WEEK
 from basketry.operators.joins import broadcast_if_small
 from basketry.operators.prepare.segments import age_groups
 from basketry.operators.recall import factors, itemcf, pairs, repeats, shortlists, stock, vectors
+from basketry.operators.recall.catalogue_search import best_of_catalogue
 from basketry.operators.recall.history import History
 from basketry.plans.prepare import store_dataset
 from basketry.plans.recall import run_recall
@@ -139,7 +140,7 @@ def recall_vector_pool(spark: SparkSession, folder: str) -> DataFrame:
 def approx_vector_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's 12 best articles of the whole catalogue by embedding, with a few misses."""
     shop = Shop(spark, folder)
-    return vectors.best_of_catalogue(
+    return best_of_catalogue(
         _tower(shop.shopper_vectors, "customer_id"), _tower(shop.article_vectors, "article_id")
     )
 
