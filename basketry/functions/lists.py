@@ -28,7 +28,7 @@ def prediction_text(articles: Column, prefix: str = "") -> Column:
     return F.when(F.size(articles) > 0, text).otherwise("")
 
 
-def lookup(values: Mapping, key: str) -> Column:
+def mapped(values: Mapping, key: str) -> Column:
     """The value that a small constant mapping holds for column `key`; null if none."""
     entries = [F.lit(part) for entry in values.items() for part in entry]
     return F.try_element_at(F.create_map(*entries), F.col(key))

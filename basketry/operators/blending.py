@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import LIST_LENGTH, best_first, lookup, ordered_list, prediction_text
+from basketry.functions.lists import LIST_LENGTH, best_first, mapped, ordered_list, prediction_text
 from basketry.functions.weeks import week_scope
 from basketry.operators.joins import look_up, union_all
 from basketry.operators.ordering import top_k, with_position
@@ -95,8 +95,7 @@ def weighted_blend(tables: Mapping[str, DataFrame], weights: Mapping[str, float]
     """
     stacked = stack_models(tables)
     columns = [
-        F.coalesce(_score_of(name), F.lit(0)).cast("float").alias(f"score_{name}")
-        for name in tables
+        F.zeroifnull(_score_of(name)).cast("float").alias(f"score_{name}") for name in tables
     ]
     total = sum(F.col(f"score_{name}") * float(weights.get(name, 0)) for name in tables)
     return (
@@ -114,25 +113,29 @@ class Ballot:
     weight: float = 1.0
     boost: str | None = None
 
+    @property
+    def inputs(self) -> set[str]:
+        return {self.model, self.boost} - {None}
+
+    def entry(self) -> Column:
+        """Aggregates a pair's stacked scores to (model, score); null if `model` lacks the pair."""
+        score = _score_of(self.model)
+        if self.boost:
+            score += F.zeroifnull(_score_of(self.boost))
+        return F.struct(F.lit(self.model).alias("model"), score.cast("float").alias("score"))
+
+
+def models_of(ballots: Sequence[Ballot]) -> list[str]:
+    """The models whose scores the ballots need."""
+    return sorted({name for ballot in ballots for name in ballot.inputs})
+
 
 def ballot_positions(scores: DataFrame, ballots: Sequence[Ballot]) -> DataFrame:
     """Each ballot's complete lists from stacked scores, as rows with `model` and `rank`."""
-    names = {name for ballot in ballots for name in (ballot.model, ballot.boost) if name}
-    entries = []
-    for ballot in ballots:
-        score = _score_of(ballot.model)
-        if ballot.boost:
-            score += F.coalesce(_score_of(ballot.boost), F.lit(0))
-        entries.append(
-            F.struct(F.lit(ballot.model).alias("model"), score.cast("float").alias("score"))
-        )
     keys = [*week_scope(scores), *PAIR]
-    pairs = (
-        scores.where(F.col("model").isin(sorted(names)))
-        .groupBy(*keys)
-        .agg(F.array(*entries).alias("votes"))
-    )
-    return with_rank(pairs.select(*keys, F.inline("votes")).where(F.col("score").isNotNull()))
+    entries = F.array(*[ballot.entry() for ballot in ballots]).alias("entries")
+    pairs = scores.where(F.col("model").isin(models_of(ballots))).groupBy(*keys).agg(entries)
+    return with_rank(pairs.select(*keys, F.inline("entries")).where(F.col("score").isNotNull()))
 
 
 def fuse_ranks(
@@ -143,14 +146,12 @@ def fuse_ranks(
     Customers who lack a list of any model in `required` are left out.
     """
     customer = [*week_scope(positions), "customer_id"]
-    weight = lookup({ballot.model: float(ballot.weight) for ballot in ballots}, "model")
+    weight = mapped({ballot.model: float(ballot.weight) for ballot in ballots}, "model")
     fused = positions.groupBy(*customer, "article_id").agg(
         F.sum(weight / F.col("rank")).alias("score")
     )
     if not required:
         return fused
-    lists = (
-        positions.where(F.col("model").isin(list(required))).select(*customer, "model").distinct()
-    )
-    complete = lists.groupBy(*customer).count().where(F.col("count") == len(set(required)))
+    firsts = positions.where(F.col("model").isin(*required) & (F.col("rank") == 1))
+    complete = firsts.groupBy(*customer).count().where(F.col("count") == len(set(required)))
     return look_up(fused, complete, customer, "left_semi")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import best_first, lookup
+from basketry.functions.lists import best_first, mapped
 from basketry.functions.weeks import week_scope
 from basketry.operators.joins import attach, broadcast_if_small, fan_out
 from basketry.operators.ordering import Order, top_k
@@ -27,7 +27,7 @@ def _shortlist(
 ) -> DataFrame:
     if isinstance(n, Mapping):
         best = top_k(scored, history.keys, order, max(n.values()), "rank")
-        best = best.where(F.col("rank") <= lookup(n, "week"))
+        best = best.where(F.col("rank") <= mapped(n, "week"))
     else:
         best = top_k(scored, history.keys, order, n)
     score = F.col("score").cast("double")
@@ -36,9 +36,8 @@ def _shortlist(
 
 def offer(shortlist: DataFrame, customers: DataFrame) -> DataFrame:
     """Propose a shortlist to the `customers` who share its keys, or to all if it has none."""
-    offered = fan_out(
-        customers, shortlist, [name for name in shortlist.columns if name not in PROPOSAL]
-    )
+    keys = [name for name in shortlist.columns if name not in PROPOSAL]
+    offered = fan_out(customers, shortlist, keys)
     return offered.select(*week_scope(offered), *PROPOSAL)
 
 
@@ -60,10 +59,8 @@ def best_sellers(
         return best
     best = broadcast_if_small(best)
     largest = best.groupBy(*history.scope).agg(F.max("score").alias("_largest"))
-    scaled = attach(best, largest, history.scope).withColumn(
-        "score", F.col("score") / F.col("_largest")
-    )
-    return scaled.drop("_largest")
+    scaled = F.col("score") / F.col("_largest")
+    return attach(best, largest, history.scope).withColumn("score", scaled).drop("_largest")
 
 
 def decayed_best_sellers(
@@ -130,9 +127,8 @@ def hot_pool(history: History, days: int = 5, size: int = POOL_SIZE) -> DataFram
 def new_buyer_pool(history: History, days: int = 5, size: int = POOL_SIZE) -> DataFrame:
     """Like `hot_pool`, counting first purchases only, up to each group's own latest one."""
     keys = history.keys
-    firsts = (
-        history.rows().groupBy(*keys, "article_id", "customer_id").agg(F.min("t_dat").alias("day"))
-    )
+    pairs = history.rows().groupBy(*keys, "article_id", "customer_id")
+    firsts = pairs.agg(F.min("t_dat").alias("day"))
     daily = firsts.groupBy(*keys, "article_id", "day").count()
     dated = attach(daily, daily.groupBy(*keys).agg(F.max("day").alias("_latest")), keys)
     recent = dated.where(F.datediff("_latest", "day") < days)

@@ -3,3 +3,21 @@
 They fix the parameters in everyday use and send any stored output to scratch space. The
 modules ending in _sql state the same results in plain DuckDB SQL, which the tests compare.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("preparation", "recall", "candidates", "features", "embeddings", "models", "ranking")
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    return {
+        name: function
+        for area in AREAS
+        for name, function in getmembers(import_module(f"{__name__}.{area}"), isfunction)
+        if not name.startswith("_") and list(signature(function).parameters) == ["spark", "folder"]
+    }

@@ -1,32 +1,24 @@
 """Queries that blend the scores in the score feed and measure lists against purchases."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import LIST_LENGTH, ordered_list
-from basketry.functions.weeks import DEFAULT_CALENDAR, LABELLED_WEEKS, TEST_WEEK, VALID_WEEK
+from basketry.functions.lists import LIST_LENGTH
+from basketry.functions.weeks import DEFAULT_CALENDAR, TEST_WEEK, VALID_WEEK
 from basketry.operators import blending, metrics
 from basketry.operators.candidates.merge import gather, generate_candidates
-from basketry.operators.features.labels import GROUP, of_buyers, with_label
-from basketry.operators.joins import union_all
+from basketry.operators.features.labels import of_buyers, with_label
 from basketry.operators.prepare.splits import weekly_truth
 from basketry.operators.recall.history import History
-from basketry.operators.recall.repeats import decayed_history, order_history
+from basketry.operators.recall.repeats import decayed_history
 from basketry.operators.recall.shortlists import best_sellers, offer
-from basketry.plans.blending import (
-    evaluate_predictions,
-    family_ballots,
-    run_ranked_lists,
-    store_ensemble,
-)
+from basketry.plans.blending import run_ranked_lists, store_ensemble
+from basketry.plans.evaluation import backtest_rules, evaluate_predictions, validate_blends
 from basketry.sources.scratch import materialize, scratch_path
 from basketry.sources.shop import Shop
 
-log = logging.getLogger(__name__)
-
 COVERAGE_LENGTHS = (12, 50, 200, 500)
 BLEND_WEIGHTS = {"equal": 1.0, "tuned": 1.3}
 
@@ -116,53 +108,10 @@ def holdout_auc_ndcg(spark: SparkSession, folder: str) -> DataFrame:
 
 def blend_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each validation buyer's fused top 12 and its average precision, for two sets of weights."""
-    scores, truth = _validation(spark, folder)
-    ballots = family_ballots()
-    positions = materialize(blending.ballot_positions(of_buyers(scores, truth), ballots))
-    fused = union_all(
-        blending.fuse_ranks(positions, family_ballots(weight), [b.model for b in ballots])
-        .withColumn("model", F.lit(name))
-        for name, weight in BLEND_WEIGHTS.items()
-    )
-    ranked, keys = materialize(blending.top_articles(fused)), ["model", *GROUP]
-    lists = ranked.groupBy(*keys).agg(ordered_list("article_id", "rank").alias("prediction"))
-    result = (
-        truth.select(*GROUP)
-        .distinct()
-        .withColumn("model", F.explode(F.lit(list(BLEND_WEIGHTS))))
-        .join(lists, keys, "left")
-        .join(metrics.list_quality(ranked, truth, ["model"]), keys, "left")
-        .select(
-            F.col("model").alias("blend"),
-            "customer_id",
-            F.coalesce("prediction", F.array()).alias("prediction"),
-            F.zeroifnull("hits").alias("hits"),
-            F.zeroifnull("ap").alias("ap_12"),
-        )
-    )
-    if log.isEnabledFor(logging.INFO):
-        log.info("MAP@12 by blend: %s", dict(result.groupBy("blend").avg("ap_12").collect()))
-    return result
+    shop = Shop(spark, folder)
+    return validate_blends(shop.score_feed, shop.purchases, BLEND_WEIGHTS)
 
 
 def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@12 and recall@12 of the history and best-seller rules in each of five past weeks."""
-    purchases = Shop(spark, folder).purchases
-    truth = materialize(weekly_truth(purchases))
-    buyers = truth.select(*GROUP).distinct()
-    history = History.weekly(purchases, LABELLED_WEEKS)
-    rules = {
-        "history": order_history(history.within(buyers), days=7, n=LIST_LENGTH),
-        "popular": offer(
-            best_sellers(History.preceding_weeks(purchases, LABELLED_WEEKS), LIST_LENGTH), buyers
-        ),
-    }
-    variants = (
-        truth.select("week").distinct().select(F.explode(F.lit(list(rules))).alias("model"), "week")
-    )
-    means = metrics.mean_quality(
-        blending.top_articles(blending.stack_models(rules)), truth, variants
-    )
-    return means.drop("hit_rate").withColumnsRenamed(
-        {"model": "rule", "map": "map_12", "recall": "recall_12"}
-    )
+    return backtest_rules(Shop(spark, folder).purchases)
