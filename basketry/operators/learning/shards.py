@@ -77,11 +77,12 @@ def _measure_models(owners: DataFrame, keys: Sequence[str]) -> pa.Table:
 
 
 def make_shards(
-    rows: DataFrame, keys: Sequence[str], owner: Sequence[str], shard_rows: int
+    rows: DataFrame, keys: Sequence[str], owner: Sequence[str], shard_rows: int, salt: bool = True
 ) -> Shards:
-    """Hash the owners of each model into shards of about `shard_rows` rows, salting hot ones.
+    """Hash the owners of each model into shards of about `shard_rows` rows.
 
-    Smaller data gets smaller shards, so that all cores have work.
+    Smaller data gets smaller shards, so that all cores have work. With `salt`, an owner who would
+    unbalance a shard is spread over several; without, the caller vouches for their size.
     """
     spark, keys = rows.sparkSession, list(keys)
     rows = materialize(rows)
@@ -94,8 +95,8 @@ def make_shards(
     placed = rows.join(models, keys) if keys else rows.withColumn("model", F.lit(0))
 
     number = F.hash(*owner).cast("bigint")
-    limit = min(shard_rows, max_group_rows(spark))
-    split = max(measured["largest"].to_pylist(), default=0) > limit
+    limit = min(min(shard_rows, per_core) // 4, max_group_rows(spark))
+    split = salt and max(measured["largest"].to_pylist(), default=0) > limit
     if split:
         placed = attach(placed, owners.where(F.col("_rows") > limit), [*keys, *owner])
         salts = F.ceil(F.col("_rows") / limit)
