@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from basketry.operators.joins import GROUP_ROWS_SETTING
 from basketry.session import build_session
 from basketry.sources.shop import Shop
 from tests.odd_shop import write_odd_shop
+from tests.support import TINY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -50,9 +50,9 @@ def either_way(request) -> None:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make every group of more than 20 rows count as too large for one task."""
-    spark.conf.set(GROUP_ROWS_SETTING, "20")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Force the paths for hot groups."""
+    for setting, value in TINY_TASKS.items():
+        spark.conf.set(setting, value)
     yield
-    spark.conf.unset(GROUP_ROWS_SETTING)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for setting in TINY_TASKS:
+        spark.conf.unset(setting)

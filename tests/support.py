@@ -1,7 +1,9 @@
 """Helpers that the tests share: building small frames and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.operators.joins import GROUP_ROWS_SETTING
 from basketry.sources.csv import write_csv
 from basketry.sources.schemas import PURCHASES
+from basketry.sources.scratch import materialize
 from basketry.sources.shop import Shop
 
 TABLES = (
@@ -20,6 +24,28 @@ TABLES = (
     "article_vectors", "shopper_vectors", "candidate_feed", "score_feed",
 )
 LATEST_DAY = date(2020, 9, 22)
+# Settings under which every group of more than 20 rows counts as too large for one task.
+TINY_TASKS = {GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def computed_ahead(
+    spark: SparkSession, folder: str, queries: Sequence[Callable]
+) -> Iterator[Callable[[Callable], DataFrame]]:
+    """Give a query's result on request while the next few already run; each uses few cores."""
+    started: dict[Callable, Future] = {}
+
+    def compute(query: Callable) -> DataFrame:
+        return materialize(query(spark, folder))
+
+    def result_of(query: Callable) -> DataFrame:
+        for upcoming in queries[queries.index(query) :][:6]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(compute, upcoming)
+        return started[query].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield result_of
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,9 +6,9 @@ import pytest
 from basketry.plans.embeddings import run_text_svd
 from basketry.queries import embeddings, recall
 from basketry.queries.embeddings_sql import ARTICLE_TEXT_TFIDF
-from basketry.queries.shared_sql import AGES, BOUGHT
+from basketry.queries.shared_sql import AGES, BOUGHT, dot
 from basketry.sources.shop import Shop
-from tests.support import asker, rows_of
+from tests.support import asker, computed_ahead, rows_of
 
 HISTORY = "(SELECT * FROM purchases WHERE t_dat < DATE '2020-09-16')"
 EARLY = "(SELECT * FROM purchases WHERE t_dat < DATE '2020-08-19')"
@@ -23,6 +23,20 @@ GROUP_POOL = f"""(SELECT DISTINCT customer_id, article_id FROM {AGES}
     QUALIFY max(min(t_dat)) OVER (PARTITION BY age_bin) - min(t_dat) < 5) USING (age_bin))"""
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_folder):
+    queries = [
+        recall.recall_als,
+        recall.recall_bpr,
+        recall.recall_group_als,
+        recall.recall_group_bpr,
+        embeddings.sequence_embedding_job,
+        embeddings.article_cbow_embedding,
+    ]
+    with computed_ahead(spark, sample_folder, queries) as results:
+        yield results
+
+
 @pytest.mark.parametrize(
     ("query", "customers", "pool"),
     [
@@ -33,8 +47,8 @@ GROUP_POOL = f"""(SELECT DISTINCT customer_id, article_id FROM {AGES}
     ],
     ids=["als", "bpr", "group_als", "group_bpr"],
 )
-def test_factor_recall_beats_random_pool_articles(spark, sample_folder, query, customers, pool):
-    ask = asker(sample_folder, query(spark, sample_folder))
+def test_factor_recall_beats_random_pool_articles(result_of, sample_folder, query, customers, pool):
+    ask = asker(sample_folder, result_of(query))
     assert ask("SELECT count(DISTINCT customer_id) FROM result") == ask(
         f"SELECT count(DISTINCT customer_id) FROM {customers}"
     )
@@ -55,9 +69,9 @@ def test_factor_recall_beats_random_pool_articles(spark, sample_folder, query, c
 
 def test_catalogue_search_finds_most_of_the_true_best(spark, any_folder):
     ask = asker(any_folder, recall.approx_vector_recall(spark, any_folder))
-    [(right, rows, customers)] = ask("""
+    [(right, rows, customers)] = ask(f"""
         SELECT avg((score >= twelfth)::INT), count(score), count(DISTINCT customer_id) FROM (
-            SELECT customer_id, max(list_dot_product(s.tower_vec, a.tower_vec), 12)[12] AS twelfth
+            SELECT customer_id, max({dot("s.tower_vec", "a.tower_vec")}, 12)[12] AS twelfth
             FROM shopper_vectors s, article_vectors a
             WHERE s.tower_vec IS NOT NULL AND a.tower_vec IS NOT NULL GROUP BY ALL
         ) LEFT JOIN result USING (customer_id)""")
@@ -126,9 +140,9 @@ def cosine_gain(folder: str, vectors: dict[int, list]) -> float:
     return np.mean(cosines) - mean @ mean
 
 
-def test_skipgram_vectors_and_what_is_pooled_from_them(spark, sample_folder):
+def test_skipgram_vectors_and_what_is_pooled_from_them(result_of, sample_folder):
     ask, rows = (
-        asker(sample_folder), rows_of(embeddings.sequence_embedding_job(spark, sample_folder))
+        asker(sample_folder), rows_of(result_of(embeddings.sequence_embedding_job))
     )
     articles, products = (
         {int(name): v for k, name, v in rows if k == kind} for kind in ("article", "product")
@@ -143,8 +157,8 @@ def test_skipgram_vectors_and_what_is_pooled_from_them(spark, sample_folder):
     assert lengths == pytest.approx(dict(expected))
 
 
-def test_bag_of_words_vectors(spark, sample_folder):
-    rows = rows_of(embeddings.article_cbow_embedding(spark, sample_folder))
+def test_bag_of_words_vectors(result_of, sample_folder):
+    rows = rows_of(result_of(embeddings.article_cbow_embedding))
     sold = asker(sample_folder)(
         f"SELECT article_id, article_id IN (SELECT article_id FROM {EARLY}) FROM articles"
     )
