@@ -31,8 +31,9 @@ _CALIBRATION_CUSTOMERS = 512
 
 
 def _sample(vectors: DataFrame, key: str, size: int) -> pa.ChunkedArray:
-    """A reproducible random sample of at most `size` vectors."""
-    return vectors.orderBy(F.xxhash64(key), key).limit(size).toArrow()["vector"]
+    """A random sample of at most `size` vectors, thinned out before it is brought together."""
+    share = min(2 * size / max(vectors.count(), 1), 1.0)
+    return vectors.sample(share, seed=0).orderBy(F.xxhash64(key)).limit(size).toArrow()["vector"]
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:

@@ -12,6 +12,8 @@ SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small partitions often grow many times over in the next step, so merge them less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plain Unicode lower-casing is enough here and spares each executor loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
