@@ -22,6 +22,14 @@ def ordered_list(value: str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
 
 
+def repeated_list(value: str, times: str, *order: Column | str) -> Column:
+    """Like `ordered_list` for rows that were counted first and each stand for `times` entries."""
+    runs = F.sort_array(F.collect_list(F.struct(*order, value, times)))
+    return F.flatten(
+        F.transform(runs, lambda run: F.array_repeat(run[value], run[times].cast("int")))
+    )
+
+
 def prediction_text(articles: Column, prefix: str = "") -> Column:
     """Write an array of ids as blank-separated decimals, each led by `prefix`."""
     text = F.concat(F.lit(prefix), F.array_join(articles.cast("array<string>"), f" {prefix}"))

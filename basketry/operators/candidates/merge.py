@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import best_first
+from basketry.functions.lists import best_first, repeated_list
 from basketry.functions.weeks import week_scope
 from basketry.operators.candidates.wide import method_sums
 from basketry.operators.joins import union_all
@@ -93,10 +93,7 @@ def distinct_pairs(candidates: DataFrame) -> DataFrame:
 def candidate_lists(proposals: DataFrame, customers: DataFrame) -> DataFrame:
     """For each distinct customer, the ascending `article_ids` of their proposals, if any."""
     keys = [*week_scope(customers), "customer_id"]
-    counts = proposals.groupBy(*keys, "article_id").agg(F.count("*").cast("int").alias("times"))
-    lists = counts.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("article_id", "times"))).alias("runs")
-    )
-    repeated = F.transform("runs", lambda run: F.array_repeat(run["article_id"], run["times"]))
-    article_ids = F.coalesce(F.flatten(repeated), F.array()).alias("article_ids")
-    return customers.select(*keys).distinct().join(lists, keys, "left").select(*keys, article_ids)
+    counts = proposals.groupBy(*keys, "article_id").count()
+    lists = counts.groupBy(*keys).agg(repeated_list("article_id", "count").alias("article_ids"))
+    everyone = customers.select(*keys).distinct().join(lists, keys, "left")
+    return everyone.withColumn("article_ids", F.coalesce("article_ids", F.array()))

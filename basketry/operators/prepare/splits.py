@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.lists import repeated_list
 from basketry.functions.weeks import (
     ALL_WEEKS,
     DEFAULT_CALENDAR,
@@ -24,10 +25,8 @@ from basketry.validation import require_columns
 def label_lists(purchases: DataFrame, item: str = "article_id") -> DataFrame:
     """Per customer, the array `<item>s` of what they bought: by day and id, repeats kept."""
     keys = [*week_scope(purchases), "customer_id"]
-    runs = purchases.groupBy(*keys, "t_dat", item).agg(F.count("*").cast("int").alias("units"))
-    in_order = F.sort_array(F.collect_list(F.struct("t_dat", item, "units")))
-    repeated = F.transform(in_order, lambda run: F.array_repeat(run[item], run["units"]))
-    return runs.groupBy(*keys).agg(F.flatten(repeated).alias(f"{item}s"))
+    runs = purchases.groupBy(*keys, "t_dat", item).count()
+    return runs.groupBy(*keys).agg(repeated_list(item, "count", "t_dat").alias(f"{item}s"))
 
 
 def split_at(
