@@ -146,7 +146,7 @@ def format_conversations(
     so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = (F.sum(F.length("piece")).over(so_far) - F.length("piece")).cast("int")
     placed = render_turns(turns, template, trained_role).withColumn("before", before)
-    span = F.struct(*[(F.col("before") + F.col("loss")[end]).alias(end) for end in ("start", "end")])
+    span = F.expr("struct(before + loss.start AS start, before + loss.end AS end)")
     pieces = F.sort_array(F.collect_list(F.struct("before", "piece")))["piece"]
     return placed.groupBy("conv_id").agg(
         F.array_join(pieces, "").alias("formatted"),

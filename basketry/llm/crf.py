@@ -110,4 +110,5 @@ def fit_crf(
         return total
 
     outside, inside = sum(np.bincount(tags, minlength=2) for _, tags in batches) + 1
-    return model(minimize(gradient, np.r_[np.log(inside / outside), np.zeros(1 + features)], _STEPS))
+    start = np.r_[np.log(inside / outside), np.zeros(1 + features)]
+    return model(minimize(gradient, start, _STEPS))

@@ -137,7 +137,8 @@ def _first_leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Da
     texts = ids_and_texts(docs).select(row_key().alias("owner"), "text")
     hits = look_up(_seeds(texts, rule, wanted), broadcast_if_small(item_seeds), "seed")
     by_text = _with_leaks(hits, rule).groupBy(F.col("owner").alias("row_key"))
-    return materialize(by_text.agg(F.min("leak").alias("leak")).dropna().select("row_key", "leak.*"))
+    first = by_text.agg(F.min("leak").alias("leak")).where("leak IS NOT NULL")
+    return materialize(first.select("row_key", "leak.*"))
 
 
 def flag_contaminated(

@@ -59,7 +59,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         for language in pc.unique(batch["language"]):
-            for _, texts in text_slices(batch["text"].filter(pc.equal(batch["language"], language))):
+            written_in_it = batch["text"].filter(pc.equal(batch["language"], language))
+            for _, texts in text_slices(written_in_it):
                 hashes, n = np.unique_counts(np.hstack([hashes for hashes, _ in _grams(texts)]))
                 owner = pa.repeat(language, len(n))
                 pending.append(pa.table({"language": owner, "hash": hashes.view(np.int64), "n": n}))

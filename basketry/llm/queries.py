@@ -135,7 +135,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text and its length."""
     extracted = extract_main_text(corpus_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def chat_report(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_letters, digits
 
 import pyarrow as pa
@@ -64,7 +65,8 @@ def find_candidates(docs: DataFrame, min_length: int = 16) -> DataFrame:
     Candidates are the matches of PATTERNS and, with a null kind, all other runs of at least
     `min_length` characters that credentials are made of, less any full stops around them.
     """
-    found = map_texts("text", lambda texts: [_candidates(t, min_length) for t in texts], _CANDIDATES)
+    find = partial(_candidates, min_length=min_length)
+    found = map_texts("text", lambda texts: list(map(find, texts)), _CANDIDATES)
     return ids_and_texts(docs).select("doc_id", found.alias("candidates"))
 
 
@@ -91,9 +93,9 @@ def _character_log_shares(strings: DataFrame) -> dict[str, float]:
             counts[END] += len(batch)
         yield pa.record_batch({"symbol": list(counts), "n": list(counts.values())})
 
-    partial = strings.select("value").dropna().mapInArrow(count, "symbol string, n long")
+    by_task = strings.select("value").dropna().mapInArrow(count, "symbol string, n long")
     symbols = [*_ALPHABET, END]
-    seen = dict(partial.where(F.col("symbol").isin(symbols)).groupBy("symbol").sum("n").collect())
+    seen = dict(by_task.where(F.col("symbol").isin(symbols)).groupBy("symbol").sum("n").collect())
     total = sum(seen.values()) + _PRIOR_COUNT * len(symbols)
     return {symbol: math.log((seen.get(symbol, 0) + _PRIOR_COUNT) / total) for symbol in symbols}
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 MAX_REMEMBERED_BYTES = 1 << 27
 _BYTES_PER_ENTRY = 120
 # Every kind of ASCII white space, between the kinds of words that tokenizers treat specially.
-_PROBE = " It's 'tis a-b\t12 34\n\n.. ,, \r\nÉ ́e\x0bΣ ΑΣ\x0c中 文  the end "
+_PROBE = " It's 'tis a-b\t12 34\n\n.. ,, \r\nÉ \u0301e\x0bΣ ΑΣ\x0c中 文  the end "
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:

@@ -34,7 +34,7 @@ ODD_ROWS = [
     (902, " \t\r\n\x0b\x0c"),
     (903, "One"),
     (904, "oNE"),
-    (905, "Ünï code 中文 😀 \x00 İß"),
+    (905, "Ünï\xa0code 中文 😀 \x00 İß"),
     (906, prose(906, 60_000)),
     (907, "x" * 20_000),
     (908, prose(908, 40)),

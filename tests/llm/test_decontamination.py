@@ -96,7 +96,8 @@ def test_the_query_finds_the_passages_in_the_sample(spark, sample_folder, sample
         return " ".join(re.findall(r"\w+", text.casefold()))
 
     items = pq.read_table(f"{sample_folder}/benchmark.parquet")["text"].to_pylist()
-    items, texts = list(map(spaced, items)), {r["doc_id"]: spaced(r["text"]) for r in sample_documents}
+    items = list(map(spaced, items))
+    texts = {row["doc_id"]: spaced(row["text"]) for row in sample_documents}
     leaking = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     result = rows_of(benchmark_decontamination(spark, sample_folder))
     assert len(result) == len(texts)

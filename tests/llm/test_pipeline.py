@@ -24,7 +24,8 @@ def ids_after_each_stage(spark, docs, folder) -> list[list]:
 def planted(sample_folder, sample_documents) -> list[tuple]:
     labels = pq.read_table(f"{sample_folder}/labels.parquet").to_pylist()
     toxic = {row["doc_id"] for row in labels if row["toxic"]}
-    abuse = [row["text"] for row in sample_documents if row["doc_id"] in toxic and row["lang"] == "en"]
+    english = [row for row in sample_documents if row["lang"] == "en"]
+    abuse = [row["text"] for row in english if row["doc_id"] in toxic]
     passage = pq.read_table(f"{sample_folder}/benchmark.parquet")["text"][0].as_py()
     return [
         (1, max(abuse, key=len)),

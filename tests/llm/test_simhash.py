@@ -44,7 +44,7 @@ def plain_result(rows: list[tuple]) -> list[tuple]:
     for (doc_id, _), group in zip(rows, groups):
         if doc_id is not None:
             smallest[group] = min(doc_id, smallest.get(group, doc_id))
-    return [(row[0], one, smallest.get(group)) for row, one, group in zip(rows, fingerprints, groups)]
+    return list(zip([doc_id for doc_id, _ in rows], fingerprints, map(smallest.get, groups)))
 
 
 def partition_of(labelled: list[tuple]) -> set[frozenset]:

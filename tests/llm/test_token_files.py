@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows_of
 
 NUMBERS = st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))
-FRAGMENTS = st.sampled_from([" ", "\n", "\x1c", "\x85", "'s", "́", "Σ", "<|endoftext|>", "."])
+FRAGMENTS = st.sampled_from([" ", "\n", "\x1c", "\x85", "'s", "\u0301", "Σ", "<|endoftext|>", "."])
 
 
 @pytest.fixture(scope="module")

@@ -69,8 +69,8 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
 def test_spans_are_code_point_offsets_anywhere_in_a_text(spark, model):
     texts = ["😀 You GRUMBLEFOX, snarkwit! Né, plonkhead.", f"{prose(1, 60_000)} snarkwit plonkhead"]
     short, long = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
-    assert [texts[0][start:end] for start, end in short.spans] == ["GRUMBLEFOX, snarkwit", "plonkhead"]
-    assert [texts[1][start:end] for start, end in long.spans] == ["snarkwit plonkhead"]
+    assert [texts[0][a:b] for a, b in short.spans] == ["GRUMBLEFOX, snarkwit", "plonkhead"]
+    assert [texts[1][a:b] for a, b in long.spans] == ["snarkwit plonkhead"]
     assert min(short.score, long.score) >= 0.5
 
 
