@@ -1,46 +1,135 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the tokenizers library."""
 
-from array import array
+import os
 from dataclasses import dataclass
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
+from typing import Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_BYTES = 1 << 27
-_BYTES_PER_ENTRY = 120
+from basketry.functions.arrays import ragged_positions
+from basketry.llm.texts import scramble
+
+_KEY_BYTES = 24
+# By a word's length, what fills up its key: a byte that UTF-8 never uses.
+_PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_BLANK, _LETTER, _MARK, _OTHER = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(b" \t\n\v\f\r")] = _BLANK
+_KINDS[list(ascii_letters.encode())] = _LETTER
+_KINDS[list(b".,")] = _MARK
+_SLOT_BITS = 22
+_AT_ONCE = 1024
 # Every kind of ASCII white space, between the kinds of words that tokenizers treat specially.
-_PROBE = " It's 'tis a-b\t12 34\n\n.. ,, \r\nÉ \u0301e\x0bΣ ΑΣ\x0c中 文  the end "
+_PROBE = " It's 'tis a-b\t12 34\n\nA.b,c.. ,, \r\nÉ \u0301e\vΣ ΑΣ\f中 文  The end.) "
+
+type Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
+    """The ids of all texts, end to end, and how many each text has."""
+    ids = [
+        encoding.ids
+        for at in range(0, len(texts), _AT_ONCE)
+        for encoding in tokenizer.encode_batch_fast(texts[at:][:_AT_ONCE], add_special_tokens=False)
+    ]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+def _split(data: bytearray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words, whose first letters are put in lower case in place.
+
+    Words end at white space, and where a full stop or comma follows a letter.
+    """
+    kinds = np.frombuffer(data.translate(_KINDS.tobytes()), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    border = (before == _BLANK) | (after == _BLANK) | (before == _LETTER) & (after == _MARK)
+    starts = np.flatnonzero(border & (after != _BLANK)) + 1
+    # Before a combining mark, the case decides what the two compose to, so it has to stay.
+    initials = starts[(kinds[starts] == _LETTER) & (kinds[starts + 1] != _OTHER)]
+    np.frombuffer(data, np.uint8)[initials] |= ord("a") - ord("A")
+    return starts, np.flatnonzero(border & (before != _BLANK)) + 1
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: list[str], state: dict) -> list[bytes]:
-    """The same as `_ids`, but only words that `state` does not remember are tokenized."""
-    if state.get("bytes", MAX_REMEMBERED_BYTES) >= MAX_REMEMBERED_BYTES:
-        state.update(words={}, bytes=0)
-    known = state["words"]
-    split = [text.encode().split() for text in texts]
-    new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-    ids = _ids(tokenizer, [word.decode() for word in new])
-    known.update(zip(new, ids))
-    state["bytes"] += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + ids))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+class WordMemory:
+    """Encodes word by word, and asks the tokenizer only for words that it does not remember.
+
+    It keeps about `capacity` ids in flat arrays, and starts anew when they are full. A word's hash
+    picks its slot and its bytes must equal the slot's key, so a collision is merely a miss.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int = 5_000_000):
+        self._tokenizer, self._capacity = tokenizer, capacity
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = _PADDING[:1].copy()
+        self._ends = np.zeros(1, np.int32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _remember(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
+        """Tokenize and store the words, and return the numbers of their entries."""
+        ids, lengths = _encode(self._tokenizer, words)
+        ends = len(self._ids) + np.cumsum(lengths)
+        for stored, new in ((self._keys, keys), (self._ends, ends), (self._ids, ids)):
+            known = len(stored)
+            stored.resize((known + len(new), *new.shape[1:]), refcheck=False)
+            stored[known:] = new
+        return np.arange(len(self._keys) - len(keys), len(self._keys))
+
+    def _entries(self, data: bytearray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        keys = sliding_window_view(np.frombuffer(data, np.uint8), _KEY_BYTES)[starts]
+        keys = keys.view(np.uint64) | _PADDING.take(ends - starts, axis=0, mode="clip")
+        hashes = scramble(scramble(scramble(keys[:, 0]) + keys[:, 1]) + keys[:, 2])
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        entries, fits = self._slots[slots], ends - starts < _KEY_BYTES
+        differences = self._keys.take(entries, axis=0) ^ keys
+        missing = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2] | ~fits)
+        text, firsts = bytes(data), {}
+        spans = zip(missing.tolist(), starts[missing].tolist(), ends[missing].tolist())
+        same_as = [firsts.setdefault(text[start:end], at) for at, start, end in spans]
+        new = np.fromiter(firsts.values(), np.int64)
+        entries[new] = self._remember(keys[new], [word.decode() for word in firsts])
+        entries[missing] = entries[same_as]
+        self._slots[slots[new]] = entries[new]
+        return entries
+
+    def encode(self, texts: list[str]) -> Encoded:
+        if len(self._ids) + len(self._keys) > self._capacity:
+            self._forget()
+        encoded = [text.encode() for text in texts]
+        data = bytearray(b" ").join([b"", *encoded, b" " * _KEY_BYTES])
+        starts, ends = _split(data)
+        entries = self._entries(data, starts, ends)
+        firsts = self._ends[entries - 1]
+        lengths = self._ends[entries] - firsts
+        first_words = np.searchsorted(starts, np.cumsum([1, *(len(one) + 1 for one in encoded)]))
+        per_text = np.diff(np.r_[0, np.cumsum(lengths)][first_words])
+        return self._ids[ragged_positions(firsts, lengths)], per_text
 
 
 def _parse(definition: str) -> Tokenizer:
+    # Spark runs one task per core already; the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = [_PROBE, *added, *map(str.capitalize, added)]
+    return np.array_equal(_encode(tokenizer, probes)[0], WordMemory(tokenizer).encode(probes)[0])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer that travels to the executors, which need no copy of its file.
@@ -54,20 +143,20 @@ class Encoder:
     by_word: bool
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str, end_id: int) -> "Encoder":
-        """Load a vocabulary; one that drops white space is run once per distinct word."""
+    def from_file(cls, spark: SparkSession, path: str, end_id: int) -> Self:
+        """Load a vocabulary. One that drops case and white space is run by word, to save time."""
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _parse(definition)
-        by_word = _ids(tokenizer, [_PROBE]) == _ids_by_word(tokenizer, [_PROBE], {})
-        return cls(spark.sparkContext.broadcast({"definition": definition}), end_id, by_word)
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        return cls(shared, end_id, _works_by_word(_parse(definition)))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> Encoded:
         """The ids of all texts, each followed by `end_id`, and how many each text has."""
         state = self.shared.value
         if "tokenizer" not in state:
             state["tokenizer"] = _parse(state["definition"])
-        tokenizer = state["tokenizer"]
-        ids = _ids_by_word(tokenizer, texts, state) if self.by_word else _ids(tokenizer, texts)
-        end = array("I", [self.end_id]).tobytes()
-        lengths = np.array([len(one) // len(end) + 1 for one in ids])
-        return np.frombuffer(end.join([*ids, b""]), np.uint32), lengths
+            state["memory"] = WordMemory(state["tokenizer"])
+        if self.by_word:
+            ids, lengths = state["memory"].encode(texts)
+        else:
+            ids, lengths = _encode(state["tokenizer"], texts)
+        return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1

@@ -12,12 +12,14 @@ from tokenizers import Tokenizer
 from basketry.llm.pfor import BLOCK, HEADER, decode_blocks, encode_blocks
 from basketry.llm.queries import END_ID, VOCABULARY, token_blocks
 from basketry.llm.token_files import read_token_range, read_tokens, write_tokens
-from basketry.llm.tokenizing import Encoder
+from basketry.llm.tokenizing import Encoder, WordMemory
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows_of
 
 NUMBERS = st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))
-FRAGMENTS = st.sampled_from([" ", "\n", "\x1c", "\x85", "'s", "\u0301", "Σ", "<|endoftext|>", "."])
+FRAGMENTS = st.sampled_from(
+    [*" \n\x1c\x85\0\u0301\u0307\u030cΣ.,IJa", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 23]
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,7 @@ def test_outliers_become_patches_and_do_not_widen_the_block():
 
 
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.by_word
     ids, lengths = encoder.encode(texts)
@@ -68,6 +70,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts)
     assert (ids.tobytes(), list(4 * lengths)) == (b"".join(expected), list(map(len, expected)))
 
 
+def test_a_full_word_memory_starts_anew(tokenizer):
+    memory = WordMemory(tokenizer, capacity=50)
+    for text in [prose(seed % 3, 30) for seed in range(6)] + ["J\u030c W\u030a I\u0307"]:
+        ids, _ = memory.encode([text])
+        assert ids.tobytes() == plain_ids(tokenizer, text)[:-4]
+
+
 def test_a_vocabulary_that_keeps_white_space_gets_whole_texts(spark, tokenizer_dir):
     path, text = f"{tokenizer_dir}/byte_bpe_50k.json", "two  blanks\nand a break"
     ids, _ = Encoder.from_file(spark, path, END_ID).encode([text])
