@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import read_table
 from basketry.validation import require_columns
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The columns that each table of a corpus folder must have.
 TABLES = {
     "documents": ("doc_id", "text"),
@@ -17,7 +18,13 @@ TABLES = {
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of the corpus in `folder`."""
+    """The table `name` of the corpus in `folder`.
+
+    Spark's default Arrow batch suits narrow rows; of texts, it takes tens of megabytes outside
+    the heap, twice for each task. A session without a limit of its own gets a lower one here.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
     return read_table(spark, f"{folder}/{name}.parquet", TABLES[name], name)
 
 
