@@ -163,9 +163,17 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     The smallest doc_id stays, nulls last; equal ids are decided by a hash of the rows' content.
+    If few rows go, the texts are filtered where they lie.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    staying = grouped.where("row_key = first").select("row_key").distinct()
+    counted = _grouped(docs, shingle_words, max_distance).groupBy("row_key", "first").count()
+    surplus = materialize(counted.where("row_key != first OR count > 1"))
     others = [docs[f"`{name}`"].cast("string") for name in docs.columns if name != "text"]
     rows = wrap(docs, row_key(), F.xxhash64(*others).alias("content"))
-    return unwrap(top_k(rows, ["row_key"], ["content"], 1).join(staying, "row_key", "left_semi"))
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return look_up(rows, broadcast_if_small(keys.select("row_key")), "row_key", how)
+
+    kept, repeated = joined(surplus, "left_anti"), surplus.where("row_key = first")
+    if not repeated.isEmpty():
+        kept = kept.union(top_k(joined(repeated, "left_semi"), ["row_key"], ["content"], 1))
+    return unwrap(kept)
