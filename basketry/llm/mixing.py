@@ -6,7 +6,7 @@ token counts alone; the texts are then filtered where they lie, without a shuffl
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.budgets import Mixture, leaf_budgets
@@ -33,9 +33,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def _leaf() -> Column:
-    return F.struct(F.col("lang").cast("string"), F.col("source").cast("string")).cast(
-        "struct<lang: string, source: string>"
-    )
+    return F.struct("lang", "source").cast("struct<lang: string, source: string>")
 
 
 def _placed(docs: DataFrame) -> list[Column]:
@@ -48,6 +46,29 @@ def _place(mixture: Mixture) -> Column:
     return F.xxhash64(F.lit(mixture.seed), "whole_epochs", "identity")
 
 
+def _prefix_ends(placed: DataFrame) -> DataFrame:
+    """Each leaf's `last_place`: where its tokens, taken by place, reach its `rest`.
+
+    A histogram of 256 stretches per leaf, summed on the map side, finds the stretch in which that
+    happens. Only the documents of that stretch are then put in order.
+    """
+    placed = placed.withColumn("stretch", F.shiftright("place", 56))
+    tokens = F.sum("tokens").alias("tokens")
+    through = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("stretch"))
+    last_stretches = (
+        placed.groupBy("leaf", "rest", "stretch")
+        .agg(tokens)
+        .withColumn("missing", F.col("rest") - through + F.col("tokens"))
+        .where("missing BETWEEN 1 AND tokens")
+        .select("leaf", "stretch", "missing")
+    )
+    close = placed.join(F.broadcast(last_stretches), ["leaf", "stretch"])
+    by_place = close.groupBy("leaf", "missing", "place").agg(tokens)
+    ordered = running_totals(by_place, ["leaf"], ["place"], ["tokens"])
+    taken = ordered.where("tokens_before < missing")
+    return taken.groupBy("leaf").agg(F.max("place").alias("last_place"))
+
+
 def plan_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """Per leaf: domain, lang, source, its `supply` and `budget` of tokens, and what that buys.
 
@@ -68,14 +89,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None
     )
     rest = (F.col("budget") - F.col("whole_epochs") * F.col("supply")).alias("rest")
     unfinished = budgets.select("leaf", "whole_epochs", rest).where("rest > 0")
-    epochs = (
-        sizes.join(F.broadcast(unfinished), "leaf")
-        .groupBy("leaf", "rest", _place(mixture).alias("place"))
-        .agg(F.sum("tokens").alias("tokens"))
-    )
-    prefixes = running_totals(epochs, ["leaf"], ["place"], ["tokens"]).where("tokens_before < rest")
-    ends = prefixes.groupBy("leaf").agg(F.max("place").alias("last_place"))
-    return materialize(budgets.join(F.broadcast(ends), "leaf", "left").drop("leaf"))
+    placed = sizes.join(F.broadcast(unfinished), "leaf").withColumn("place", _place(mixture))
+    return materialize(budgets.join(F.broadcast(_prefix_ends(placed)), "leaf", "left").drop("leaf"))
 
 
 def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
