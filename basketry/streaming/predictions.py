@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.lists import LIST_LENGTH
 from basketry.operators.blending import best_scores, prediction_strings, top_articles
 from basketry.sources.schemas import SCORE_FEED
-from basketry.sources.tables import VersionedTable
-from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket
+from basketry.streaming.upserts import COMPACT_EVERY, Arrivals, current_rows
+
+_LIST = ("week", "model", "customer_id")
 
 
 def track_predictions(
-    arrivals: Arrivals, table_path: str, k: int = LIST_LENGTH, buckets: int = CUSTOMER_BUCKETS
+    arrivals: Arrivals, table_path: str, k: int = LIST_LENGTH, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Merge scores into the stored best `k` per week, model and customer.
 
@@ -22,10 +23,9 @@ def track_predictions(
     def keep_best(rows: DataFrame) -> DataFrame:
         return top_articles(best_scores(rows).drop("copies"), k)
 
-    table = VersionedTable(arrivals.spark, table_path, "bucket")
-    return arrivals.fold(arrivals.read(SCORE_FEED), table, customer_bucket(buckets), keep_best)
+    return arrivals.upsert(arrivals.read(SCORE_FEED), table_path, _LIST, keep_best, compact_every)
 
 
 def stored_predictions(spark: SparkSession, table_path: str, k: int = LIST_LENGTH) -> DataFrame:
     """The stored lists as prediction strings, with the score that a newcomer has to beat."""
-    return prediction_strings(VersionedTable(spark, table_path).read(), k).drop("top_score")
+    return prediction_strings(current_rows(spark, table_path, _LIST), k).drop("top_score")

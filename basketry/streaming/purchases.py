@@ -11,7 +11,7 @@ from basketry.operators.recall.repeats import latest_shopping
 from basketry.operators.recall.shortlists import rising, rising_order
 from basketry.sources.schemas import PAIR, PURCHASES
 from basketry.sources.tables import VersionedTable
-from basketry.streaming.upserts import CUSTOMER_BUCKETS, Arrivals, customer_bucket
+from basketry.streaming.upserts import COMPACT_EVERY, Arrivals, current_rows
 
 
 def ingest_purchases(
@@ -37,7 +37,7 @@ def summarize_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def track_order_history(
-    arrivals: Arrivals, table_path: str, days: int = 7, buckets: int = CUSTOMER_BUCKETS
+    arrivals: Arrivals, table_path: str, days: int = 7, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Keep each customer's latest shopping stored as candidates.
 
@@ -49,13 +49,12 @@ def track_order_history(
     def still_recent(rows: DataFrame) -> DataFrame:
         return latest_shopping(rows.withColumnRenamed("last_bought", "t_dat"), days)
 
-    table = VersionedTable(arrivals.spark, table_path, "bucket")
-    return arrivals.fold(bought, table, customer_bucket(buckets), still_recent)
+    return arrivals.upsert(bought, table_path, ["customer_id"], still_recent, compact_every)
 
 
 def stored_order_history(spark: SparkSession, table_path: str) -> DataFrame:
     """(customer_id, article_id, last_bought, score) as of the last finished batch."""
-    return VersionedTable(spark, table_path).read().drop("bucket")
+    return current_rows(spark, table_path, ["customer_id"])
 
 
 def track_weekly_sales(
@@ -70,7 +69,7 @@ def track_weekly_sales(
         return rows.groupBy("week", "article_id").agg(F.sum("units").alias("units"))
 
     table = VersionedTable(arrivals.spark, table_path, "week")
-    return arrivals.fold(sold, table, F.col("week"), add_up)
+    return arrivals.fold(sold, table, add_up)
 
 
 def stored_trends(spark: SparkSession, table_path: str, n: int = LIST_LENGTH) -> DataFrame:

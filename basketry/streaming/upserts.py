@@ -1,16 +1,20 @@
 """Reading arriving files, and folding each batch into a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketry.operators.joins import broadcast_if_small, look_up
 from basketry.sources.files import require_path
 from basketry.sources.tables import VersionedTable
 
-CUSTOMER_BUCKETS = 8
+COMPACT_EVERY = 16
+
+# Reduces stored and new rows, stacked in the stream's columns, to the rows to store.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,37 +42,68 @@ class Arrivals:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def fold(
+    def fold(self, stream: DataFrame, table: VersionedTable, combine: Combine) -> StreamingQuery:
+        """Start merging `stream` into `table`, rewriting the partitions that a batch touches."""
+
+        def merged(batch: DataFrame, number: int) -> tuple[DataFrame, list[int]]:
+            touched = [row[0] for row in batch.select(table.partition_by).distinct().collect()]
+            if number > 0:
+                batch = batch.unionByName(table.read(touched).select(*batch.columns))
+            return combine(batch).hint("rebalance", table.partition_by), touched
+
+        return self._each_batch_once(stream, table, merged)
+
+    def upsert(
         self,
         stream: DataFrame,
-        table: VersionedTable,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        table_path: str,
+        keys: Sequence[str],
+        combine: Combine,
+        compact_every: int = COMPACT_EVERY,
     ) -> StreamingQuery:
-        """Start merging `stream` into `table`, rewriting just the partitions that a batch touches.
+        """Start merging `stream` into a table in which a batch replaces the rows of its `keys`.
 
-        `combine` reduces stored and new rows, stacked in the stream's columns, to the rows to
-        store. The table records the last batch in it, so one replayed after a crash is skipped.
+        A batch writes the new rows of those keys and no others, and `current_rows` takes each key
+        from the last batch that wrote it. Every `compact_every` batches, all are folded into one.
+        """
+        table = VersionedTable(self.spark, table_path, "batch")
+
+        def merged(batch: DataFrame, number: int) -> tuple[DataFrame, list[int] | None]:
+            if number == 0:
+                return combine(batch).withColumn("batch", F.lit(0)), None
+            changed = broadcast_if_small(batch.select(*keys).distinct())
+            earlier = _latest(look_up(table.read(), changed, keys, "left_semi"), keys)
+            rows, replaced = combine(batch.unionByName(earlier.select(*batch.columns))), [number]
+            if number % compact_every == 0:
+                others = _latest(look_up(table.read(), changed, keys, "left_anti"), keys)
+                rows, replaced = rows.unionByName(others), None
+            return rows.withColumn("batch", F.lit(number)), replaced
+
+        return self._each_batch_once(stream, table, merged)
+
+    def _each_batch_once(
+        self, stream: DataFrame, table: VersionedTable, merged: Callable[[DataFrame, int], tuple]
+    ) -> StreamingQuery:
+        """Write the rows and partitions that `merged` gives for each batch.
+
+        The table records the last batch in it, so one that is replayed after a crash is skipped.
         """
 
-        def merge(batch: DataFrame, number: int) -> None:
+        def write(batch: DataFrame, number: int) -> None:
             last = table.origin() or {"checkpoint": self.checkpoint, "batch": -1}
             if last["checkpoint"] != self.checkpoint or number - last["batch"] not in (0, 1):
                 raise RuntimeError(f"the table at {table.path} does not belong to this checkpoint")
-            if number == last["batch"]:
-                return
-            touched = [row[0] for row in batch.select(partition).distinct().collect()]
-            if number > 0:
-                batch = batch.unionByName(table.read(touched).select(*batch.columns))
-            rows = combine(batch).withColumn(table.partition_by, partition)
-            rows = rows.hint("rebalance", table.partition_by)
-            table.write(rows, touched, checkpoint=self.checkpoint, batch=number)
+            if number > last["batch"]:
+                table.write(*merged(batch, number), checkpoint=self.checkpoint, batch=number)
 
-        return self.start(stream.writeStream.foreachBatch(merge))
+        return self.start(stream.writeStream.foreachBatch(write))
 
 
-def customer_bucket(buckets: int) -> Column:
-    """The partition of a table kept by customer; `buckets` must stay the same for its lifetime."""
-    return F.pmod(F.hash("customer_id"), F.lit(buckets))
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return look_up(rows, last, [*keys, "batch"], "left_semi").drop("batch")
 
 
+def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table that `Arrivals.upsert` keeps, as of the last finished batch."""
+    return _latest(VersionedTable(spark, table_path).read(), keys)

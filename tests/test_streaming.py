@@ -1,10 +1,12 @@
 """Streams across late rows, restarts and crashes."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from basketry.sources.schemas import SCORE_FEED
+from basketry.sources.tables import VersionedTable
 from basketry.streaming import predictions, purchases
 from basketry.streaming.upserts import Arrivals
 from tests.support import assert_rows, frame, purchase_log
@@ -55,6 +57,18 @@ def test_order_history_moves_forward_only(spark, deliver):
     )
 
 
+def test_a_batch_writes_only_its_own_customers_until_the_table_is_compacted(spark, deliver):
+    start = partial(purchases.track_order_history, compact_every=2)
+    deliver(start, purchase_log(spark, [(30, str(n), n) for n in range(100)]))
+    table = VersionedTable(spark, deliver(start, purchase_log(spark, [(0, "7", 1)])), "batch")
+    assert_rows(table.read([1]).select("customer_id", "article_id"), [("7", 1)])
+
+    deliver(start, purchase_log(spark, [(0, "8", 2)]))
+    expected = [(str(n), {7: 1, 8: 2}.get(n, n), 2) for n in range(100)]
+    assert_rows(table.read().select("customer_id", "article_id", "batch"), expected)
+    assert len(table.superseded()) == 2
+
+
 def test_a_late_purchase_changes_the_trend(spark, deliver):
     table = deliver(
         purchases.track_weekly_sales,
