@@ -131,7 +131,7 @@ def test_partners_of_three_baskets(spark):
 )
 def test_partners_are_exact_however_the_work_is_divided(spark, max_basket, votes_per_task):
     chance, rows, expected = random.Random(max_basket), [], []
-    for week, wholesale_sizes in enumerate([[], [45], [30, 30, 9], [12] * 8]):
+    for week, wholesale_sizes in enumerate([[], [45], [30, 30, 9], [12] * 8, [25] * 150]):
         baskets = [{0, *chance.sample(range(35), chance.randint(0, 4))} for _ in range(25)]
         baskets += [set(chance.sample(range(50), size)) for size in [2] * 15 + wholesale_sizes]
         rows += [(week, str(n), article) for n, basket in enumerate(baskets) for article in basket]
