@@ -22,6 +22,7 @@ from basketry.operators.recall.history import History
 from basketry.operators.recall.repeats import order_history
 from basketry.operators.recall.shortlists import best_sellers, offer
 from basketry.plans.blending import family_ballots
+from basketry.sources.files import write_json
 from basketry.sources.scratch import materialize
 from basketry.validation import require_columns
 
@@ -49,13 +50,14 @@ def validate_blends(
     scores: DataFrame,
     purchases: DataFrame,
     binary_weights: Mapping[str, float],
+    report_path: str,
     week: int = VALID_WEEK,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Try named weights for the classifiers' lists on the stacked `scores` of a past week.
 
-    Returns each buyer's fused top 12 with its hits and average precision, and logs each blend's
-    MAP@12. A buyer who lacks any of the four lists has an empty prediction.
+    Returns each buyer's fused top 12 with its hits and average precision, and writes each blend's
+    MAP@12 to `report_path` as JSON. A buyer who lacks any of the four lists has an empty one.
     """
     truth = materialize(weekly_truth(purchases, [week], calendar))
     ballots = family_ballots()
@@ -68,7 +70,7 @@ def validate_blends(
     ranked, keys = materialize(top_articles(stack_models(blends))), ["model", *GROUP]
     lists = ranked.groupBy(*keys).agg(ordered_list("article_id", "rank").alias("prediction"))
     buyers = truth.select(*GROUP).distinct().withColumn("model", F.explode(F.lit(list(blends))))
-    result = (
+    result = materialize(
         buyers.join(lists, keys, "left")
         .join(list_quality(ranked, truth, ["model"]), keys, "left")
         .select(
@@ -79,8 +81,9 @@ def validate_blends(
             F.zeroifnull("ap").alias("ap_12"),
         )
     )
-    if log.isEnabledFor(logging.INFO):
-        log.info("MAP@12 by blend: %s", dict(result.groupBy("blend").avg("ap_12").collect()))
+    report = dict(result.groupBy("blend").avg("ap_12").collect())
+    log.info("MAP@12 by blend: %s", report)
+    write_json(scores.sparkSession, report_path, report)
     return result
 
 

@@ -109,7 +109,8 @@ def holdout_auc_ndcg(spark: SparkSession, folder: str) -> DataFrame:
 def blend_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each validation buyer's fused top 12 and its average precision, for two sets of weights."""
     shop = Shop(spark, folder)
-    return validate_blends(shop.score_feed, shop.purchases, BLEND_WEIGHTS)
+    report_path = scratch_path(spark, "blend-report")
+    return validate_blends(shop.score_feed, shop.purchases, BLEND_WEIGHTS, report_path)
 
 
 def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
