@@ -111,3 +111,11 @@ def test_only_training_groups_without_a_positive_are_dropped(spark):
     )
     assert_rows(kept.rows, rows[:3])
     assert (kept.rate_before, kept.rate_after) == (0.25, 0.5)
+
+
+@pytest.mark.parametrize(("precision", "decision"), [("double", "cut"), ("float", "skip")])
+def test_a_near_tie_shares_its_rank_as_floats(spark, precision, decision):
+    rule = frame(spark, [(1, "c", n, "m", 1 + 1e-12 * (n == 0)) for n in range(4)], WEEKLY)
+    truth = frame(spark, [(1, "c", 0, 1)], TRUTH)
+    collected = cuts.collect_proposals([rule], truth, min_rate=0.5, precision=precision)
+    assert collected.report.first().decision == decision
