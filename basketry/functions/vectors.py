@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import lists_to_matrix
 
 
-def _dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
+def dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
     known = pc.and_(left.is_valid(), right.is_valid()).to_numpy(zero_copy_only=False)
     products = np.zeros(len(known))
     if known.any():
@@ -24,7 +24,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
     Spark interprets zip_with and aggregate element by element, which takes three times as
     long as this trip through Arrow.
     """
-    return F.arrow_udf(_dot_products, "double")(left, right)
+    return F.arrow_udf(dot_products, "double")(left, right)
 
 
 def norm(vector: Column | str) -> Column:

@@ -23,6 +23,8 @@ FIGURE_KEYS = ["unit", "unit_id", "week"]
 
 # A period of n days reaches back n days from the week's last day, so it spans n + 1.
 PERIODS = (14, 21, 28)
+# A buyer is new in the first week, from this one on, in which they buy a unit.
+NEW_BUYER_WEEK = 8
 # Added to divisors that may be 0.
 EPSILON = 1e-6
 
@@ -113,12 +115,13 @@ def _rank_periods(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SalesFigures:
-    """Sales figures for weeks 1 to `horizon`."""
+    """Sales figures for weeks 1 to `horizon`; a week's figures are the same for any horizon."""
 
     purchases: DataFrame
     articles: DataFrame
     horizon: int = 6
     calendar: Calendar = DEFAULT_CALENDAR
+    new_since: int = NEW_BUYER_WEEK
 
     @property
     def weeks(self) -> range:
@@ -169,8 +172,10 @@ class SalesFigures:
 
         They are `buyers`, `repeat_buyers`, `repurchase_ratio`, and the new buyers of the week
         (`sale_uni`) and of the one before (`lw_sale_uni`). New means no purchase of the unit
-        since two weeks before the horizon, or three for the earlier week.
+        from week `new_since` on, or from the week before that for the earlier week.
         """
+        if self.horizon > self.new_since:
+            raise ValueError(f"new buyers are counted from week {self.new_since} on only")
         bought, week = F.col("bought"), F.col("week")
         log = self._log(lookback_days).withColumn("bought", self.calendar.week_of())
         second_purchase = [F.when(F.count_if(bought >= w) > 1, w) for w in reversed(self.weeks)]
@@ -180,8 +185,8 @@ class SalesFigures:
             .agg(
                 F.max(bought).alias("first"),
                 F.coalesce(*second_purchase).alias("second"),
-                F.max(F.when(bought <= self.horizon + 2, bought)).alias("new"),
-                F.max(F.when(bought <= self.horizon + 3, bought)).alias("lw_new"),
+                F.max(F.when(bought <= self.new_since, bought)).alias("new"),
+                F.max(F.when(bought <= self.new_since + 1, bought)).alias("lw_new"),
             )
         )
         return (
@@ -200,7 +205,8 @@ class SalesFigures:
     def weekly_trend(self, units: Sequence[str] = ALL_UNITS) -> DataFrame:
         """Units and new buyers of each week and the one before, for units sold in either."""
         totals = self.totals(units, lookback_days=13).where("sale + lw_sale > 0")
-        figures = totals.join(self.buyers(units, lookback_days=27), FIGURE_KEYS)
+        lookback_days = 7 * (self.new_since + 2 - self.horizon) - 1
+        figures = totals.join(self.buyers(units, lookback_days), FIGURE_KEYS)
         counts = ["sale", "lw_sale", "sale_uni", "lw_sale_uni"]
         return figures.select(*FIGURE_KEYS, *counts, _sale_trend().alias("sale_trend"))
 

@@ -1,6 +1,6 @@
 """Dividing training rows into shards of bounded size, and adding up one result from each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
@@ -15,7 +15,7 @@ from basketry.operators.joins import attach, max_group_rows
 from basketry.sources.scratch import checkpoint, materialize
 
 MAX_MODELS = 256
-_MIN_SHARD_ROWS = 4000
+_MIN_SHARDS = 8
 _SUM_FAN_IN = 64
 
 
@@ -23,14 +23,16 @@ _SUM_FAN_IN = 64
 class Shards:
     """`rows` with `model` and `shard` numbers; model m has `counts[m]` consecutive shards.
 
-    There is one model for each value of `keys`, as listed in `models`. `split` tells whether
-    any owner had so many rows that they were spread over several shards.
+    There is one model for each value of `keys`, as listed in `models`, and `size` rows in all.
+    `split` tells whether any owner had so many rows that they were spread over several shards,
+    and the column `_split` marks those rows.
     """
 
     rows: DataFrame
     keys: list[str]
     models: DataFrame
     counts: list[int]
+    size: int
     split: bool
 
     @property
@@ -77,32 +79,40 @@ def _measure_models(owners: DataFrame, keys: Sequence[str]) -> pa.Table:
 
 
 def make_shards(
-    rows: DataFrame, keys: Sequence[str], owner: Sequence[str], shard_rows: int, salt: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    owner: Sequence[str],
+    shard_rows: int,
+    salt: bool = True,
+    min_rows: int = 4000,
 ) -> Shards:
     """Hash the owners of each model into shards of about `shard_rows` rows.
 
-    Smaller data gets smaller shards, so that all cores have work. With `salt`, an owner who would
-    unbalance a shard is spread over several; without, the caller vouches for their size.
+    Small data gets smaller shards, down to `min_rows`, so that several cores have work. The shards
+    follow from the data alone, so what is learned on them is the same on any cluster. With `salt`,
+    an owner who would unbalance a shard is spread over several; without, the caller vouches for
+    their size.
     """
     spark, keys = rows.sparkSession, list(keys)
     rows = materialize(rows)
     owners = rows.groupBy(*keys, *owner).agg(F.count("*").alias("_rows"))
     measured = _measure_models(owners, keys)
     sizes = measured["size"].to_pylist()
-    per_core = max(sum(sizes) // spark.sparkContext.defaultParallelism, _MIN_SHARD_ROWS)
-    counts = [max(ceil(size / shard_rows), round(size / per_core)) for size in sizes]
+    if_small = max(sum(sizes) // _MIN_SHARDS, min_rows)
+    counts = [max(ceil(size / shard_rows), round(size / if_small)) for size in sizes]
     models = F.broadcast(spark.createDataFrame(measured.select([*keys, "model"])))
     placed = rows.join(models, keys) if keys else rows.withColumn("model", F.lit(0))
 
-    number = F.hash(*owner).cast("bigint")
-    limit = min(min(shard_rows, per_core) // 4, max_group_rows(spark))
+    number, shared = F.hash(*owner).cast("bigint"), F.lit(False)
+    limit = min(min(shard_rows, if_small) // 4, max_group_rows(spark))
     split = salt and max(measured["largest"].to_pylist(), default=0) > limit
     if split:
         placed = attach(placed, owners.where(F.col("_rows") > limit), [*keys, *owner])
         salts = F.ceil(F.col("_rows") / limit)
         number += F.zeroifnull(F.pmod(F.hash(*rows.columns), salts))
-    placed = placed.select(*rows.columns, "model", shard_of(counts, number))
-    return Shards(placed, keys, models, counts, split)
+        shared = F.isnotnull("_rows")
+    placed = placed.select(*rows.columns, "model", shard_of(counts, number), shared.alias("_split"))
+    return Shards(placed, keys, models, counts, sum(sizes), split)
 
 
 def _add_arrays(parts: pa.Table) -> pa.Table:
@@ -118,6 +128,28 @@ def sum_by_model(parts: DataFrame, shards: int) -> dict[int, np.ndarray]:
         parts = siblings.applyInArrow(_add_arrays, "model int, shard int, array binary")
     table = parts.toArrow()
     totals: dict[int, np.ndarray] = {}
-    for model, array in zip(table["model"].to_pylist(), unpack(table["array"])):
-        totals[model] = totals.get(model, 0) + array
+    models, arrays = table["model"].to_pylist(), unpack(table["array"])
+    for row in np.argsort(table["shard"]):
+        totals[models[row]] = totals.get(models[row], 0) + arrays[row]
     return totals
+
+
+def _map_blocks(blocks: DataFrame, kernel: Callable[[int, dict], object], name: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(unpack(batch["block"])):
+                yield _one_row(batch.slice(row), name, kernel(batch["shard"][row].as_py(), block))
+
+    return blocks.mapInArrow(run, f"model int, shard int, {name} binary")
+
+
+def update_blocks(blocks: DataFrame, change: Callable[[dict], dict]) -> DataFrame:
+    """Store the changed form of every block, where it lies."""
+    return checkpoint(_map_blocks(blocks, lambda shard, block: change(block), "block"))
+
+
+def sum_over_blocks(
+    blocks: DataFrame, shards: int, kernel: Callable[[int, dict], np.ndarray]
+) -> np.ndarray:
+    """The sum of `kernel(shard, block)`, an array of fixed size, over the blocks of one model."""
+    return sum_by_model(_map_blocks(blocks, kernel, "array"), shards)[0]
