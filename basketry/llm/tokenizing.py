@@ -1,8 +1,9 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the tokenizers library."""
 
 import os
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
 from typing import Self
@@ -32,14 +33,30 @@ _PROBE = " It's 'tis a-b\t12 34\n\nA.b,c.. ,, \r\nÉ \u0301e\vΣ ΑΣ\f中 文
 type Encoded = tuple[np.ndarray, np.ndarray]
 
 
+def _flatten(ids: list[list[int]]) -> Encoded:
+    """All ids end to end, and the length of each list."""
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+def _ids(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[list[int]]:
+    for some in batched(texts, _AT_ONCE):
+        yield from (one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
-    """The ids of all texts, end to end, and how many each text has."""
+    return _flatten(list(_ids(tokenizer, texts)))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Encoded:
+    """Words of the letters a to z need no preparing, so they go straight to the model."""
+    plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+    others = _ids(tokenizer, [word for word, direct in zip(words, plain) if not direct])
+    tokenize = tokenizer.model.tokenize
     ids = [
-        encoding.ids
-        for at in range(0, len(texts), _AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(texts[at:][:_AT_ONCE], add_special_tokens=False)
+        [token.id for token in tokenize(word)] if direct else next(others)
+        for word, direct in zip(words, plain)
     ]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+    return _flatten(ids)
 
 
 def _split(data: bytearray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +81,7 @@ class WordMemory:
     picks its slot and its bytes must equal the slot's key, so a collision is merely a miss.
     """
 
-    def __init__(self, tokenizer: Tokenizer, capacity: int = 5_000_000):
+    def __init__(self, tokenizer: Tokenizer, capacity: int = 8_000_000):
         self._tokenizer, self._capacity = tokenizer, capacity
         self._forget()
 
@@ -76,7 +93,7 @@ class WordMemory:
 
     def _remember(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
         """Tokenize and store the words, and return the numbers of their entries."""
-        ids, lengths = _encode(self._tokenizer, words)
+        ids, lengths = _encode_words(self._tokenizer, words)
         ends = len(self._ids) + np.cumsum(lengths)
         for stored, new in ((self._keys, keys), (self._ends, ends), (self._ids, ids)):
             known = len(stored)
