@@ -30,7 +30,7 @@ _AT_ONCE = 1024
 # Every kind of ASCII white space, between the kinds of words that tokenizers treat specially.
 _PROBE = " It's 'tis a-b\t12 34\n\nA.b,c.. ,, \r\nÉ \u0301e\vΣ ΑΣ\f中 文  The end.) "
 
-type Encoded = tuple[np.ndarray, np.ndarray]
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def _flatten(ids: list[list[int]]) -> Encoded:
