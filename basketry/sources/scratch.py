@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="basketry-")
+        folder = files.temporary_folder(spark, f"{tempfile.gettempdir()}/basketry")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
