@@ -14,7 +14,8 @@ from basketry.validation import require_columns
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` to a path that must not exist yet, and return it as read from there."""
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    quoted = [f"`{name.replace('`', '``')}`" for name in frame.columns]
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*quoted)
 
 
 def read_table(
