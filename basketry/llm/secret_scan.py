@@ -21,7 +21,6 @@ from pyspark.sql.types import DataType
 from basketry.llm.automata import END, Automaton, infer_automaton
 from basketry.llm.documents import ids_and_texts
 from basketry.llm.texts import map_texts
-from basketry.operators.ordering import top_k
 from basketry.sources.scratch import materialize
 from basketry.validation import require_columns
 
@@ -110,15 +109,18 @@ def learn_formats(
     """
     require_columns(credentials, ["kind", "value"], "credentials")
     usable = credentials.select("kind", "value").dropna().where(F.length("value") <= max_length)
-    sample = materialize(
-        top_k(usable.distinct(), ["kind"], [F.xxhash64("value"), "value"], max_examples)
-    )
-    if sample.select("kind").distinct().count() > MAX_KINDS:
+    distinct = materialize(usable.distinct().withColumn("draw", F.xxhash64("value")))
+    sizes = distinct.groupBy("kind").count()
+    if sizes.count() > MAX_KINDS:
         raise ValueError(f"the credentials have more than {MAX_KINDS} kinds")
+    # Each kind is thinned where it lies, so that a frequent one meets in no single task.
+    thinned = distinct.join(F.broadcast(sizes), "kind").where(
+        F.col("draw") % F.ceil(F.col("count") / (2 * max_examples)) == 0
+    )
     examples = defaultdict(list)
-    for kind, value in sample.collect():
+    for _, kind, value in sorted(thinned.select("draw", "kind", "value").collect()):
         examples[kind].append(value)
-    automata = {kind: infer_automaton(values) for kind, values in examples.items()}
+    automata = {kind: infer_automaton(values[:max_examples]) for kind, values in examples.items()}
     return Formats(automata, _character_log_shares(ordinary))
 
 
