@@ -28,7 +28,8 @@ def planted(sample_folder, sample_documents) -> list[tuple]:
     abuse = [row["text"] for row in english if row["doc_id"] in toxic]
     passage = pq.read_table(f"{sample_folder}/benchmark.parquet")["text"][0].as_py()
     return [
-        (1, max(abuse, key=len)),
+        # The most varied text: some labelled ones are repeated junk without any insult.
+        (1, max(abuse, key=lambda text: len(set(text.split())))),
         (2, prose(2, 3000)),
         (3, edited(prose(2, 3000), [0])),
         (4, f"{prose(4, 50)} {passage} {prose(5, 50)}"),
