@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +57,18 @@ def temporary_folder(spark: SparkSession, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new `temporary_folder` that is removed as soon as the block is left."""
+    path = temporary_folder(spark, prefix)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file under another name first, so that nobody can read half of it."""
     draft = f"{path}.{uuid.uuid4().hex}"

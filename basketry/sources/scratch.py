@@ -1,12 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 Whatever is cut from its lineage here lies on shared storage, so losing an executor costs
-only the tasks that it was running.
+only the tasks that it was running. Tables last until the `scratch_scope` around them is left, or
+else until the application ends.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +20,9 @@ from basketry.sources import files
 from basketry.sources.tables import write_table
 
 _folders: WeakKeyDictionary = WeakKeyDictionary()
-_lock = threading.Lock()
+_lock = threading.RLock()
+# Gives the folder of the innermost open scope.
+_scope: ContextVar[Callable[[SparkSession], str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +46,28 @@ def _application_folder(spark: SparkSession) -> str:
         return _folders[spark.sparkContext]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch tables that a block, or a function decorated with this, has made.
+
+    Results that are needed afterwards must be written to paths that were chosen outside. Scopes
+    nest, and extend to the steps that they run `in_parallel` but to no other thread.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def folder(spark: SparkSession) -> str:
+            prefix = f"{_application_folder(spark)}/scope"
+            return cleanup.enter_context(files.passing_folder(spark, prefix))
+
+        cleanup.callback(_scope.reset, _scope.set(folder))
+        yield
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path on shared storage that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A fresh path on shared storage, within the current scope."""
+    with _lock:
+        return f"{_scope.get(_application_folder)(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

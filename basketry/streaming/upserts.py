@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketry.operators.joins import broadcast_if_small, look_up
 from basketry.sources.files import require_path
+from basketry.sources.scratch import scratch_scope
 from basketry.sources.tables import VersionedTable
 
 COMPACT_EVERY = 16
@@ -89,6 +90,7 @@ class Arrivals:
         The table records the last batch in it, so one that is replayed after a crash is skipped.
         """
 
+        @scratch_scope()
         def write(batch: DataFrame, number: int) -> None:
             last = table.origin() or {"checkpoint": self.checkpoint, "batch": -1}
             if last["checkpoint"] != self.checkpoint or number - last["batch"] not in (0, 1):

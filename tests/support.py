@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from basketry.operators.joins import GROUP_ROWS_SETTING
 from basketry.sources.csv import write_csv
+from basketry.sources.files import child_names
 from basketry.sources.schemas import PURCHASES
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, scratch_path
 from basketry.sources.shop import Shop
 
 TABLES = (
@@ -48,6 +49,11 @@ def computed_ahead(
         yield result_of
 
 
+def scratch_entries(spark: SparkSession) -> set[str]:
+    """The names of all that the application now holds in scratch space."""
+    return set(child_names(spark, scratch_path(spark, "probe").rpartition("/")[0]))
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A local frame, built through Arrow so that reading it needs no Python worker."""
     struct = StructType.fromDDL(schema)

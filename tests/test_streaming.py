@@ -9,7 +9,7 @@ from basketry.sources.schemas import SCORE_FEED
 from basketry.sources.tables import VersionedTable
 from basketry.streaming import predictions, purchases
 from basketry.streaming.upserts import Arrivals
-from tests.support import assert_rows, frame, purchase_log
+from tests.support import assert_rows, frame, purchase_log, scratch_entries
 
 
 @pytest.fixture
@@ -63,7 +63,9 @@ def test_a_batch_writes_only_its_own_customers_until_the_table_is_compacted(spar
     table = VersionedTable(spark, deliver(start, purchase_log(spark, [(0, "7", 1)])), "batch")
     assert_rows(table.read([1]).select("customer_id", "article_id"), [("7", 1)])
 
+    before = scratch_entries(spark)
     deliver(start, purchase_log(spark, [(0, "8", 2)]))
+    assert scratch_entries(spark) == before
     expected = [(str(n), {7: 1, 8: 2}.get(n, n), 2) for n in range(100)]
     assert_rows(table.read().select("customer_id", "article_id", "batch"), expected)
     assert len(table.superseded()) == 2
