@@ -23,6 +23,10 @@ class Arrivals:
     """A folder in which Parquet files arrive, and the checkpoint that records which were read.
 
     Without an `interval` such as "1 minute", a stream takes in what is there and ends.
+
+    By default no file is too old to be read, so a stream remembers every file's name. With a
+    `max_file_age` such as "30d", it forgets the files that are that much older than the newest
+    one, and ignores such files if they still arrive. The dates of the rows never matter.
     """
 
     spark: SparkSession
@@ -30,14 +34,14 @@ class Arrivals:
     checkpoint: str
     files_per_batch: int = 1000
     interval: str | None = None
+    max_file_age: str = "36500d"
 
     def read(self, schema: str) -> DataFrame:
         require_path(self.spark, self.folder, "arrival folder")
         reader = self.spark.readStream.schema(schema).option(
             "maxFilesPerTrigger", self.files_per_batch
         )
-        # By default Spark skips a file that is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        return reader.option("maxFileAge", self.max_file_age).parquet(self.folder)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
