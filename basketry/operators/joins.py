@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.scratch import materialize
+
 GROUP_ROWS_SETTING = "spark.basketry.maxGroupRows"
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.basketry.maxBroadcastRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -15,6 +17,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "200000"))
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
+
+
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies rows.
 
@@ -43,20 +50,31 @@ def look_up(
     return frame.join(table.withColumnsRenamed(names), F.expr(same), how).drop(*names.values())
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute `frame` and mark it for broadcast if it has at most `max_rows` rows.
+def broadcast_stored(table: DataFrame) -> DataFrame:
+    """Mark a stored `table` for broadcast, unless it has more than `max_broadcast_rows`."""
+    return F.broadcast(table) if table.count() <= max_broadcast_rows(table.sparkSession) else table
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Compute `frame` once, and mark it for broadcast if it has at most `max_rows` rows.
 
     Summaries are joined on keys with a handful of values, which a shuffle would pile onto as
-    many tasks. A frame over the limit is returned as it is and joins by shuffle.
+    many tasks. The limit defaults to `max_broadcast_rows`. A frame is cached while it is measured,
+    so one over the limit is stored from that cache, and joins by shuffle.
     """
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    spark = frame.sparkSession
+    limit = max_broadcast_rows(spark) if max_rows is None else max_rows
+    try:
+        rows = frame.persist().limit(limit + 1).toArrow()
+        if rows.num_rows > limit:
+            return materialize(frame)
+        return F.broadcast(spark.createDataFrame(rows, frame.schema))
+    finally:
+        frame.unpersist()
 
 
 def attach(
-    frame: DataFrame, summary: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
+    frame: DataFrame, summary: DataFrame, keys: Sequence[str], max_rows: int | None = None
 ) -> DataFrame:
     """Add the columns of `summary`, which has one row per `keys`, or just one without keys."""
     if keys:

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketry.operators import ordering
-from basketry.operators.joins import attach, broadcast_if_small, fan_out, look_up
+from basketry.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    attach,
+    broadcast_if_small,
+    fan_out,
+    look_up,
+)
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, id int, value double"
@@ -114,10 +120,23 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_only_a_small_frame_is_broadcast(spark):
-    numbers = spark.range(5)
-    assert broadcast_if_small(numbers, max_rows=4) is numbers
-    assert broadcast_if_small(numbers, max_rows=5) is not numbers
+@pytest.mark.parametrize("max_rows", [4, 5])
+def test_a_frame_is_computed_once_and_broadcast_only_if_small(spark, capsys, max_rows):
+    session, seen = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_ROWS_SETTING, max_rows)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    numbers = broadcast_if_small(session.range(5, numPartitions=1).mapInArrow(counted, "id long"))
+    joined = session.range(9).join(numbers, "id")
+    assert_rows(joined, [(n,) for n in range(5)])
+    assert seen.value == 5
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (max_rows == 5)
 
 
 @pytest.mark.parametrize("max_rows", [1, 100])
