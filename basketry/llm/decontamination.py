@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import matrix_to_lists
 from basketry.llm.bloom import SlicedBloom, build_filters
 from basketry.llm.documents import ids_and_texts, or_empty, row_key, unwrap, wrap
+from basketry.llm.row_lists import unlisted
 from basketry.llm.texts import HASH_BASE, Words, text_slices
-from basketry.operators.joins import broadcast_if_small, look_up
+from basketry.operators.joins import broadcast_stored, look_up
 from basketry.sources.scratch import materialize
 from basketry.validation import require_columns
 
@@ -135,7 +136,7 @@ def _first_leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Da
     members = item_seeds.select(F.col("seed").alias("hash"), F.lit(0).alias("set"))
     wanted = build_filters(members, 1, item_seeds.count())
     texts = ids_and_texts(docs).select(row_key().alias("owner"), "text")
-    hits = look_up(_seeds(texts, rule, wanted), broadcast_if_small(item_seeds), "seed")
+    hits = look_up(_seeds(texts, rule, wanted), broadcast_stored(item_seeds), "seed")
     by_text = _with_leaks(hits, rule).groupBy(F.col("owner").alias("row_key"))
     first = by_text.agg(F.min("leak").alias("leak")).where("leak IS NOT NULL")
     return materialize(first.select("row_key", "leak.*"))
@@ -151,7 +152,7 @@ def flag_contaminated(
     Null and empty texts are clean and null items match nothing. Rows with repeated or null ids
     are judged by their own text.
     """
-    leaks = broadcast_if_small(_first_leaks(docs, benchmark, rule))
+    leaks = broadcast_stored(_first_leaks(docs, benchmark, rule))
     return look_up(docs.select(row_key()), leaks, "row_key", "left").select(
         "row_key.doc_id",
         F.isnotnull("first_word").alias("contaminated"),
@@ -165,5 +166,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
-    leaks = broadcast_if_small(_first_leaks(docs, benchmark, rule).select("row_key"))
-    return unwrap(look_up(wrap(docs, row_key()), leaks, "row_key", "left_anti"))
+    leaks = _first_leaks(docs, benchmark, rule).select("row_key")
+    return unwrap(unlisted(wrap(docs, row_key()), leaks))

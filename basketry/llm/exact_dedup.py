@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.documents import ids_and_texts
-from basketry.operators.joins import broadcast_if_small, look_up, max_group_rows, spread_by
+from basketry.llm.row_lists import listed
+from basketry.operators.joins import look_up, max_group_rows, spread_by
 from basketry.sources.scratch import materialize
 
 IDENTITY = ["digest", "length", "witness"]
@@ -136,8 +137,7 @@ def _tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:
 def _require_equal_texts(texts: DataFrame, verdicts: DataFrame) -> None:
     """Compare the texts of each group byte for byte; a task sends each distinct text once."""
     suspects = verdicts.where("group_size > 1").select(F.struct("doc_id").alias("id")).distinct()
-    keyed = texts.withColumn("id", F.struct("doc_id"))
-    copies = look_up(keyed, broadcast_if_small(suspects), "id", "left_semi")
+    copies = listed(texts.withColumn("id", F.struct("doc_id")), materialize(suspects))
     distinct = copies.select(normalized("text").alias("text")).distinct()
     if distinct.groupBy(*_identity("text")).count().where("count > 1").count():
         raise ValueError("different texts share a digest, a length and a witness hash")

@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from basketry.llm.components import connected_components, unite
 from basketry.llm.documents import ids_and_texts, row_key, unwrap, wrap
 from basketry.llm.golay import MAX_DISTANCE, fuzzy_keys
+from basketry.llm.row_lists import listed, unlisted
 from basketry.llm.texts import map_texts
 from basketry.operators.joins import broadcast_if_small, look_up
 from basketry.operators.ordering import top_k
@@ -163,17 +164,14 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     The smallest doc_id stays, nulls last; equal ids are decided by a hash of the rows' content.
-    If few rows go, the texts are filtered where they lie.
+    The texts are filtered as `row_lists` describes.
     """
     counted = _grouped(docs, shingle_words, max_distance).groupBy("row_key", "first").count()
     surplus = materialize(counted.where("row_key != first OR count > 1"))
     others = [docs[f"`{name}`"].cast("string") for name in docs.columns if name != "text"]
     rows = wrap(docs, row_key(), F.xxhash64(*others).alias("content"))
-
-    def joined(keys: DataFrame, how: str) -> DataFrame:
-        return look_up(rows, broadcast_if_small(keys.select("row_key")), "row_key", how)
-
-    kept, repeated = joined(surplus, "left_anti"), surplus.where("row_key = first")
+    kept = unlisted(rows, surplus.select("row_key"))
+    repeated = surplus.where("row_key = first").select("row_key")
     if not repeated.isEmpty():
-        kept = kept.union(top_k(joined(repeated, "left_semi"), ["row_key"], ["content"], 1))
+        kept = kept.union(top_k(listed(rows, repeated), ["row_key"], ["content"], 1))
     return unwrap(kept)

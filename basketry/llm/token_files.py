@@ -22,7 +22,7 @@ from basketry.llm.documents import ids_and_texts
 from basketry.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from basketry.llm.texts import text_slices
 from basketry.llm.tokenizing import Encoder
-from basketry.operators.joins import broadcast_if_small
+from basketry.operators.joins import broadcast_stored
 from basketry.sources import files
 from basketry.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, percentile: float
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments, each with its `start` in the whole stream."""
     shards = read_table(spark, f"{path}/shards", what="finished token folder")
-    segments = spark.read.parquet(f"{path}/segments").join(broadcast_if_small(shards), "shard")
+    segments = spark.read.parquet(f"{path}/segments").join(broadcast_stored(shards), "shard")
     return segments.withColumn("start", F.col("shard_start") + F.col("offset"))
 
 
