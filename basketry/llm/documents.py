@@ -17,15 +17,20 @@ TABLES = {
 }
 
 
-def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of the corpus in `folder`.
+def read_texts(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The table at `path`, which must have the columns that TABLES lists for its `kind`.
 
     Spark's default Arrow batch suits narrow rows; of texts, it takes tens of megabytes outside
     the heap, twice for each task. A session without a limit of its own gets a lower one here.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, "8m")
-    return read_table(spark, f"{folder}/{name}.parquet", TABLES[name], name)
+    return read_table(spark, path, TABLES[kind], kind)
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name` of the corpus in `folder`."""
+    return read_texts(spark, f"{folder}/{name}.parquet", name)
 
 
 def or_empty(text: Column | str) -> Column:
