@@ -12,7 +12,8 @@ from basketry.llm.mixing import mix
 from basketry.llm.queries import MAX_DISTANCE, MIXTURE, SHINGLE_WORDS, token_report, toxicity_model
 from basketry.llm.simhash import drop_near_duplicates
 from basketry.llm.toxicity import drop_toxic
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, scratch_path, scratch_scope
+from basketry.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, with a Parquet table after each."""
+def select_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents to train on: what all stages but the last make of the corpus.
+
+    Each stage's result is a Parquet table, and its working tables are released once that stands.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the corpus's documents, with a Parquet table after each."""
+    _, encode = STAGES[-1]
+    return materialize(encode(spark, select_documents(spark, sf_dir), sf_dir))
