@@ -50,21 +50,34 @@ class Fields:
 
 @dataclass(frozen=True)
 class Messages:
-    """Turns that name their own role: the elements of `array`, or without one the record itself."""
+    """Turns that name their own role: the elements of `array`, or without one the record itself.
+
+    A text may also be a list of pieces, each a string or an object with its text under `piece`.
+    They are joined by line breaks, and pieces without text, such as images, are left out.
+    """
 
     role: str
     text: str
     array: str | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
+    piece: str = "text"
 
     def paths(self) -> tuple[str, ...]:
         prefix = f"{self.array}[]." if self.array else ""
         return prefix + self.role, prefix + self.text
 
+    def _text_of(self, message: Column) -> Column:
+        def piece_text(piece: Column) -> Column:
+            bare = F.schema_of_variant(piece) == "STRING"
+            return F.when(bare, piece.cast("string")).otherwise(_at(piece, self.piece))
+
+        pieces = F.transform(_at(message, self.text, "array<variant>"), piece_text)
+        return F.coalesce(F.array_join(pieces, "\n"), _at(message, self.text))
+
     def turns(self, record: Column, present: Column) -> Column:
         def turn(message: Column) -> Column:
             role = _at(message, self.role)
-            return _turn(F.coalesce(_translate(role, self.aliases), role), _at(message, self.text))
+            return _turn(F.coalesce(_translate(role, self.aliases), role), self._text_of(message))
 
         messages = _at(record, self.array, "array<variant>") if self.array else F.array(record)
         has_any = F.arrays_overlap(present, F.lit(list(self.paths())))
@@ -83,11 +96,12 @@ class Layout:
 
 
 _SYSTEM = Fields("system", ("system",))
-_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 # The layouts that public chat and instruction data sets commonly use.
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("role", "content", "messages"))),
     Layout("speakers", (_SYSTEM, Messages("from", "value", "conversations", _SPEAKERS))),
+    Layout("contents", (_SYSTEM, Messages("role", "parts", "contents", _SPEAKERS))),
     Layout("message", (Messages("role", "content"),)),
     Layout("authored", (Messages("message.author.role", "message.text"),)),
     Layout(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.documents import or_empty
-from basketry.validation import require_columns
+from basketry.validation import require_columns, require_positive
 
 _MARKER = re.compile(r"\[[^\[\]<>\\]+\]|<[^\[\]<>\\]+>")
 _BYTE_ORDER_MARK = b"\0\0\xfe\xff"
@@ -107,10 +107,7 @@ class ChatTemplate:
 def render_turns(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
 ) -> DataFrame:
-    """Each canonical turn as a `piece` of text, and the span of it that is under the `loss`.
-
-    Nothing is grouped here, so this is the form for logs whose conversations exceed a row.
-    """
+    """Each canonical turn as a `piece` of text, and the span of it that is under the `loss`."""
     require_columns(turns, ["conv_id", "position", "part", "role", "text"], "turns")
     role = or_empty("role")
     marked = turns.select(
@@ -131,6 +128,21 @@ def render_turns(
     ).drop("opening", "body")
 
 
+def _joined(rendered: DataFrame, *keys: str) -> DataFrame:
+    """The pieces of each group end to end, with their spans moved along."""
+    order = [F.asc_nulls_last("position"), "part", "role", "piece"]
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.sum(F.length("piece")).over(so_far) - F.length("piece")).cast("int")
+    placed = rendered.withColumn("before", before)
+    span = F.expr("struct(before + loss.start AS start, before + loss.end AS end)")
+    pieces = F.sort_array(F.collect_list(F.struct("before", "piece")))["piece"]
+    return placed.groupBy(*keys).agg(
+        F.array_join(pieces, "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("loss"), span))).alias("loss_spans"),
+        F.count_if(F.isnull("piece")).alias("skipped"),
+    )
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
 ) -> DataFrame:
@@ -140,16 +152,24 @@ def format_conversations(
     texts of `trained_role`. Turns go by position, nulls last, then by part, role and text; repeated
     rows are repeated turns. A null role or text is empty, and null ids form one conversation.
     Records without turns are only counted. There is one shuffle, and since a conversation becomes
-    one row, it has to fit one.
+    one row, it has to fit one; `format_segments` has no such limit.
     """
-    order = [F.asc_nulls_last("position"), "part", "role", "piece"]
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = (F.sum(F.length("piece")).over(so_far) - F.length("piece")).cast("int")
-    placed = render_turns(turns, template, trained_role).withColumn("before", before)
-    span = F.expr("struct(before + loss.start AS start, before + loss.end AS end)")
-    pieces = F.sort_array(F.collect_list(F.struct("before", "piece")))["piece"]
-    return placed.groupBy("conv_id").agg(
-        F.array_join(pieces, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.isnotnull("loss"), span))).alias("loss_spans"),
-        F.count_if(F.isnull("piece")).alias("skipped"),
-    )
+    return _joined(render_turns(turns, template, trained_role), "conv_id")
+
+
+def format_segments(
+    turns: DataFrame,
+    positions: int,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """Like `format_conversations`, but with a row for each `segment` of that many `positions`.
+
+    A conversation of any length is thus spread over the cluster. Its segments, in order and with
+    the null one of turns without a position last, add up to its whole text. Turns are never cut,
+    those of one position stay together, and spans count from the start of their segment.
+    """
+    require_positive(positions=positions)
+    segment = F.floor(F.col("position") / positions)
+    rendered = render_turns(turns, template, trained_role).withColumn("segment", segment)
+    return _joined(rendered, "conv_id", "segment")
