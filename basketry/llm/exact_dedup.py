@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.documents import ids_and_texts
-from basketry.llm.row_lists import listed
+from basketry.llm.documents import ids_and_texts, row_key
+from basketry.llm.row_lists import kept_once, listed
 from basketry.operators.joins import look_up, max_group_rows, spread_by
 from basketry.sources.scratch import materialize
 
@@ -143,23 +143,14 @@ def _require_equal_texts(texts: DataFrame, verdicts: DataFrame) -> None:
         raise ValueError("different texts share a digest, a length and a witness hash")
 
 
-def exact_duplicates(docs: DataFrame, fan_in: int = 16, compare_texts: bool = True) -> DataFrame:
-    """Per row of `docs`: doc_id, keep_id, group_size, kept and the SHA-256 `digest` as bytes.
-
-    Texts are equal if they differ only in their runs of white space; null equals empty. Exactly
-    one row of a group is `kept`: that with the smallest doc_id, nulls last, and one of them if
-    that row is repeated. Up to `fan_in` nodes exchange runs in a round; 2 gives the classic
-    binomial tree.
-
-    `compare_texts` adds a last check of the duplicates' own bytes, which raises ValueError rather
-    than let a hash collision drop a document. Without it, no text is ever shuffled.
-    """
+def _verdicts(docs: DataFrame, fan_in: int, compare_texts: bool, **carried: Column) -> DataFrame:
+    """The result of `exact_duplicates`, followed by the `carried` expressions on id and text."""
     if fan_in < 2:
         raise ValueError(f"fan_in must be at least 2, not {fan_in}")
     texts = ids_and_texts(docs)
     digests = materialize(
-        texts.withColumn("text", normalized("text")).select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), *_identity("text")
+        texts.withColumns({**carried, "text": normalized("text")}).select(
+            "doc_id", F.monotonically_increasing_id().alias("row"), *_identity("text"), *carried
         )
     )
     verdicts = look_up(digests, _tree_merge(digests, fan_in), IDENTITY, "left").select(
@@ -168,8 +159,33 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 16, compare_texts: bool = Tr
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         (F.coalesce("keep_row", "row") == F.col("row")).alias("kept"),
         "digest",
+        *carried,
     )
     if compare_texts:
         verdicts = materialize(verdicts)
         _require_equal_texts(texts, verdicts)
     return verdicts
+
+
+def exact_duplicates(docs: DataFrame, fan_in: int = 16, compare_texts: bool = True) -> DataFrame:
+    """Per row of `docs`: doc_id, keep_id, group_size, kept and the SHA-256 `digest` as bytes.
+
+    Texts are equal if they differ only in their runs of white space; null equals empty. Exactly
+    one row of a group is `kept`: that with the smallest doc_id, nulls last, and one of them if
+    that row is repeated. Up to `fan_in` nodes exchange runs in a round; 2 gives the classic
+    binomial tree.
+
+    `compare_texts` adds a last check of the duplicates' own bytes, which raises ValueError rather
+    than let a hash collision drop a document. Without it, no text is ever shuffled.
+    """
+    return _verdicts(docs, fan_in, compare_texts)
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, fan_in: int = 16, compare_texts: bool = True
+) -> DataFrame:
+    """Exactly one row of each group of `exact_duplicates`, unchanged and with all its columns.
+
+    The texts are filtered as `row_lists` describes.
+    """
+    return kept_once(docs, _verdicts(docs, fan_in, compare_texts, row_key=row_key()))

@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.bloom import MAX_BYTES, build_filters
+from basketry.llm.documents import row_key, unwrap, wrap
 from basketry.operators.joins import look_up, max_broadcast_rows
+from basketry.operators.ordering import top_k
+from basketry.sources.scratch import materialize
 
 # The keys are dealt over the slices of one plane, so that every bit of the filter is used.
 _SLICES = 8
@@ -53,3 +56,20 @@ def unlisted(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BYTES) -> Da
     suspected, table = _screen(keys, max_bytes)
     cleared = look_up(rows.where(suspected), table, keys.columns, "left_anti")
     return rows.where(~suspected).union(cleared)
+
+
+def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs` for each key that any of its `verdicts` (row_key, kept) keeps.
+
+    There is a verdict for every row. Of rows with the same key, a hash of their other columns
+    picks the one that stays.
+    """
+    tally = F.bool_or("kept").alias("kept"), F.count("*").alias("copies")
+    surplus = materialize(verdicts.groupBy("row_key").agg(*tally).where("NOT kept OR copies > 1"))
+    content = F.xxhash64(F.col("document").dropFields("text").cast("string"))
+    rows = wrap(docs, row_key())
+    kept = unlisted(rows, surplus.select("row_key"))
+    repeated = surplus.where("kept").select("row_key")
+    if not repeated.isEmpty():
+        kept = kept.union(top_k(listed(rows, repeated), ["row_key"], [content], 1))
+    return unwrap(kept)

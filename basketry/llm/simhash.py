@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketry.llm.components import connected_components, unite
-from basketry.llm.documents import ids_and_texts, row_key, unwrap, wrap
+from basketry.llm.documents import ids_and_texts, row_key
 from basketry.llm.golay import MAX_DISTANCE, fuzzy_keys
-from basketry.llm.row_lists import listed, unlisted
+from basketry.llm.row_lists import kept_once
 from basketry.llm.texts import map_texts
 from basketry.operators.joins import broadcast_if_small, look_up
-from basketry.operators.ordering import top_k
 from basketry.sources.scratch import materialize
 from basketry.validation import require_choice, require_positive
 
@@ -166,12 +165,5 @@ def drop_near_duplicates(
     The smallest doc_id stays, nulls last; equal ids are decided by a hash of the rows' content.
     The texts are filtered as `row_lists` describes.
     """
-    counted = _grouped(docs, shingle_words, max_distance).groupBy("row_key", "first").count()
-    surplus = materialize(counted.where("row_key != first OR count > 1"))
-    others = [docs[f"`{name}`"].cast("string") for name in docs.columns if name != "text"]
-    rows = wrap(docs, row_key(), F.xxhash64(*others).alias("content"))
-    kept = unlisted(rows, surplus.select("row_key"))
-    repeated = surplus.where("row_key = first").select("row_key")
-    if not repeated.isEmpty():
-        kept = kept.union(top_k(listed(rows, repeated), ["row_key"], ["content"], 1))
-    return unwrap(kept)
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return kept_once(docs, grouped.withColumn("kept", F.col("row_key") == F.col("first")))

@@ -1,10 +1,12 @@
 """Lists of rows that are too long to broadcast give the same results as short ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import row_lists
 from basketry.llm.bloom import MAX_BYTES
 from basketry.llm.decontamination import drop_contaminated
+from basketry.llm.documents import row_key
 from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.simhash import drop_near_duplicates
 from basketry.operators.joins import BROADCAST_ROWS_SETTING
@@ -34,6 +36,20 @@ def test_hardly_any_unlisted_row_reaches_the_join(unbroadcast, monkeypatch):
     assert 5000 <= joined.count() < 6000
 
 
+def test_the_same_one_of_repeated_rows_stays_whatever_their_order_and_columns(spark):
+    rows = [(1, "twice", "a"), (1, "twice", "b"), (2, "goes", "c"), (3, "stays", "d")]
+
+    def stayed(ordered: list[tuple]) -> list[tuple]:
+        tags = F.create_map(F.lit("key"), F.lit(1)).alias("odd `name")
+        docs = documents(spark, ordered, "source string").select("*", tags)
+        verdicts = docs.select(row_key(), (F.col("doc_id") != 2).alias("kept"))
+        return rows_of(row_lists.kept_once(docs, verdicts).select("doc_id", "source"))
+
+    forwards = stayed(rows)
+    assert [doc_id for doc_id, _ in forwards] == [1, 3]
+    assert stayed(rows[::-1]) == forwards
+
+
 def decontaminate(docs):
     benchmark = frame(docs.sparkSession, [(1, prose(908, 40))], "item_id long, text string")
     return drop_contaminated(docs, benchmark)
