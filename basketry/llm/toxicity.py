@@ -1,8 +1,9 @@
 """Toxic spans tagged by a conditional random field, and document scores from its marginals.
 
-The field is fitted on labelled words, which `toxic_words` derives from labelled documents. A
-logistic layer, fitted on the same documents, turns a text's marginals into its score. The model
-is a few arrays that travel with the tasks, so scoring reads the texts once and shuffles nothing.
+The field is fitted on labelled words: those of annotated spans, or those that `toxic_words` derives
+from labelled documents. A logistic layer, fitted on the same documents, turns a text's marginals
+into its score. The model is a few arrays that travel with the tasks, so scoring reads the texts
+once and shuffles nothing.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ from basketry.sources.scratch import materialize
 from basketry.validation import require_columns
 
 THRESHOLD = 0.5
+# The default bounds of the training sample, for each class.
+MAX_DOCUMENTS, MAX_CHARACTERS = 3000, 6_000_000
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 _SIEVE_BITS = 18
 _LAYER_PENALTY, _LAYER_STEPS = 0.1, 300
@@ -137,9 +140,10 @@ def fit_on_documents(texts: Sequence[str], toxic: np.ndarray) -> ToxicityModel:
 
 def _sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_characters: int
-) -> tuple[list[str], np.ndarray]:
+) -> DataFrame:
+    """(draw, doc_id, text, toxic) of the labelled documents with the lowest draws that fit."""
     require_columns(labels, ["doc_id", "toxic"], "labels")
-    texts, order = ids_and_texts(docs), [F.xxhash64("doc_id"), "doc_id"]
+    texts, order = ids_and_texts(docs), [F.xxhash64("doc_id").alias("draw"), "doc_id"]
     verdict = F.max(F.col("toxic").cast("int") != 0).alias("toxic")
     judged = labels.groupBy("doc_id").agg(verdict).join(texts, "doc_id", "left_semi")
     toxic, clean = (
@@ -155,12 +159,14 @@ def _sample(
             room[kind] -= length
             fitting.append(doc_id)
     chosen = sample.where(f"doc_id IN ({', '.join(map(str, [*fitting, 'NULL']))})")
-    rows = sorted(chosen.select(*order, "text", "toxic").collect())
-    return [row.text for row in rows], np.array([row.toxic for row in rows], bool)
+    return chosen.select(*order, "text", "toxic")
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_characters: int = 6_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_DOCUMENTS,
+    max_characters: int = MAX_CHARACTERS,
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the `docs` that `labels` (doc_id, toxic) judges.
 
@@ -168,7 +174,46 @@ def train_toxicity(
     by hash. Null labels and ids are ignored, a document labelled both ways counts as toxic, and an
     id with several texts gives one of them. With nothing to learn from, all texts score 0.
     """
-    return fit_on_documents(*_sample(docs, labels, max_documents, max_characters))
+    rows = sorted(_sample(docs, labels, max_documents, max_characters).collect())
+    return fit_on_documents([row.text for row in rows], np.array([row.toxic for row in rows], bool))
+
+
+def _touched_words(text: str, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    starts, ends = Words([text]).offsets()
+    touched = np.zeros(len(starts), bool)
+    for start, end in spans:
+        touched[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = True
+    return np.flatnonzero(touched)
+
+
+def train_on_spans(
+    docs: DataFrame,
+    annotations: DataFrame,
+    max_documents: int = MAX_DOCUMENTS,
+    max_characters: int = MAX_CHARACTERS,
+) -> ToxicityModel:
+    """Fit a model on `annotations` (doc_id, spans), such as corrected output of `score_toxicity`.
+
+    A word is toxic if any span of its document touches it, and an empty list marks a clean
+    document. Null ids and lists are ignored, and so are spans that are null or empty or start
+    outside their text. The sample is bounded as in `train_toxicity`.
+    """
+    require_columns(annotations, ["doc_id", "spans"], "annotations")
+    marks = (
+        annotations.dropna(subset="spans")
+        .select("doc_id", F.explode_outer("spans").alias("span"))
+        .selectExpr("doc_id", "span.start", "span.end", "(span.start < span.end) IS TRUE AS toxic")
+    )
+    sample = _sample(docs, marks, max_documents, max_characters)
+    lengths = F.broadcast(sample.select("doc_id", F.length("text").alias("length")))
+    inside = marks.join(lengths, "doc_id").where("toxic AND start >= 0 AND start < length")
+    # With one span for each start, the bound on the characters holds for the spans too.
+    longest = inside.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+    spans = longest.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = sorted(sample.join(spans, "doc_id", "left").collect())
+    tagged = [_touched_words(row.text, row.spans or []) for row in rows]
+    toxic = np.array([len(words) > 0 for words in tagged], bool)
+    return fit_on_words([row.text for row in rows], tagged, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

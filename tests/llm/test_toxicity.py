@@ -4,6 +4,7 @@ The insults here are nonsense words, made up for the tests.
 """
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -11,12 +12,19 @@ import pytest
 
 from basketry.llm.crf import Chains, fit_crf, forward_backward
 from basketry.llm.queries import toxicity
-from basketry.llm.toxicity import drop_toxic, fit_on_documents, score_toxicity, train_toxicity
+from basketry.llm.toxicity import (
+    drop_toxic,
+    fit_on_documents,
+    score_toxicity,
+    train_on_spans,
+    train_toxicity,
+)
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows, frame
 
 INSULTS = ["grumblefox", "snarkwit", "plonkhead"]
 LABELS = "doc_id long, toxic int"
+ANNOTATIONS = "doc_id long, spans array<struct<start: long, end: long>>"
 
 
 def insulting(seed: int) -> str:
@@ -74,6 +82,31 @@ def test_spans_are_code_point_offsets_anywhere_in_a_text(spark, model):
     assert min(short.score, long.score) >= 0.5
 
 
+def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_apart(spark):
+    def text(seed: int) -> str:
+        first, second = ("soggy turnip", "") if seed % 2 else ("soggy", "turnip")
+        return f"😀 {prose(seed, 5)} {first} {prose(-seed - 5000, 5)} {second} end"
+
+    def spans(seed: int) -> list[tuple[int, int]]:
+        return [match.span() for match in re.finditer("soggy turnip", text(seed))]
+
+    odd = [
+        (1, [(start + 1, end - 1) for start, end in spans(1)]),
+        (2, [None, (5, 5), (9, 3), (None, 4), (-3, 8), (10**6, 10**7)]),
+        (3, []),
+        (4, None),
+        (900, [(0, 5)]),
+        (None, [(0, 5)]),
+    ]
+    docs = documents(spark, [(n, text(n)) for n in range(200)] + ODD_ROWS)
+    annotations = frame(spark, [(n, spans(n)) for n in range(200)] + odd, ANNOTATIONS)
+    judged = train_on_spans(docs, annotations).judge([text(n) for n in range(300, 320)])
+    assert [(score >= 0.5, found) for score, found in judged] == [
+        (n % 2 == 1, spans(n)) for n in range(300, 320)
+    ]
+    assert train_on_spans(docs, annotations.limit(0)).judge([text(1)]) == [(0.0, [])]
+
+
 def test_only_the_toxic_rows_go(spark, model):
     docs = documents(spark, ODD_ROWS + [(908, insulting(2000)), (None, insulting(2001))])
     kept = drop_toxic(docs, model)
