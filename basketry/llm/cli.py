@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from basketry.commands import Commands
 from basketry.llm.budgets import Mixture
 from basketry.llm.chat_layouts import canonical_turns
-from basketry.llm.chat_template import format_conversations
+from basketry.llm.chat_template import format_conversations, format_segments
 from basketry.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
 from basketry.llm.documents import read_texts, unwrap
-from basketry.llm.exact_dedup import exact_duplicates
+from basketry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from basketry.llm.html_extraction import extract_main_text
 from basketry.llm.language_id import identify_languages, train_languages
 from basketry.llm.mixing import mix, plan_mixture
@@ -21,7 +21,13 @@ from basketry.llm.secret_scan import find_secrets
 from basketry.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from basketry.llm.token_files import write_tokens
 from basketry.llm.tokenizing import Encoder
-from basketry.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from basketry.llm.toxicity import (
+    THRESHOLD,
+    drop_toxic,
+    score_toxicity,
+    train_on_spans,
+    train_toxicity,
+)
 from basketry.session import build_session
 from basketry.sources import files
 from basketry.sources.scratch import scratch_scope
@@ -56,14 +62,16 @@ def _languages(spark: SparkSession, a: Namespace) -> None:
     "toxicity",
     **_PATHS,
     labels=_REQUIRED,
+    spans={"action": "store_true", "help": "the labels are (doc_id, spans), not (doc_id, toxic)"},
     learn_from=_LEARN_FROM,
     threshold={"type": float, "default": THRESHOLD},
     report=_REPORT,
 )
 def _toxicity(spark: SparkSession, a: Namespace) -> None:
     """Drop toxic documents."""
-    docs, labels = _documents(spark, a.input), read_texts(spark, a.labels, "labels")
-    model = train_toxicity(_documents(spark, a.learn_from or a.input), labels)
+    docs, labels = _documents(spark, a.input), read_table(spark, a.labels, what="labels")
+    train = train_on_spans if a.spans else train_toxicity
+    model = train(_documents(spark, a.learn_from or a.input), labels)
     result = score_toxicity(docs, model) if a.report else drop_toxic(docs, model, a.threshold)
     write_table(result, a.output)
 
@@ -75,10 +83,11 @@ def _secrets(spark: SparkSession, a: Namespace) -> None:
     write_table(find_secrets(_documents(spark, a.input), known), a.output)
 
 
-@_command("exact-copies", **_PATHS)
+@_command("exact-copies", **_PATHS, report=_REPORT)
 def _exact_copies(spark: SparkSession, a: Namespace) -> None:
-    """Tell for each document which of its exact copies stays."""
-    write_table(exact_duplicates(_documents(spark, a.input)), a.output)
+    """Keep one document of each group of exact copies."""
+    operator = exact_duplicates if a.report else drop_exact_duplicates
+    write_table(operator(_documents(spark, a.input)), a.output)
 
 
 @_command(
@@ -123,11 +132,20 @@ def _mix(spark: SparkSession, a: Namespace) -> None:
     write_table(plan_mixture(*arguments) if a.report else unwrap(mix(*arguments)), a.output)
 
 
-@_command("chats", **_PATHS, trained_role={"default": "assistant"})
+@_command(
+    "chats",
+    **_PATHS,
+    trained_role={"default": "assistant"},
+    segment_positions={"type": int, "help": "cut conversations into rows of this many positions"},
+)
 def _chats(spark: SparkSession, a: Namespace) -> None:
     """Format JSON chat records (conv_id, position, record) as training text with a loss mask."""
     turns = canonical_turns(read_table(spark, a.input, what="chat records"))
-    write_table(format_conversations(turns, trained_role=a.trained_role), a.output)
+    if a.segment_positions is None:
+        formatted = format_conversations(turns, trained_role=a.trained_role)
+    else:
+        formatted = format_segments(turns, a.segment_positions, trained_role=a.trained_role)
+    write_table(formatted, a.output)
 
 
 @_command(

@@ -36,10 +36,12 @@ def run(spark, tmp_path):
 
 def test_jobs_chain_from_documents_to_token_files(spark, store, run, tmp_path, tokenizer_dir):
     sources = {1: "a", 2: "a", 3: "a", 4: "unwanted", 5: "b"}
-    docs = store("docs", [(n, prose(max(n, 2), 40), "en", name) for n, name in sources.items()])
+    rows = [(n, prose(max(n, 2), 40), "en", name) for n, name in sources.items()]
+    docs = store("docs", [*rows, (6, prose(5, 40).capitalize(), "en", "b")])
     benchmark = store("benchmark", [(1, prose(3, 40))], "item_id long, text string")
     (tmp_path / "mixture.json").write_text(json.dumps({"sources": {"unwanted": 0}}))
     for line in (
+        "exact-copies",
         "near-copies",
         f"decontaminate --benchmark {benchmark}",
         f"mix --mixture {tmp_path}/mixture.json",
@@ -64,7 +66,7 @@ def test_models_learn_from_other_documents_than_they_judge(spark, store, run):
 @pytest.mark.parametrize(
     ("line", "column", "expected"),
     [
-        ("exact-copies", "keep_id", [1, 1, 3]),
+        ("exact-copies --report", "keep_id", [1, 1, 3]),
         ("near-copies --report", "component_id", [1, 1, 3]),
         ("secrets", "size(spans)", [0, 0, 1]),
     ],
@@ -87,3 +89,19 @@ def test_pages_and_chats_become_text(spark, store, run):
     assert spark.read.parquet(run("chats", records)).first().formatted == (
         "[INST]Tea?[/INST]<s>Yes</s>"
     )
+
+
+def test_long_chats_can_be_cut_into_segments(spark, store, run):
+    rows = [(1, at, json.dumps({"question": str(at)})) for at in range(3)]
+    records = store("records", rows, "conv_id long, position int, record string")
+    segments = spark.read.parquet(run("chats --segment-positions 2", records))
+    expected = [(0, "[INST]0[/INST][INST]1[/INST]"), (1, "[INST]2[/INST]")]
+    assert_rows(segments.select("segment", "formatted"), expected)
+
+
+def test_toxicity_can_be_learned_from_spans(spark, store, run):
+    rows = [(n, "snarfwit " * (n % 2) + prose(n, 12), None, None) for n in range(42)]
+    marks = [(n, [(0, 8)] * (n % 2)) for n in range(40)]
+    labels = store("labels", marks, "doc_id long, spans array<struct<start: int, end: int>>")
+    harmless = run(f"toxicity --labels {labels} --spans", store("docs", rows))
+    assert_rows(spark.read.parquet(harmless).select("doc_id"), [(n,) for n in range(0, 42, 2)])
