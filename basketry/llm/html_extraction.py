@@ -65,11 +65,10 @@ def content_lines(lines: list[Line], sigma: float = 1.0) -> list[Line]:
             dense_text[_home(line.container, known)] += len(line.text) - line.linked
     if not dense_text:
         return []
-    # Where a page names its article, no unnamed part competes with it.
-    named = {_home(line.container, known) for line in lines if not line.furniture}
-    rivals = [home for home in named if home.tag == "article"]
+    # An article is preferred to unnamed parts only if it holds a fair share of the dense text.
+    rivals = [home for home in dense_text if home.tag == "article"]
     if 4 * max((dense_text[home] for home in rivals), default=0) < max(dense_text.values()):
-        rivals = rivals if len(rivals) == 1 else list(dense_text)
+        rivals = list(dense_text)
     main = max(rivals, key=lambda home: (dense_text[home], -home.first))
     parts = [main]
     if main.tag != "article":

@@ -53,6 +53,12 @@ def test_only_the_article_remains(build):
     assert extract(PAGES[build]) == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+def test_a_lone_teaser_article_does_not_displace_the_story(tag):
+    story, teaser = f"<{tag}>{STORY}</{tag}>", "<article><p>Read this next</p></article>"
+    assert extract(story + teaser) == extract(teaser + story) == BLOCKS
+
+
 def test_references_inline_tags_and_white_space():
     page = """<article><p> Fish &amp;amp;\n\t<b>ch</b>ips&#33; <a href=x>&euro;5</a><!-- no -->
         <span hidden>no</span></p><![odd]><ul><li>1 &lt; 2<li>&#x1F600;</ul></article>"""
