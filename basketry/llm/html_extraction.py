@@ -3,8 +3,9 @@
 1. Each line gets its characters per tag. Link text and marked page furniture count as no text.
 2. A Gaussian smooths the ratios, so that lines are judged together with their neighbours.
 3. Two-means clustering finds the threshold between dense and sparse lines.
-4. The regions of dense lines grow to the element that holds most of their text. That keeps an
-   article's headings and one-word paragraphs, and leaves out dense text that merely adjoins it.
+4. All regions of dense lines grow to their common ancestor and up to their title. That keeps every
+   part of a split story, its lead, its headings and its one-word paragraphs. Where an article has
+   the page's title and a fair share of the dense text, the story begins with that article.
 """
 
 from collections import Counter
@@ -16,16 +17,14 @@ from basketry.llm.html_lines import Container, Line, read_lines
 from basketry.llm.texts import map_texts
 from basketry.validation import require_columns
 
-# A further part of an article has at least this share of the dense text of its largest part.
-SIBLING_SHARE = 0.5
+
+def _ratio(line: Line) -> float:
+    return 0 if line.furniture else max(len(line.text) - line.linked, 0) / max(line.tags, 1)
 
 
 def smoothed_ratios(lines: list[Line], sigma: float) -> np.ndarray:
     """The lines' text-to-tag ratios, smoothed over `sigma` lines."""
-    ratios = [
-        0 if line.furniture else max(len(line.text) - line.linked, 0) / max(line.tags, 1)
-        for line in lines
-    ]
+    ratios = list(map(_ratio, lines))
     radius = int(np.ceil(2 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
     return np.convolve(ratios, kernel / kernel.sum())[radius:-radius]
@@ -54,40 +53,78 @@ def _home(container: Container, known: dict[Container, Container]) -> Container:
     return home
 
 
+def _holds(outer: Container, inner: Container) -> bool:
+    return outer.first <= inner.first and inner.stop <= outer.stop
+
+
+def _article_start(lines: list[Line], homes: list[Container], dense: list[int]) -> int:
+    """The first line of an article that the page marks as the start of its story, or else 0.
+
+    The page's first heading must be an h1 in that article, and the articles from there on must
+    have at least a quarter of the dense text of the largest region.
+    """
+    title = next((at for at, line in enumerate(lines) if line.heading and not line.furniture), None)
+    if title is None or lines[title].heading != "h1" or homes[title].tag != "article":
+        return 0
+    start, sizes = homes[title].first, Counter()
+    for at in dense:
+        sizes[homes[at]] += max(len(lines[at].text) - lines[at].linked, 0)
+    named = sum(n for home, n in sizes.items() if home.tag == "article" and home.first >= start)
+    return start if named and 4 * named >= max(sizes.values()) else 0
+
+
+def _around(regions: list[Container]) -> Container:
+    """The regions' common ancestor; if that is the page itself, only the stretch they span."""
+    stretch = Container("", None, min(r.first for r in regions), max(r.stop for r in regions))
+    ancestor = regions[0]
+    while not _holds(ancestor, stretch):
+        ancestor = ancestor.parent
+    return stretch if ancestor.tag in ("", "body") else ancestor
+
+
+def _with_title(lines: list[Line], homes: list[Container], story: Container) -> int:
+    """The story's first line, moved up to a heading right above it or an h1 in an outer element."""
+    if homes[story.first].tag == "article" and lines[story.first].heading == "h1":
+        return story.first
+    above = [at for at in range(story.first) if not lines[at].furniture]
+    own = lines[story.first : story.stop]
+    if not any(line.heading == "h1" and not line.furniture for line in own):
+        for at in reversed(above):
+            if lines[at].heading == "h1" and _holds(homes[at].parent or homes[at], story):
+                return at
+    return story.first - bool(story.first and lines[story.first - 1].heading)
+
+
 def content_lines(lines: list[Line], sigma: float = 1.0) -> list[Line]:
     """The lines of the main text, in page order."""
     if not lines:
         return []
     ratios = smoothed_ratios(lines, sigma)
-    known, dense_text = {}, Counter()
-    for at in np.flatnonzero(ratios > cluster_threshold(ratios)):
-        if not (line := lines[at]).furniture:
-            dense_text[_home(line.container, known)] += len(line.text) - line.linked
-    if not dense_text:
+    threshold = cluster_threshold(ratios)
+    dense = [at for at in np.flatnonzero(ratios > threshold).tolist() if not lines[at].furniture]
+    if not dense:
         return []
-    # An article is preferred to unnamed parts only if it holds a fair share of the dense text.
-    rivals = [home for home in dense_text if home.tag == "article"]
-    if 4 * max((dense_text[home] for home in rivals), default=0) < max(dense_text.values()):
-        rivals = list(dense_text)
-    main = max(rivals, key=lambda home: (dense_text[home], -home.first))
-    parts = [main]
-    if main.tag != "article":
-        parts += [
-            home
-            for home, size in dense_text.items()
-            if home.parent is main.parent and size >= SIBLING_SHARE * dense_text[main]
-        ]
-    chosen = np.zeros(len(lines), bool)
-    for part in parts:
-        chosen[part.first : part.stop] = True
-        if part.first and part.tag != "article":
-            chosen[part.first - 1] |= lines[part.first - 1].heading
+    known = {}
+    homes = [_home(line.container, known) for line in lines]
+    start = _article_start(lines, homes, dense)
+    dense = [at for at in dense if at >= start]
+    regions = [homes[at] for at in dense if _ratio(lines[at]) > threshold]
+    story = _around(regions or [homes[at] for at in dense])
+    in_articles = any(region.tag == "article" for region in regions)
+    first, stop = _with_title(lines, homes, story), story.stop
+    # Lines that only smoothing made dense join with their element, unless that is a teaser
+    # article or the whole frame around the story.
+    for at in dense:
+        if _holds(home := homes[at], story):
+            first, stop = min(first, at), max(stop, at + 1)
+        elif in_articles or home.tag != "article":
+            first, stop = min(first, home.first), max(stop, home.stop)
+    chosen = slice(max(first, start), stop)
     return [
         line
-        for line, inside in zip(lines, chosen)
-        if inside
-        and not line.furniture
-        and (main.tag == "article" or line.heading or 5 * line.linked < 4 * len(line.text))
+        for line, home in zip(lines[chosen], homes[chosen])
+        if not line.furniture
+        and (home.tag == "article" or line.heading or 5 * line.linked < 4 * len(line.text))
     ]
 
 

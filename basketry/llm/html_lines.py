@@ -55,13 +55,16 @@ class Container:
 
 @dataclass(slots=True)
 class Line:
-    """One block of text, with the tags since the line before and its characters inside links."""
+    """One block of text, with the tags since the line before and its characters inside links.
+
+    `heading` is the tag of a heading, such as h1, and empty for any other block.
+    """
 
     text: str
     tags: int
     linked: int
     furniture: bool
-    heading: bool
+    heading: str
     container: Container
 
 
@@ -160,7 +163,7 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inside = self._stack[-1]
-            kind = bool(inside.furniture), inside.block in HEADINGS
+            kind = bool(inside.furniture), inside.block if inside.block in HEADINGS else ""
             self.lines.append(Line(text, self._tags, self._linked, *kind, inside.container))
             self._tags = 0
         self._pieces, self._linked = [], 0

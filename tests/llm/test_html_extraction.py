@@ -59,6 +59,35 @@ def test_a_lone_teaser_article_does_not_displace_the_story(tag):
     assert extract(story + teaser) == extract(teaser + story) == BLOCKS
 
 
+SPLITS = {
+    "uneven parts": "<div>{0}{1}{2}{3}</div><div class=ad>Buy now</div><div>{4}{5}</div>",
+    "parts at two depths": "<div><div>{0}{1}{2}{3}</div></div><hr><div>{4}{5}</div>",
+    "lead in the parent": "<div>{0}{1}<div>{2}{3}{4}{5}</div></div>",
+    "lead above an advert": "<div>{0}{1}<div class=ad>Buy<br>now</div><div>{2}{3}{4}{5}</div>",
+    "lead in a part of its own": "<div>{0}{1}</div><nav>Up<br>Down</nav><div>{2}{3}{4}{5}</div>",
+    "lead above an article": "<main>{0}{1}<article>{2}{3}{4}{5}</article></main>",
+    "several articles": "<article>{0}{1}{2}{3}</article><article>{4}{5}</article>",
+    "an article and its sequel": "<article>{0}{1}{2}{3}</article><div>{4}{5}</div>",
+}
+
+
+@pytest.mark.parametrize("build", SPLITS)
+def test_every_part_of_a_split_story_remains(build):
+    texts = [prose(seed, words) for seed, words in enumerate([15, 67, 67, 28, 28])]
+    story = SPLITS[build].format(HEADING, *[f"<p>{text}</p>" for text in texts])
+    assert extract(f"<div>Today only</div><ul>{LINKS}</ul>{story}") == [BLOCKS[0], *texts]
+
+
+def test_a_long_article_beside_the_story_does_not_displace_it():
+    page = f"<div>{STORY}</div><article><h1>More</h1><p>{prose(3, 90)}</p></article>"
+    assert extract(page)[: len(BLOCKS)] == BLOCKS
+
+
+def test_a_teaser_borrows_no_density_from_the_story():
+    page = f"<div>{HEADING}{PARAGRAPHS[0]}</div><article><p>Read this next</p></article>"
+    assert extract(page) == BLOCKS[:2]
+
+
 def test_references_inline_tags_and_white_space():
     page = """<article><p> Fish &amp;amp;\n\t<b>ch</b>ips&#33; <a href=x>&euro;5</a><!-- no -->
         <span hidden>no</span></p><![odd]><ul><li>1 &lt; 2<li>&#x1F600;</ul></article>"""
