@@ -5,6 +5,7 @@ the benchmark and of the documents are joined, and the words around each hit are
 A Bloom filter of bounded size keeps the seeds that cannot hit out of the join.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -18,7 +19,7 @@ from basketry.functions.arrays import matrix_to_lists
 from basketry.llm.bloom import SlicedBloom, build_filters
 from basketry.llm.documents import ids_and_texts, or_empty, row_key, unwrap, wrap
 from basketry.llm.row_lists import unlisted
-from basketry.llm.texts import HASH_BASE, Words, text_slices
+from basketry.llm.texts import HASH_BASE, Words, map_texts, text_slices
 from basketry.operators.joins import broadcast_stored, look_up
 from basketry.sources.scratch import materialize
 from basketry.validation import require_columns
@@ -28,39 +29,50 @@ from basketry.validation import require_columns
 class OverlapRule:
     """A leak is `window` consecutive words of an item, with at most `substitutions` replaced.
 
-    A shorter item leaks only whole and unchanged, and one of under `min_words` never does, as it
-    cannot be told from ordinary text. The masks are checked to miss no leak: wherever the
-    substitutions fall, one of them must fit the window with only gaps (0) on those words.
+    A shorter item is compared over its own length, with as many substitutions in proportion,
+    rounded down. One of under `min_words` cannot be told from ordinary text, so it is reported
+    instead of searched; see `unsearchable_items`. The masks are checked to miss no leak: wherever
+    the substitutions fall, one of them must fit the window with only gaps (0) on those words.
+    Shorter items leave a mask less room, and get the `short_masks` as well.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("1101111", "110100111")
+    short_masks: tuple[str, ...] = ("111111", "1111011", "111010101")
 
     def __post_init__(self):
         if not min(map(len, self.masks)) <= self.min_words <= self.window:
             raise ValueError("need shortest mask <= min_words <= window")
-        placements = [
-            {shift + offset for offset in _compared(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss substitutions at the positions {replaced}")
+        for size in range(self.window, self.min_words - 1, -1):
+            placements = [
+                {shift + offset for offset in _compared(mask)}
+                for mask in self.masks_for(size)
+                for shift in range(size - len(mask) + 1)
+            ]
+            for replaced in combinations(range(size), self.substitutions * size // self.window):
+                if not any(placement.isdisjoint(replaced) for placement in placements):
+                    raise ValueError(f"the masks miss substitutions at {replaced} of {size} words")
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks that find all leaks of items with at least `n_words`."""
+        return self.masks + self.short_masks if n_words < self.window else self.masks
 
     @property
     def reach(self) -> int:
-        """How many words before a seed a window around it may begin."""
-        return self.window - min(map(len, self.masks))
+        """How many words before a seed a window or a shorter item around it may begin."""
+        in_short_item = self.window - 1 - min(map(len, self.masks + self.short_masks))
+        return max(self.window - min(map(len, self.masks)), in_short_item)
 
 
 def _compared(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, wanted: SlicedBloom | None = None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, masks: tuple[str, ...], wanted: SlicedBloom | None = None
+) -> DataFrame:
     """The seeds of `texts` (owner, text), with their word position and the text's `n_words`.
 
     `context` holds the hashes of all words that share a window with the seed, 0 beyond the text.
@@ -82,6 +94,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule, wanted: SlicedBloom | None = Non
             "seed": seeds[at].view(np.int64),
             "position": at - first,
             "n_words": stop - first,
+            "short_mask": np.full(len(at), mask not in rule.masks),
             "context": matrix_to_lists((hashes.take(near, mode="clip") * inside).view(np.int64)),
         }
 
@@ -90,12 +103,12 @@ def _seeds(texts: DataFrame, rule: OverlapRule, wanted: SlicedBloom | None = Non
             for first, part in text_slices(batch["text"]):
                 words = Words([text.casefold() for text in part])
                 hashes, owners = words.hashes(), batch["owner"][first:]
-                for mask in rule.masks:
+                for mask in masks:
                     yield pa.record_batch(seeds_under(mask, words, hashes, owners))
 
     owner = texts.schema["owner"].dataType.simpleString()
-    columns = f"owner {owner}, seed long, position long, n_words long, context array<long>"
-    return texts.mapInArrow(extract, columns)
+    columns = "seed long, position long, n_words long, short_mask boolean, context array<long>"
+    return texts.mapInArrow(extract, f"owner {owner}, {columns}")
 
 
 def _with_leaks(hits: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -108,35 +121,64 @@ def _with_leaks(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     def leak(first_word: Column, replaced: Column) -> Column:
         return F.struct(first_word.alias("first_word"), replaced.alias("substitutions"), "item_id")
 
-    def window(shift: Column) -> Column:
-        costs = F.slice("costs", shift + 1, rule.window)
+    def window(shift: Column, size: Column | int) -> Column:
+        costs = F.slice("costs", shift + 1, size)
         replaced = F.aggregate(costs, F.lit(0), lambda total, one: total + one)
         return leak(F.col("position") + shift - rule.reach, replaced)
 
-    windows = F.transform(F.sequence(F.lit(0), F.lit(rule.reach)), window)
+    shifts = F.sequence(F.lit(0), F.lit(rule.reach))
+    windows = F.transform(shifts, lambda shift: window(shift, rule.window))
     passing = F.filter(windows, lambda one: one.substitutions <= rule.substitutions)
-    is_whole_item = F.size(F.filter("costs", lambda one: one == 0)) == F.col("short.n_words")
-    whole_item = F.when(is_whole_item, leak(F.col("position") - F.col("short.position"), F.lit(0)))
+    item_words = F.col("short.n_words").cast("int")
+    item = window(rule.reach - F.col("short.position").cast("int"), item_words)
+    whole_item = F.when(item.substitutions * rule.window <= rule.substitutions * item_words, item)
     compared = hits.withColumn("costs", F.zip_with("context", "item_context", cost))
     return compared.withColumn("leak", F.coalesce(F.get(passing, 0), whole_item))
 
 
+def _item_lengths(benchmark: DataFrame) -> DataFrame:
+    def count(texts: list[str]) -> list[int]:
+        return np.diff(Words([text.casefold() for text in texts]).bounds).tolist()
+
+    require_columns(benchmark, ["item_id", "text"], "benchmark")
+    return benchmark.select("item_id", map_texts("text", count, "long").alias("n_words"))
+
+
+def unsearchable_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """(item_id, n_words) for each item that has words, but too few to be searched for."""
+    return _item_lengths(benchmark).where(F.col("n_words").between(1, rule.min_words - 1))
+
+
+def _shortest_searched(benchmark: DataFrame, rule: OverlapRule) -> int:
+    """The fewest words that a leak of `benchmark` has; warns of items too short to search for."""
+    lengths = _item_lengths(benchmark).groupBy(F.least("n_words", F.lit(rule.window)))
+    counts = dict(lengths.count().collect())
+    if too_short := sum(counts.get(size, 0) for size in range(1, rule.min_words)):
+        warnings.warn(
+            f"{too_short} benchmark item(s) of under {rule.min_words} words are not searched for; "
+            "unsearchable_items lists them",
+            stacklevel=4,
+        )
+    return min((size for size in counts if size >= rule.min_words), default=rule.window)
+
+
 def _first_leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """(row_key, first_word, substitutions, item_id) for each contaminated text."""
-    require_columns(benchmark, ["item_id", "text"], "benchmark")
+    masks = rule.masks_for(_shortest_searched(benchmark, rule))
     items = benchmark.select(F.col("item_id").alias("owner"), or_empty("text").alias("text"))
     short = F.when(F.col("n_words") < rule.window, F.struct("position", "n_words"))
     # A phrase that many items share is joined once, under the smallest of their ids.
     item_seeds = materialize(
-        _seeds(items, rule)
+        _seeds(items, rule, masks)
         .where(F.col("n_words") >= rule.min_words)
+        .where(short.isNotNull() | ~F.col("short_mask"))
         .groupBy("seed", F.col("context").alias("item_context"), short.alias("short"))
         .agg(F.min("owner").alias("item_id"))
     )
     members = item_seeds.select(F.col("seed").alias("hash"), F.lit(0).alias("set"))
     wanted = build_filters(members, 1, item_seeds.count())
     texts = ids_and_texts(docs).select(row_key().alias("owner"), "text")
-    hits = look_up(_seeds(texts, rule, wanted), broadcast_stored(item_seeds), "seed")
+    hits = look_up(_seeds(texts, rule, masks, wanted), broadcast_stored(item_seeds), "seed")
     by_text = _with_leaks(hits, rule).groupBy(F.col("owner").alias("row_key"))
     first = by_text.agg(F.min("leak").alias("leak")).where("leak IS NOT NULL")
     return materialize(first.select("row_key", "leak.*"))

@@ -1,14 +1,19 @@
 """Spaced seeds against a comparison of all windows."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from basketry.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
+from basketry.llm.decontamination import (
+    OverlapRule,
+    drop_contaminated,
+    flag_contaminated,
+    unsearchable_items,
+)
 from basketry.llm.queries import benchmark_decontamination
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows, frame, rows_of
@@ -50,7 +55,7 @@ def plain_leak(text: str | None) -> tuple:
         size = min(len(item), 13)
         for window in sliding_window_view(item, size) if 8 <= size <= len(words) else []:
             replaced = (sliding_window_view(words, size) != window).sum(axis=1)
-            for at in np.flatnonzero(replaced <= (2 if size == 13 else 0)).tolist():
+            for at in np.flatnonzero(replaced <= 2 * size // 13).tolist():
                 leaks.append((item_id, at, int(replaced[at])))
     first = min(leaks, key=lambda leak: (*leak[1:], leak[0] or 0), default=(None, None, None))
     return bool(leaks), *first
@@ -63,7 +68,7 @@ def benchmark_items(spark):
 
 def test_leaks_match_brute_force(spark, benchmark_items):
     expected = [(doc_id, *plain_leak(text)) for doc_id, text in ROWS]
-    assert sum(row[1] for row in expected) == 78 + 5 + 3
+    assert sum(row[1] for row in expected) == 78 + 6 + 3
     assert_rows(flag_contaminated(documents(spark, ROWS), benchmark_items), expected)
 
 
@@ -74,6 +79,27 @@ def test_clean_rows_stay_whole_even_if_a_leak_shares_their_id(spark, benchmark_i
     assert_rows(kept.select("doc_id", "text"), [row for row in ROWS if not plain_leak(row[1])[0]])
 
 
+def test_short_items_leak_with_any_one_word_replaced(spark):
+    # Made-up items, each leaked with every choice of up to two altered words, and cut short.
+    items = {size: prose(-2000 - size, size) for size in range(8, 13)}
+    cases = [(item.split(" ", 1)[1], (False, None, None, None)) for item in items.values()]
+    for size, item in items.items():
+        for count, before in product(range(3), (0, 9)):
+            leak = (True, size, before, count) if count < 2 else (False, None, None, None)
+            for replaced in combinations(range(size), count):
+                cases.append((f"{prose(1, before)} {edited(item, replaced)}", leak))
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    benchmark = frame(spark, list(items.items()), "item_id long, text string")
+    expected = [(n, *leak) for n, (_, leak) in enumerate(cases)]
+    assert_rows(flag_contaminated(docs, benchmark), expected)
+
+
+def test_items_too_short_to_search_for_are_reported(spark, benchmark_items):
+    assert_rows(unsearchable_items(benchmark_items), [(4, 7)])
+    with pytest.warns(UserWarning, match="1 benchmark item.* under 8 words"):
+        drop_contaminated(documents(spark, [(1, SEVEN)]), benchmark_items)
+
+
 def test_scripts_without_blanks_are_compared_by_character(spark):
     item = "".join(map(chr, range(0x4E00, 0x4E10)))
     docs = documents(spark, [(1, f"前{item[:6]}换{item[7:]}后"), (2, item[:9])])
