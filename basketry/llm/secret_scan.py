@@ -36,6 +36,7 @@ PATTERNS = {
 INFERRED = "format"
 KINDS = (*PATTERNS, INFERRED)
 MAX_KINDS = 64
+MIN_LENGTH = min(least for _, least in PATTERNS.values())
 _ALPHABET = ascii_letters + digits + "+/_.=-"
 _PRIOR_COUNT = 10
 _CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string>>"
@@ -50,7 +51,9 @@ def _candidates(text: str, min_length: int) -> list[tuple]:
             if end - start >= least:
                 found.append((kind, start, end, text[start:end]))
                 labelled[start:end] = b"\1" * (end - start)
-    for match in re.finditer(rf"[A-Za-z0-9+/_.-]{{{min_length},}}=*", text):
+    # Padding counts towards the length, as it does in a labelled credential.
+    run = rf"[A-Za-z0-9+/_.-](?=[A-Za-z0-9+/_.=-]{{{min_length - 1}}})[A-Za-z0-9+/_.-]*=*"
+    for match in re.finditer(run, text):
         value = match[0].strip(".")
         start = match.start() + match[0].find(value)
         if len(value) >= min_length and 0 in labelled[start : start + len(value)]:
@@ -58,7 +61,7 @@ def _candidates(text: str, min_length: int) -> list[tuple]:
     return sorted(found, key=lambda candidate: candidate[1])
 
 
-def find_candidates(docs: DataFrame, min_length: int = 16) -> DataFrame:
+def find_candidates(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Per row: doc_id and `candidates` (kind, start, end, value), by start and then by kind.
 
     Candidates are the matches of PATTERNS and, with a null kind, all other runs of at least
@@ -143,6 +146,13 @@ def score_candidates(candidates: DataFrame, formats: Formats, min_score: float =
     return candidates.select("doc_id", scored("candidates").alias("spans"))
 
 
+def _least_length(known: DataFrame | None) -> int:
+    if known is None:
+        return MIN_LENGTH
+    usable = known.select("kind", "value").dropna().where(F.length("value") > 0)
+    return min(usable.agg(F.min(F.length("value"))).first()[0] or MIN_LENGTH, MIN_LENGTH)
+
+
 def find_secrets(
     docs: DataFrame, known: DataFrame | None = None, min_score: float = 10.0
 ) -> DataFrame:
@@ -150,11 +160,12 @@ def find_secrets(
 
     Offsets are code points, the end exclusive, and cover the credential without its label. The
     formats are learned from the patterns' own matches and from `known` (kind, value), if given.
+    Unlabelled strings are scored from the least length that either of those can have.
     Pattern matches always stay, with a null score if they fit no format. Null, empty and clean
     texts have no spans, and repeated rows and null ids each get their own answer. The texts are
     read once and never shuffled.
     """
-    candidates = materialize(find_candidates(docs))
+    candidates = materialize(find_candidates(docs, _least_length(known)))
     strings = candidates.select(F.inline("candidates")).select("kind", "value")
     credentials = strings if known is None else strings.union(known.select("kind", "value"))
     formats = learn_formats(credentials, strings.where("kind IS NULL"))
