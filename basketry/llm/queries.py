@@ -140,9 +140,19 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_report(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format chat records, and sum up each conversation as it reads back from the output."""
+    """Format chat records, and sum up each conversation as it reads back from the output.
+
+    A record that gives no turns fails the query, since the digests would hide its loss.
+    """
     formatted = F.col("formatted")
-    read_back = format_conversations(canonical_turns(records), template).select(
+    problem = F.format_string(
+        "conversation %s: %s record(s) skipped as too large, not JSON or of no known layout",
+        "conv_id",
+        "skipped",
+    )
+    whole = F.when(F.col("skipped") == 0, formatted).otherwise(F.raise_error(problem))
+    conversations = format_conversations(canonical_turns(records), template)
+    read_back = conversations.withColumn("formatted", whole).select(
         "conv_id",
         template.read_turns(formatted).alias("turns"),
         template.read_masked(formatted, F.col("loss_spans")).alias("masked"),
