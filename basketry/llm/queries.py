@@ -17,7 +17,7 @@ from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.html_extraction import extract_main_text
 from basketry.llm.language_id import identify_languages, train_languages
 from basketry.llm.mixing import mix, word_count
-from basketry.llm.secret_scan import INFERRED, PATTERNS, find_secrets
+from basketry.llm.secret_scan import INFERRED, KINDS, PATTERNS, find_secrets
 from basketry.llm.simhash import near_duplicate_groups
 from basketry.llm.token_files import read_tokens, write_tokens
 from basketry.llm.tokenizing import Encoder
@@ -64,11 +64,18 @@ def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pattern matches, counted and digested, and all its spans as a list."""
+    """Every document's pattern matches, counted and digested, and all its spans as a list.
+
+    A pattern's span is its whole match, so that of an assignment includes the label.
+    """
+
+    def entry(span: Column) -> Column:
+        place = F.array_position(F.lit(list(KINDS)), span.kind)
+        text = F.concat_ws(":", span.kind, span.match_start, span.end)
+        return F.struct(span.match_start, place, text.alias("text"))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(entries, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda one: one.kind == kind)).cast("long")

@@ -39,8 +39,8 @@ MAX_KINDS = 64
 MIN_LENGTH = min(least for _, least in PATTERNS.values())
 _ALPHABET = ascii_letters + digits + "+/_.=-"
 _PRIOR_COUNT = 10
-_CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string>>"
-_SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
+_CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string, match_start: long>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, score: double, match_start: long>>"
 
 
 def _candidates(text: str, min_length: int) -> list[tuple]:
@@ -49,7 +49,7 @@ def _candidates(text: str, min_length: int) -> list[tuple]:
         for match in re.finditer(pattern, text):
             start, end = match.span(match.lastindex)
             if end - start >= least:
-                found.append((kind, start, end, text[start:end]))
+                found.append((kind, start, end, text[start:end], match.start()))
                 labelled[start:end] = b"\1" * (end - start)
     # Padding counts towards the length, as it does in a labelled credential.
     run = rf"[A-Za-z0-9+/_.-](?=[A-Za-z0-9+/_.=-]{{{min_length - 1}}})[A-Za-z0-9+/_.-]*=*"
@@ -57,12 +57,12 @@ def _candidates(text: str, min_length: int) -> list[tuple]:
         value = match[0].strip(".")
         start = match.start() + match[0].find(value)
         if len(value) >= min_length and 0 in labelled[start : start + len(value)]:
-            found.append((None, start, start + len(value), value))
+            found.append((None, start, start + len(value), value, start))
     return sorted(found, key=lambda candidate: candidate[1])
 
 
 def find_candidates(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Per row: doc_id and `candidates` (kind, start, end, value), by start and then by kind.
+    """Per row: doc_id and `candidates` (kind, start, end, value, match_start), by start and kind.
 
     Candidates are the matches of PATTERNS and, with a null kind, all other runs of at least
     `min_length` characters that credentials are made of, less any full stops around them.
@@ -137,7 +137,7 @@ def score_candidates(candidates: DataFrame, formats: Formats, min_score: float =
             score = formats.score(one["value"])
             if one["kind"] or score >= min_score:
                 finite = score if math.isfinite(score) else None
-                yield one["kind"] or INFERRED, one["start"], one["end"], finite
+                yield one["kind"] or INFERRED, one["start"], one["end"], finite, one["match_start"]
 
     @F.arrow_udf(spark_type)
     def scored(column: pa.Array) -> pa.Array:
@@ -156,9 +156,10 @@ def _least_length(known: DataFrame | None) -> int:
 def find_secrets(
     docs: DataFrame, known: DataFrame | None = None, min_score: float = 10.0
 ) -> DataFrame:
-    """Per row of `docs`: doc_id and `spans` (kind, start, end, score), by start and then by KINDS.
+    """Per row of `docs`: doc_id and `spans` (kind, start, end, score, match_start).
 
-    Offsets are code points, the end exclusive, and cover the credential without its label. The
+    Offsets are code points, the end exclusive, and cover the credential; its whole match, with any
+    label such as "token=", begins at `match_start`. Spans are ordered by start, then by KINDS. The
     formats are learned from the patterns' own matches and from `known` (kind, value), if given.
     Unlabelled strings are scored from the least length that either of those can have.
     Pattern matches always stay, with a null score if they fit no format. Null, empty and clean
