@@ -4,12 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.session import set_defaults
 from basketry.sources import schemas
 
+# Repeated ids make these tables about ten times larger in a task than in Parquet, and the jobs then
+# repeat rows by week and unit. With Spark's own sizes, a task's hash table would run to gigabytes.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 @dataclass(frozen=True)
 class Shop:
-    """Lazy readers for `<folder>/<table>.parquet`; declared schemas spare a footer scan."""
+    """Lazy readers for `<folder>/<table>.parquet`; declared schemas spare a footer scan.
+
+    A session without task sizes of its own gets TASK_SIZES here.
+    """
 
     spark: SparkSession
     folder: str
@@ -18,6 +29,7 @@ class Shop:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        set_defaults(self.spark, TASK_SIZES)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     @property
