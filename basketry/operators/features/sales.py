@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.weeks import DEFAULT_CALENDAR, Calendar, each_week
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up, with_stand_in
 from basketry.sources.scratch import materialize
 
 UNIT_COLUMNS = {"article": "article_id", "product": "product_code", "type": "product_type_no"}
@@ -178,6 +178,7 @@ class SalesFigures:
             raise ValueError(f"new buyers are counted from week {self.new_since} on only")
         bought, week = F.col("bought"), F.col("week")
         log = self._log(lookback_days).withColumn("bought", self.calendar.week_of())
+        log = with_stand_in(log, "customer_id")
         second_purchase = [F.when(F.count_if(bought >= w) > 1, w) for w in reversed(self.weeks)]
         per_customer = (
             by_unit(log, self.articles, units)

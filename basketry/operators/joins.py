@@ -50,6 +50,16 @@ def look_up(
     return frame.join(table.withColumnsRenamed(names), F.expr(same), how).drop(*names.values())
 
 
+def with_stand_in(frame: DataFrame, key: str) -> DataFrame:
+    """Replace a wide `key` by an integer that is equal where it is, and null where it is null.
+
+    This suits steps that shuffle a key many times only to tell its values apart.
+    """
+    values = frame.select(key).distinct()
+    numbers = materialize(values.withColumn("_number", F.monotonically_increasing_id()))
+    return look_up(frame, numbers, key, "left").withColumn(key, F.col("_number")).drop("_number")
+
+
 def broadcast_stored(table: DataFrame) -> DataFrame:
     """Mark a stored `table` for broadcast, unless it has more than `max_broadcast_rows`."""
     return F.broadcast(table) if table.count() <= max_broadcast_rows(table.sparkSession) else table

@@ -103,3 +103,15 @@ def test_candidates_are_shuffled_four_times_at_most_and_without_vectors(spark, o
     of_candidates = [row for row in shuffled if re.search(r"browsed#|(sum#\d+, ){5}count#", row)]
     assert 2 <= len(of_candidates) <= 4
     assert not any(re.search("tower|_customer_id#|_article_id#", row) for row in of_candidates)
+
+
+def test_buyers_are_counted_without_shuffling_their_ids_for_each_unit(spark, catalogue, capsys):
+    log = purchase_log(spark, [(0, "a", 1), (0, "a", 2), (0, "b", 1), (0, None, 1), (1, None, 1)])
+    buyers = SalesFigures(log, catalogue, horizon=1).buyers()
+    assert_rows(
+        buyers.select("unit", "unit_id", "buyers", "repeat_buyers"),
+        [("article", 1, 3, 1), ("article", 2, 1, 0), ("product", 10, 3, 2)],
+    )
+    buyers.explain()
+    by_unit = r"hashpartitioning\(unit#\d+, unit_id#\d+L, customer_id#\d+(L?)"
+    assert re.findall(by_unit, capsys.readouterr().out) == ["L"]
