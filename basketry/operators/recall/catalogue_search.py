@@ -1,7 +1,8 @@
 """Approximate recall from the whole catalogue by dot product.
 
 Articles are clustered into cells, and a customer searches only the cells nearest to them. How
-many that takes for the wanted accuracy is measured on the data, not assumed.
+many that takes for the wanted accuracy is measured on the data, not assumed. Neighbouring cells
+form a district, to which a customer travels once however many of its cells they search.
 """
 
 from collections.abc import Iterator
@@ -12,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from basketry.functions.arrays import best_columns, lists_to_matrix, matrix_to_lists, sparse_product
-from basketry.operators.ordering import top_k
-from basketry.operators.recall.vectors import (
-    SCORES_AT_ONCE,
-    best_matches,
-    best_of_pool,
-    match_schema,
+from basketry.functions.arrays import (
+    best_columns,
+    flatten_lists,
+    lists_to_matrix,
+    matrix_to_lists,
+    sparse_product,
 )
+from basketry.operators.ordering import top_k
+from basketry.operators.recall.vectors import SCORES_AT_ONCE, best_of_pool, match_schema
 from basketry.sources.scratch import materialize
 from basketry.validation import require_positive
 
@@ -27,13 +29,15 @@ MAX_CELLS = 4096
 TILE_ARTICLES = 20_000
 TILE_CUSTOMERS = 100_000
 _SAMPLE_PER_CELL = 32
+_NEIGHBOURS = 64
 _CALIBRATION_CUSTOMERS = 512
 
 
 def _sample(vectors: DataFrame, key: str, size: int) -> pa.ChunkedArray:
     """A random sample of at most `size` vectors, thinned out before it is brought together."""
     share = min(2 * size / max(vectors.count(), 1), 1.0)
-    return vectors.sample(share, seed=0).orderBy(F.xxhash64(key)).limit(size).toArrow()["vector"]
+    thinned = vectors.sample(fraction=share, seed=0)
+    return thinned.orderBy(F.xxhash64(key)).limit(size).toArrow()["vector"]
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
@@ -53,17 +57,76 @@ def _fit_centres(articles: DataFrame, cells: int, iterations: int = 10) -> np.nd
     return centres
 
 
-def _in_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> tuple[DataFrame, np.ndarray]:
-    """Each row once for each of its `n` nearest cells, and the number of rows in each cell."""
+def _with_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
+    """The rows with their `n` nearest `cells`, stored."""
 
     @F.arrow_udf("array<int>")
     def nearest(vector: pa.Array) -> pa.Array:
         return matrix_to_lists(_nearest_cells(lists_to_matrix(vector), centres, n).astype(np.int32))
 
-    stored = materialize(vectors.withColumn("cells", nearest("vector")))
-    placed = stored.select(*vectors.columns, F.explode("cells").alias("cell"))
-    counts = placed.groupBy("cell").count().toArrow()
-    return placed, np.bincount(counts["cell"], counts["count"], len(centres))
+    return materialize(vectors.withColumn("cells", nearest("vector")))
+
+
+def _row_counts(rows: DataFrame, number: str, size: int) -> np.ndarray:
+    counts = rows.groupBy(number).count().toArrow()
+    return np.bincount(counts[number], counts["count"], size)
+
+
+def _districts(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each cell's district: the closest cells are united first, while their articles fit a tile."""
+    neighbours = _nearest_cells(centres, centres, _NEIGHBOURS)
+    closeness = np.stack([centres[near] @ centre for near, centre in zip(neighbours, centres)])
+    district, sizes = np.arange(len(centres)), sizes.copy()
+    for cell, place in zip(*np.unravel_index(np.argsort(-closeness, None), closeness.shape)):
+        one, other = district[cell], district[neighbours[cell, place]]
+        if one != other and sizes[one] + sizes[other] <= TILE_ARTICLES:
+            district[district == other] = one
+            sizes[one] += sizes[other]
+    return np.unique(district, return_inverse=True)[1].astype(np.int32)
+
+
+def _in_districts(rows: DataFrame, district_of: np.ndarray) -> DataFrame:
+    """Each row once for each `district` that has some of its `cells`, with only those."""
+
+    @F.arrow_udf("array<int>")
+    def districts(cells: pa.Array) -> pa.Array:
+        return matrix_to_lists(district_of[lists_to_matrix(cells)])
+
+    placed = rows.withColumn("_districts", districts("cells"))
+    placed = placed.withColumn("district", F.explode(F.array_distinct("_districts")))
+    own = F.filter("cells", lambda cell, place: F.col("_districts")[place] == F.col("district"))
+    return placed.withColumn("cells", own).drop("_districts")
+
+
+def _search(customers: pa.Table, articles: pa.Table, n: int) -> pa.Table:
+    """Inside a task: each customer's best `n` articles of those in the customer's `cells`."""
+    articles, nothing = articles.sort_by("article_id"), len(articles)
+    scores, places = np.zeros((len(customers), n)), np.full((len(customers), n), nothing)
+    if len(customers) and len(articles):
+        queries, targets = (lists_to_matrix(side["vector"]) for side in (customers, articles))
+        wanted, lengths = flatten_lists(customers["cells"])
+        wanted, homes = wanted.to_numpy(), lists_to_matrix(articles["cells"])[:, 0]
+        customer = np.repeat(np.arange(len(customers), dtype=np.int32), lengths)
+        for cell in np.intersect1d(wanted, homes):
+            visitors, residents = customer[wanted == cell], np.flatnonzero(homes == cell)
+            own = targets[residents].astype(np.float64).T
+            pieces = ceil(len(visitors) * len(residents) / SCORES_AT_ONCE)
+            for rows in np.array_split(visitors, pieces):
+                found = queries[rows] @ own
+                best = best_columns(found, n)
+                score = np.hstack([scores[rows], np.take_along_axis(found, best, 1)])
+                place = np.hstack([places[rows], residents[best]])
+                kept = np.lexsort((place, -score, place == nothing))[:, :n]
+                scores[rows] = np.take_along_axis(score, kept, 1)
+                places[rows] = np.take_along_axis(place, kept, 1)
+    row, rank = np.nonzero(places != nothing)
+    columns = {
+        "customer_id": customers["customer_id"].take(row),
+        "rank": rank.astype(np.int32) + 1,
+        "article_id": articles["article_id"].take(places[row, rank]),
+        "score": scores[row, rank],
+    }
+    return pa.table(columns)
 
 
 def _probes_needed(
@@ -92,12 +155,14 @@ def _probes_needed(
 
 
 def _tiled(rows: DataFrame, grid: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Place rows on their cell's grid: hashed along their `own` axis, copied along the `other`."""
-    return rows.join(grid, "cell").select(
-        *rows.columns,
+    """Place rows on their district's grid: hashed along `own`, copied along the `other` axis."""
+    placed = rows.join(grid, "district").select(
+        "*",
         F.pmod(F.hash(key), F.col(f"{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     )
+    tile = F.col("first") + F.col("row") * F.col("columns") + F.col("column")
+    return placed.select(key, "vector", "cells", tile.cast("int").alias("tile"))
 
 
 def best_of_catalogue(
@@ -105,33 +170,38 @@ def best_of_catalogue(
 ) -> DataFrame:
     """Each customer's `n` best articles of all, of which about `recall` are the true best.
 
-    The inputs are (customer_id, vector) and (article_id, vector). A crowded or much-visited cell
-    is cut into tiles, so no task holds more than a fixed number of customers and articles.
+    The inputs are (customer_id, vector) and (article_id, vector). A crowded or much-visited
+    district is cut into tiles, so no task holds more than a fixed number of customers and articles.
     """
     require_positive(n=n)
     total = articles.count()
     if total <= n:
         return best_of_pool(customers, articles, n)
     centres = _fit_centres(articles, min(isqrt(total), MAX_CELLS))
-    residents, sizes = _in_cells(articles, centres, 1)
+    residents = _with_cells(articles, centres, 1).withColumn("cell", F.col("cells")[0])
+    sizes = _row_counts(residents, "cell", len(centres))
     # Even a customer who is nearest to the smallest cells must meet n articles.
     enough = int(1 + np.searchsorted(np.cumsum(np.sort(sizes)), n))
     probes = max(_probes_needed(customers, residents, centres, n, recall), enough)
-    visitors, visits = _in_cells(customers, centres, probes)
+    district_of = _districts(centres, sizes)
+    residents, sizes = _in_districts(residents, district_of), np.bincount(district_of, sizes)
+    visitors = _in_districts(_with_cells(customers, centres, probes), district_of)
+    visits = _row_counts(visitors, "district", len(sizes))
 
     spark = customers.sparkSession
-    rows = np.ceil(visits / TILE_CUSTOMERS).astype(int)
+    per_core = max(visits.sum() / spark.sparkContext.defaultParallelism, 1)
+    rows = np.ceil(visits / min(TILE_CUSTOMERS, per_core)).astype(int)
     columns = np.ceil(sizes / TILE_ARTICLES).astype(int)
-    tiles = pa.table({"cell": np.arange(len(centres)), "rows": rows, "columns": columns})
-    grid = F.broadcast(spark.createDataFrame(tiles.filter(rows * columns > 0)))
-    tasks = max(ceil(visits @ columns / TILE_CUSTOMERS), spark.sparkContext.defaultParallelism)
+    tiles = rows * columns
+    layout = {"rows": rows, "columns": columns, "first": np.cumsum(tiles) - tiles}
+    districts = pa.table({"district": np.arange(len(sizes)), **layout})
+    grid = F.broadcast(spark.createDataFrame(districts.filter(tiles > 0)))
 
     def by_tile(frame: DataFrame) -> GroupedData:
-        return frame.repartition(tasks, "cell", "row", "column").groupBy("cell", "row", "column")
+        return frame.repartitionById(max(int(tiles.sum()), 1), "tile").groupBy("tile")
 
     def search(tile_customers: pa.Table, tile_articles: pa.Table) -> pa.Table:
-        (batch,) = tile_customers.select(["customer_id", "vector"]).combine_chunks().to_batches()
-        return pa.Table.from_batches(best_matches(batch, tile_articles, n))
+        return _search(tile_customers, tile_articles, n)
 
     found = (
         by_tile(_tiled(visitors, grid, "customer_id", "row", "column"))
