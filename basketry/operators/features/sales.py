@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.weeks import DEFAULT_CALENDAR, Calendar, each_week
-from basketry.operators.joins import look_up, with_stand_in
+from basketry.operators.joins import attach, look_up, max_group_rows, with_stand_in
 from basketry.sources.scratch import materialize
 
 UNIT_COLUMNS = {"article": "article_id", "product": "product_code", "type": "product_type_no"}
@@ -178,11 +178,11 @@ class SalesFigures:
             raise ValueError(f"new buyers are counted from week {self.new_since} on only")
         bought, week = F.col("bought"), F.col("week")
         log = self._log(lookback_days).withColumn("bought", self.calendar.week_of())
-        log = with_stand_in(log, "customer_id")
+        rows = by_unit(with_stand_in(log, "customer_id"), self.articles, units)
         second_purchase = [F.when(F.count_if(bought >= w) > 1, w) for w in reversed(self.weeks)]
         per_customer = (
-            by_unit(log, self.articles, units)
-            .groupBy("unit", "unit_id", "customer_id")
+            self._in_lanes(rows, log, units)
+            .groupBy("unit", "unit_id", "lane", "customer_id")
             .agg(
                 F.max(bought).alias("first"),
                 F.coalesce(*second_purchase).alias("second"),
@@ -280,6 +280,17 @@ class SalesFigures:
             F.col("t_dat") >= self.calendar.last_day(self.horizon) - timedelta(lookback_days)
         )
 
+    def _in_lanes(self, rows: DataFrame, log: DataFrame, units: Sequence[str]) -> DataFrame:
+        """Bring each unit's `rows` to one task, or deal its customers to several if it is hot.
+
+        A task then keeps weekly counts of its own units only, not of the whole catalogue.
+        """
+        unit, limit = ["unit", "unit_id"], max_group_rows(log.sparkSession)
+        sizes = by_unit(log.groupBy("article_id").count(), self.articles, units).groupBy(*unit)
+        hot = sizes.agg(F.ceil(F.sum("count") / limit).alias("lanes")).where("lanes > 1")
+        lane = F.pmod(F.xxhash64("customer_id"), F.coalesce("lanes", F.lit(1)))
+        return attach(rows, hot, unit).withColumn("lane", lane).repartition(*unit, "lane")
+
     def _side_by_side(
         self, articles: DataFrame, figures: DataFrame, units: Sequence[str]
     ) -> DataFrame:
