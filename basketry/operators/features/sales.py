@@ -141,15 +141,21 @@ class SalesFigures:
         ]
         latest_days = log.agg(F.array(*map(F.max, seen))).scalar()
         age = F.datediff(self.calendar.last_day_of(F.col("week")), "t_dat")
+
+        def sold(when: Column) -> Column:
+            return F.zeroifnull(F.sum(F.when(when, F.col("count"))))
+
         additive = {
-            "sale": F.count_if(age < 7),
-            "lw_sale": F.count_if(age.between(7, 13)),
-            **{f"sale_{days}": F.count_if(age <= days) for days in PERIODS},
-            "full_sale": F.count("*"),
-            "popularity": F.sum(1 / (1 + F.datediff("latest_day", "t_dat"))),
+            "sale": sold(age < 7),
+            "lw_sale": sold(age.between(7, 13)),
+            **{f"sale_{days}": sold(age <= days) for days in PERIODS},
+            "full_sale": F.sum("count"),
+            "popularity": F.sum(F.col("count") / (1 + F.datediff("latest_day", "t_dat"))),
         }
+        # An article's days are few, so they meet in one task before they are repeated by week.
+        daily = log.groupBy("article_id", "t_dat").count().repartition("article_id")
         per_article = (
-            log.select("article_id", "t_dat", each_week(self.weeks))
+            daily.select("*", each_week(self.weeks))
             .where(age >= 0)
             .withColumn("latest_day", F.element_at(latest_days, F.col("week")))
             .groupBy("article_id", "week")
@@ -297,7 +303,8 @@ class SalesFigures:
         """Per article and week, the figures of each of its units under the unit's prefix."""
         names = [name for name in figures.columns if name not in FIGURE_KEYS]
         wide = articles.select(*[UNIT_COLUMNS[unit] for unit in units], each_week(self.weeks))
-        for unit in units:
+        # The coarser a unit, the fewer of its figures are used, so rows stay narrow for longest.
+        for unit in reversed(units):
             own = figures.where(F.col("unit") == unit).select(
                 F.col("unit_id").alias(UNIT_COLUMNS[unit]),
                 "week",
