@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from basketry.operators.joins import broadcast_if_small, look_up
+from basketry.operators.joins import broadcast_if_small, max_group_rows
 from basketry.sources.files import require_path
 from basketry.sources.scratch import scratch_scope
 from basketry.sources.tables import VersionedTable
@@ -76,11 +76,15 @@ class Arrivals:
         def merged(batch: DataFrame, number: int) -> tuple[DataFrame, list[int] | None]:
             if number == 0:
                 return combine(batch).withColumn("batch", F.lit(0)), None
-            changed = broadcast_if_small(batch.select(*keys).distinct())
-            earlier = _latest(look_up(table.read(), changed, keys, "left_semi"), keys)
-            rows, replaced = combine(batch.unionByName(earlier.select(*batch.columns))), [number]
+            changed = broadcast_if_small(batch.groupBy(*keys).agg(F.count("*").alias("_rows")))
+            earlier = _latest(table.read().join(changed, list(keys), "left_semi"), keys)
+            stacked = batch.unionByName(earlier.select(*batch.columns))
+            if changed.where(F.col("_rows") > max_group_rows(self.spark)).isEmpty():
+                # Without a hot key, one shuffle can serve all steps of `combine`.
+                stacked = stacked.repartition(*keys)
+            rows, replaced = combine(stacked), [number]
             if number % compact_every == 0:
-                others = _latest(look_up(table.read(), changed, keys, "left_anti"), keys)
+                others = _latest(table.read().join(changed, list(keys), "left_anti"), keys)
                 rows, replaced = rows.unionByName(others), None
             return rows.withColumn("batch", F.lit(number)), replaced
 
@@ -106,8 +110,10 @@ class Arrivals:
 
 
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return look_up(rows, last, [*keys, "batch"], "left_semi").drop("batch")
+    """Each key's rows of its last batch, in one shuffle that later steps on the keys can share."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+    ranked = rows.dropna(subset=list(keys)).withColumn("_age", age)
+    return ranked.where(F.col("_age") == 1).drop("_age", "batch")
 
 
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:

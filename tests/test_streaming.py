@@ -10,6 +10,7 @@ from basketry.sources.schemas import SCORE_FEED
 from basketry.sources.tables import VersionedTable
 from basketry.streaming import predictions, purchases
 from basketry.streaming.upserts import Arrivals
+from tests.shuffles import plan_of
 from tests.support import assert_rows, frame, purchase_log, scratch_entries
 
 
@@ -112,3 +113,19 @@ def test_a_table_refuses_a_stream_that_starts_over(spark, deliver, tmp_path):
     afresh = Arrivals(spark, f"{tmp_path}/in", f"{tmp_path}/other-checkpoint")
     with pytest.raises(Exception, match="does not belong"):
         purchases.track_weekly_sales(afresh, table).awaitTermination()
+
+
+def test_stored_lists_are_not_scattered_by_article_to_be_merged(spark, deliver, monkeypatch):
+    deliver(predictions.track_predictions, frame(spark, [("a", 1, 1.0, "m", 0)], SCORE_FEED))
+    plans, write = [], VersionedTable.write
+
+    def recorded(table, rows, *arguments, **origin):
+        plans.append(plan_of(rows))
+        write(table, rows, *arguments, **origin)
+
+    monkeypatch.setattr(VersionedTable, "write", recorded)
+    later = frame(spark, [("a", 2, 2.0, "m", 0)], SCORE_FEED)
+    table = deliver(predictions.track_predictions, later)
+    assert_rows(predictions.stored_predictions(spark, table), [(0, "m", "a", "2 1", 1.0)])
+    shuffles = [line for line in plans[0].splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("article_id" in line for line in shuffles)
