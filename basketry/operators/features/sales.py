@@ -184,11 +184,10 @@ class SalesFigures:
             raise ValueError(f"new buyers are counted from week {self.new_since} on only")
         bought, week = F.col("bought"), F.col("week")
         log = self._log(lookback_days).withColumn("bought", self.calendar.week_of())
-        rows = by_unit(with_stand_in(log, "customer_id"), self.articles, units)
         second_purchase = [F.when(F.count_if(bought >= w) > 1, w) for w in reversed(self.weeks)]
         per_customer = (
-            self._in_lanes(rows, log, units)
-            .groupBy("unit", "unit_id", "lane", "customer_id")
+            by_unit(with_stand_in(log, "customer_id"), self.articles, units)
+            .groupBy("unit", "unit_id", "customer_id")
             .agg(
                 F.max(bought).alias("first"),
                 F.coalesce(*second_purchase).alias("second"),
@@ -197,7 +196,8 @@ class SalesFigures:
             )
         )
         return (
-            per_customer.select("*", each_week(self.weeks))
+            self._in_lanes(per_customer, log, units)
+            .select("*", each_week(self.weeks))
             .where(week <= F.col("first"))
             .groupBy(*FIGURE_KEYS)
             .agg(
